@@ -44,7 +44,7 @@ SEASONAL_PRIOR_SD = 10.0
 CHANGEPOINT_PRIOR_SCALE = 0.05
 SIGMA_FLOOR = 1e-4
 MAX_ITER = 200
-TOLERANCE = 1e-9
+TOLERANCE = 1e-6
 
 MODEL_FIELDS = [
     T.StructField("n_obs", T.LongType()),
@@ -112,12 +112,12 @@ def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
     theta = np.zeros(x.shape[1])
     for _ in range(MAX_ITER):
         prec = base_prec.copy()
-        prec[2:2 + n_cp] = 1.0 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(delta_abs, 1e-8))
+        prec[2:2 + n_cp] = 1.0 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(delta_abs, 1e-6))
         new = np.linalg.solve(xtx + sigma2 * np.diag(prec), xty)
         resid = ys - x @ new
         sigma2 = max(float(np.mean(resid**2)), SIGMA_FLOOR**2)
         delta_abs = np.abs(new[2:2 + n_cp])
-        done = np.max(np.abs(new - theta)) < TOLERANCE
+        done = np.max(np.abs(x @ (new - theta))) < TOLERANCE
         theta = new
         if done:
             break
@@ -134,19 +134,25 @@ def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
     }
 
 
+PY_FIELDS = [
+    T.StructField("n_obs", T.LongType()),
+    T.StructField("first_day", T.IntegerType()),
+    T.StructField("last_day", T.IntegerType()),
+] + MODEL_FIELDS[3:]
+
+
 def _fit_group(keys: list[str]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         row = {k: pdf[k].iloc[0] for k in keys}
-        ds = pd.to_datetime(pdf["ds"])
-        days = ((ds - pd.Timestamp("1970-01-01")) / pd.Timedelta(days=1)).to_numpy(float)
-        row["n_obs"] = len(pdf)
-        row["first_train_date"] = ds.min().date()
-        row["last_train_date"] = ds.max().date()
+        days = pdf["d"].to_numpy(float)
+        row["n_obs"] = len(days)
+        row["first_day"] = int(days.min())
+        row["last_day"] = int(days.max())
         try:
             model = fit_series(days, pdf["y"].to_numpy(float))
         except (np.linalg.LinAlgError, ValueError, FloatingPointError):
             model = None
-        for field in MODEL_FIELDS[3:]:
+        for field in PY_FIELDS[3:]:
             row[field.name] = None if model is None else model[field.name]
         return pd.DataFrame([row])
 
@@ -159,16 +165,27 @@ def fit_seasonal(series: DataFrame, cutoff_date: Column, keys: list[str] | None
 
     ``series`` must hold one row per key and date.  Series with fewer than
     two training dates get a row with null coefficients.  A global model
-    (no keys) is one group of at most one row per calendar date.
+    (no keys) is one group of at most one row per calendar date.  Dates go
+    to Python as day numbers computed in Spark, so the workers only see
+    numeric Arrow columns.
     """
     keys = list(keys or [])
     group_keys = keys or ["_series"]
     train = series.where(F.col(ds) < cutoff_date).select(
-        *(keys or [F.lit(0).alias("_series")]), F.col(ds).alias("ds"), F.col(y).alias("y")
+        *(keys or [F.lit(0).alias("_series")]),
+        F.unix_date(F.col(ds)).alias("d"),
+        F.col(y).cast("double").alias("y"),
     )
     key_fields = [train.schema[k] for k in group_keys]
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + MODEL_FIELDS)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + PY_FIELDS)
     models = train.groupBy(*group_keys).applyInPandas(_fit_group(group_keys), schema)
+    models = models.select(
+        *group_keys,
+        "n_obs",
+        F.date_from_unix_date("first_day").alias("first_train_date"),
+        F.date_from_unix_date("last_day").alias("last_train_date"),
+        *[f.name for f in MODEL_FIELDS[3:]],
+    )
     return models.drop("_series") if not keys else models
 
 

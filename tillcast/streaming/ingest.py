@@ -4,58 +4,48 @@ Both jobs read the feed folder as a file stream with a declared schema and
 keep their progress in a checkpoint folder, so a stopped job resumes where
 it left off without losing or repeating a line.
 
-``ingest`` appends, per micro-batch, the batch's winning line per key and
-its quarantined lines to folders named by batch id.  A replayed batch
-rewrites its own folder, so the sink is idempotent and the job exactly
-once.  Because the winner of a key is the maximum of a (received_at,
-feed_id, amount) struct, the winners over all batches are simply the
-maximum over the per-batch winners, whatever the batch boundaries.
-
-``weekly_totals_stream`` keeps the current winner of every key in Spark's
-state store (``applyInPandasWithState``, keyed by week, store and
-department, so no key group is ever large) and emits, for each key whose
-winner changes, the change it makes to its week's count and total.  Those
-changes are appended per batch, again idempotently; the running totals are
-their sum per week.
+Every micro-batch is reduced, inside Spark, to its winning line per key
+(the maximum of a (received_at, feed_id, amount) struct) and appended to a
+winners log partitioned by week date; invalid lines are appended to a
+quarantine log.  The winner of a key over the whole feed is the maximum
+over the log, whatever the batch boundaries, and appending the same batch
+twice changes no maximum; so a batch replayed after a failure, or lines
+delivered twice, never change the result.  The quarantine is read once per
+feed_id for the same reason.
+
+The weekly totals job also recomputes, after each batch, the totals of the
+week dates that batch touched: it reads only those dates' partitions of
+the log and overwrites only those partitions of the totals table.  Late
+and corrected lines therefore update their week however late they come,
+and no Python runs per key or per line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillcast.schemas import DAY, DEPT, FEED_SCHEMA, STORE, TURNOVER
 from tillcast.streaming import feed as feed_ops
 
-VALID_SCHEMA = T.StructType(
+WINNER_SCHEMA = T.StructType(
     [
-        T.StructField(DAY, T.DateType()),
         T.StructField(STORE, T.LongType()),
         T.StructField(DEPT, T.LongType()),
         T.StructField(TURNOVER, T.DoubleType()),
         T.StructField("received_at", T.TimestampType()),
         T.StructField("feed_id", T.LongType()),
+        T.StructField(DAY, T.DateType()),
     ]
 )
 QUARANTINE_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-STATE_SCHEMA = T.StructType(
+TOTALS_SCHEMA = T.StructType(
     [
-        T.StructField("received_us", T.LongType()),
-        T.StructField("feed_id", T.LongType()),
+        T.StructField("n_keys", T.LongType()),
         T.StructField(TURNOVER, T.DoubleType()),
-    ]
-)
-DELTA_SCHEMA = T.StructType(
-    [
         T.StructField(DAY, T.DateType()),
-        T.StructField("delta_keys", T.LongType()),
-        T.StructField("delta_turnover", T.DoubleType()),
     ]
 )
 
@@ -77,29 +67,69 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def _ingest_batch(work_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        won = feed_ops.winners(feed_ops.valid_lines(batch)).select(*VALID_SCHEMA.fieldNames())
-        won.write.mode("overwrite").parquet(f"{work_dir}/winners/batch={batch_id}")
-        bad = feed_ops.quarantine(batch).select(*QUARANTINE_SCHEMA.fieldNames())
-        bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}")
-        batch.unpersist()
+def winners_path(work_dir: str) -> str:
+    return f"{work_dir}/winners"
+
+
+def quarantine_path(work_dir: str) -> str:
+    return f"{work_dir}/quarantine"
+
+
+def totals_path(work_dir: str) -> str:
+    return f"{work_dir}/weekly_totals"
 
-    return write
 
+def _log_batch(spark: SparkSession, batch: DataFrame, work_dir: str) -> DataFrame:
+    """Append a batch's winners and quarantined lines; return its winners."""
+    won = feed_ops.winners(feed_ops.valid_lines(batch)).select(*WINNER_SCHEMA.fieldNames())
+    won = won.persist()
+    won.write.mode("append").partitionBy(DAY).parquet(winners_path(work_dir))
+    bad = feed_ops.quarantine(batch).select(*QUARANTINE_SCHEMA.fieldNames())
+    bad.write.mode("append").parquet(quarantine_path(work_dir))
+    return won
 
-def start_ingest(stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream; its progress lives in ``work_dir/_checkpoint``."""
-    writer = (
-        stream.writeStream.foreachBatch(_ingest_batch(work_dir))
-        .option("checkpointLocation", f"{work_dir}/_checkpoint/ingest")
+
+def _refresh_totals(spark: SparkSession, touched: DataFrame, work_dir: str) -> None:
+    """Recompute the totals of the touched week dates from the winners log."""
+    days = touched.select(DAY).distinct()
+    log = _read_log(spark, winners_path(work_dir), WINNER_SCHEMA)
+    current = feed_ops.winners(log.join(F.broadcast(days), DAY, "left_semi"))
+    (
+        feed_ops.weekly_totals(current)
+        .select(*TOTALS_SCHEMA.fieldNames())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY)
+        .parquet(totals_path(work_dir))
+    )
+
+
+def _feed_batch(work_dir: str, with_totals: bool):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        won = _log_batch(spark, batch, work_dir)
+        if with_totals:
+            _refresh_totals(spark, won, work_dir)
+        won.unpersist()
+
+    return process
+
+
+def start_feed_stream(stream: DataFrame, work_dir: str, with_totals: bool = False,
+                      available_now: bool = True, name: str = "ingest") -> StreamingQuery:
+    """Start a feed stream whose progress lives in ``work_dir/_checkpoint/<name>``.
+
+    With ``available_now`` it processes everything present and stops;
+    otherwise it keeps running on Spark's default trigger.
+    """
+    writer = stream.writeStream.foreachBatch(_feed_batch(work_dir, with_totals)).option(
+        "checkpointLocation", f"{work_dir}/_checkpoint/{name}"
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -108,16 +138,20 @@ def start_ingest(stream: DataFrame, work_dir: str, available_now: bool = True) -
 
 def ingested_winners(spark: SparkSession, work_dir: str) -> DataFrame:
     """The winning line per key over every batch ingested so far."""
-    per_batch = _read_batches(spark, f"{work_dir}/winners", VALID_SCHEMA)
-    return feed_ops.winners(per_batch)
+    return feed_ops.winners(_read_log(spark, winners_path(work_dir), WINNER_SCHEMA))
 
 
 def ingested_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every quarantined line once per feed_id, over every batch so far."""
-    lines = _read_batches(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA)
+    lines = _read_log(spark, quarantine_path(work_dir), QUARANTINE_SCHEMA)
     return lines.dropDuplicates(["feed_id"])
 
 
+def current_weekly_totals(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Running totals per week date as of the last processed batch."""
+    return _read_log(spark, totals_path(work_dir), TOTALS_SCHEMA).select(DAY, "n_keys", TURNOVER)
+
+
 def ingest_feed(spark: SparkSession, history: DataFrame, source: str, work_dir: str,
                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest stream over everything available, then merge and write.
@@ -127,79 +161,17 @@ def ingest_feed(spark: SparkSession, history: DataFrame, source: str, work_dir:
     depend on the stream's lineage.
     """
     stream = read_feed_stream(spark, source, file_glob, max_files_per_trigger)
-    query = start_ingest(stream, work_dir, available_now=True)
-    query.awaitTermination()
+    start_feed_stream(stream, work_dir, with_totals=False, name="ingest").awaitTermination()
     merged = feed_ops.merge_into_history(history, ingested_winners(spark, work_dir))
     out = f"{work_dir}/history"
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def _track_winner(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    previous = state.get if state.exists else None
-    best = previous
-    for pdf in batches:
-        for rec in pdf.itertuples(index=False):
-            candidate = (int(rec.received_us), int(rec.feed_id), float(rec.turnover))
-            if best is None or candidate[:2] > tuple(best[:2]):
-                best = candidate
-    if best is None or (previous is not None and tuple(best) == tuple(previous)):
-        return
-    state.update(best)
-    old_amount = 0.0 if previous is None else float(previous[2])
-    yield pd.DataFrame(
-        {
-            DAY: [key[0]],
-            "delta_keys": [0 if previous is not None else 1],
-            "delta_turnover": [float(best[2]) - old_amount],
-        }
-    )
-
-
-def _append_deltas(work_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(DAY).agg(
-            F.sum("delta_keys").alias("delta_keys"), F.sum("delta_turnover").alias("delta_turnover")
-        ).write.mode("overwrite").parquet(f"{work_dir}/deltas/batch={batch_id}")
-
-    return write
-
-
-def start_weekly_totals(stream: DataFrame, work_dir: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start the running weekly totals stream over the raw feed stream."""
-    valid = feed_ops.valid_lines(stream).select(
-        DAY, STORE, DEPT, F.unix_micros("received_at").alias("received_us"), "feed_id", TURNOVER
-    )
-    changes = valid.groupBy(DAY, STORE, DEPT).applyInPandasWithState(
-        _track_winner, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        changes.writeStream.outputMode("append")
-        .foreachBatch(_append_deltas(work_dir))
-        .option("checkpointLocation", f"{work_dir}/_checkpoint/weekly_totals")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def current_weekly_totals(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Running totals per week date: the sum of every change appended so far."""
-    deltas = _read_batches(spark, f"{work_dir}/deltas", DELTA_SCHEMA)
-    return (
-        deltas.groupBy(DAY)
-        .agg(F.sum("delta_keys").alias("n_keys"), F.sum("delta_turnover").alias(TURNOVER))
-        .where(F.col("n_keys") > 0)
-    )
-
-
 def feed_weekly_totals(spark: SparkSession, source: str, work_dir: str,
                        file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the totals stream over everything available and return the totals."""
     stream = read_feed_stream(spark, source, file_glob, max_files_per_trigger)
-    query = start_weekly_totals(stream, work_dir, available_now=True)
-    query.awaitTermination()
+    start_feed_stream(stream, work_dir, with_totals=True, name="weekly_totals").awaitTermination()
     return current_weekly_totals(spark, work_dir)
