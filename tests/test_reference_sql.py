@@ -13,7 +13,7 @@ import pytest
 from tests.helpers import assert_same, duck
 from tillcast import jobs
 from tillcast.operators import aggregates, holdout, quality, ranking, shares
-from tillcast.plans import forecast, per_series
+from tillcast.plans import exploration, forecast, per_series
 from tillcast.streaming import feed
 
 CASES = {
@@ -81,6 +81,9 @@ CASES = {
     "per_series_backtest_linear": (jobs.per_series_backtest_linear,
                                    per_series.PER_SERIES_BACKTEST_LINEAR_SQL),
     "feed_quarantine": (jobs.feed_quarantine, feed.FEED_QUARANTINE_SQL),
+    "forecast_accuracy_vs_feed": (jobs.forecast_accuracy_vs_feed,
+                                  forecast.FORECAST_ACCURACY_VS_FEED_SQL),
+    "exploration_report": (jobs.exploration_report, exploration.EXPLORATION_REPORT_SQL),
     "late_feed_lines": (jobs.late_feed_lines, feed.LATE_FEED_LINES_SQL),
     "feed_restatements": (jobs.feed_restatements, feed.FEED_RESTATEMENTS_SQL),
 }

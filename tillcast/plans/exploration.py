@@ -57,3 +57,46 @@ def exploration_report(history: DataFrame, stores: DataFrame, department: int |
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) for the report, default department = most rows.
+EXPLORATION_REPORT_SQL = """
+WITH dy AS (
+  SELECT CAST(year(day_id) AS INT) AS year, dpt_num_department AS entity,
+         COALESCE(SUM(turnover), 0) AS turnover
+  FROM weekly_turnover WHERE dpt_num_department IS NOT NULL GROUP BY 1, 2),
+sy AS (
+  SELECT CAST(year(day_id) AS INT) AS year, but_num_business_unit AS entity,
+         COALESCE(SUM(turnover), 0) AS turnover
+  FROM weekly_turnover WHERE but_num_business_unit IS NOT NULL GROUP BY 1, 2),
+busiest AS (
+  SELECT dpt_num_department FROM weekly_turnover WHERE dpt_num_department IS NOT NULL
+  GROUP BY 1 ORDER BY COUNT(*) DESC, dpt_num_department LIMIT 1),
+wk AS (
+  SELECT CAST(year(day_id) AS INT) AS year, CAST(weekofyear(day_id) AS INT) AS entity,
+         COALESCE(SUM(turnover), 0) AS turnover
+  FROM weekly_turnover WHERE dpt_num_department = (SELECT dpt_num_department FROM busiest)
+  GROUP BY 1, 2),
+reg AS (
+  SELECT DISTINCT but_num_business_unit, but_region_idr_region FROM business_units
+  WHERE but_region_idr_region IS NOT NULL),
+ry AS (
+  SELECT year, but_region_idr_region AS entity, SUM(turnover) AS turnover
+  FROM sy JOIN reg ON sy.entity = reg.but_num_business_unit GROUP BY 1, 2)
+SELECT year, 'top_department' AS question, 1 AS position, entity, turnover FROM dy
+WHERE turnover = (SELECT MAX(turnover) FROM dy d2 WHERE d2.year = dy.year)
+UNION ALL
+SELECT year, 'top_store', 1, entity, turnover FROM sy
+WHERE turnover = (SELECT MAX(turnover) FROM sy s2 WHERE s2.year = sy.year)
+UNION ALL
+SELECT year, 'top_weeks', position, entity, turnover FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY year ORDER BY turnover DESC, entity)
+                 AS INT) AS position FROM wk)
+WHERE position <= 5
+UNION ALL
+SELECT year, 'highest_region', 1, entity, turnover FROM ry
+WHERE turnover = (SELECT MAX(turnover) FROM ry r2 WHERE r2.year = ry.year)
+UNION ALL
+SELECT year, 'lowest_region', 1, entity, turnover FROM ry
+WHERE turnover = (SELECT MIN(turnover) FROM ry r2 WHERE r2.year = ry.year)
+"""

@@ -27,6 +27,7 @@ from tillcast.operators.aggregates import global_series
 from tillcast.operators.quality import HISTORY_COLUMNS, REQUEST_COLUMNS, check_columns
 from tillcast.schemas import DAY, TURNOVER
 from tillcast.session import materialize
+from tillcast.streaming.feed import VALID_FEED_CTES
 
 LINEAR = "linear"
 SEASONAL = "seasonal"
@@ -364,3 +365,15 @@ SELECT mae_validation, period_turnover,
        CASE WHEN period_turnover <> 0 THEN mae_validation / period_turnover END AS relative_error
 FROM m, p
 """
+
+FORECAST_ACCURACY_VS_FEED_SQL = LINEAR_FORECAST_CTES + ", " + VALID_FEED_CTES + """,
+pk AS (SELECT DISTINCT day_id, but_num_business_unit, dpt_num_department, turnover_pred
+       FROM pred WHERE turnover_pred IS NOT NULL),
+pairs AS (SELECT pk.dpt_num_department, fw.turnover AS actual, pk.turnover_pred
+          FROM pk JOIN fw USING (day_id, but_num_business_unit, dpt_num_department))
+SELECT dpt_num_department, COUNT(*) AS n_pairs, SUM(actual) AS actual_turnover,
+       SUM(turnover_pred) AS predicted_turnover, AVG(ABS(actual - turnover_pred)) AS mae,
+       CASE WHEN SUM(ABS(actual)) <> 0
+            THEN SUM(ABS(actual - turnover_pred)) / SUM(ABS(actual)) END AS wape
+FROM pairs GROUP BY 1
+"""

@@ -147,69 +147,66 @@ def weekly_totals(won: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the batch feed reports.
-_VALID_FEED = r"""
-WITH p AS (
+# Reference SQL (DuckDB) for the batch feed reports.  The CTEs are named with
+# an "f" prefix so they can follow other CTEs in one WITH clause.
+VALID_FEED_CTES = r"""
+fp AS (
   SELECT *, CASE WHEN regexp_full_match(trim(day_id), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
                  THEN CAST(try_strptime(trim(day_id), '%Y-%m-%d') AS DATE) END AS d
   FROM turnover_feed),
-c AS (
+fc AS (
   SELECT *, CASE WHEN d IS NULL THEN 'bad_date'
                  WHEN but_num_business_unit IS NULL OR dpt_num_department IS NULL
                    THEN 'missing_key'
                  WHEN turnover IS NULL OR isnan(turnover) THEN 'missing_turnover' END AS reason
-  FROM p),
-v AS (SELECT DISTINCT feed_id, received_at, d AS day_id, but_num_business_unit,
-             dpt_num_department, turnover FROM c WHERE reason IS NULL)
+  FROM fp),
+fv AS (SELECT DISTINCT feed_id, received_at, d AS day_id, but_num_business_unit,
+              dpt_num_department, turnover FROM fc WHERE reason IS NULL),
+fw AS (
+  SELECT day_id, but_num_business_unit, dpt_num_department,
+         arg_max(turnover, (received_at, feed_id)) AS turnover
+  FROM fv GROUP BY 1, 2, 3)
 """
 
-FEED_QUARANTINE_SQL = _VALID_FEED + """
+FEED_QUARANTINE_SQL = "WITH " + VALID_FEED_CTES + """
 SELECT DISTINCT feed_id, received_at, day_id, but_num_business_unit, dpt_num_department,
        turnover, reason
-FROM c WHERE reason IS NOT NULL
+FROM fc WHERE reason IS NOT NULL
 """
 
-LATE_FEED_LINES_SQL = _VALID_FEED + """
+LATE_FEED_LINES_SQL = "WITH " + VALID_FEED_CTES + """
 SELECT day_id, COUNT(*) AS n_lines,
        COUNT(*) FILTER (WHERE epoch_us(received_at) > (epoch(day_id) + 14 * 86400) * 1000000)
          AS n_late,
        COUNT(*) FILTER (WHERE epoch_us(received_at) > (epoch(day_id) + 14 * 86400) * 1000000)
          / COUNT(*) AS late_share
-FROM v GROUP BY 1
+FROM fv GROUP BY 1
 """
 
-FEED_RESTATEMENTS_SQL = _VALID_FEED + """
+FEED_RESTATEMENTS_SQL = "WITH " + VALID_FEED_CTES + """
 SELECT day_id, but_num_business_unit, dpt_num_department, COUNT(*) AS n_versions,
        arg_min(turnover, (received_at, feed_id)) AS first_turnover,
        MIN(received_at) AS first_received_at,
        arg_max(turnover, (received_at, feed_id)) AS final_turnover,
        MAX(received_at) AS final_received_at
-FROM v GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT turnover) >= 2
+FROM fv GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT turnover) >= 2
 """
 
-_WINNERS = _VALID_FEED + """,
-w AS (
-  SELECT day_id, but_num_business_unit, dpt_num_department,
-         arg_max(turnover, (received_at, feed_id)) AS turnover
-  FROM v GROUP BY 1, 2, 3)
+FEED_WEEKLY_TOTALS_SQL = "WITH " + VALID_FEED_CTES + """
+SELECT day_id, COUNT(*) AS n_keys, SUM(turnover) AS turnover FROM fw GROUP BY 1
 """
 
-FEED_WEEKLY_TOTALS_SQL = _WINNERS + """
-SELECT day_id, COUNT(*) AS n_keys, SUM(turnover) AS turnover FROM w GROUP BY 1
-"""
-
-INGEST_TURNOVER_FEED_SQL = _WINNERS + """
+INGEST_TURNOVER_FEED_SQL = "WITH " + VALID_FEED_CTES + """
 SELECT h.day_id, h.but_num_business_unit, h.dpt_num_department, h.turnover
 FROM weekly_turnover h
 WHERE NOT EXISTS (
-  SELECT 1 FROM w WHERE w.day_id = h.day_id
-    AND w.but_num_business_unit = h.but_num_business_unit
-    AND w.dpt_num_department = h.dpt_num_department)
+  SELECT 1 FROM fw WHERE fw.day_id = h.day_id
+    AND fw.but_num_business_unit = h.but_num_business_unit
+    AND fw.dpt_num_department = h.dpt_num_department)
 UNION ALL
-SELECT day_id, but_num_business_unit, dpt_num_department, turnover FROM w
+SELECT day_id, but_num_business_unit, dpt_num_department, turnover FROM fw
 """
 
-
 def accuracy_by_department(predictions: DataFrame, won: DataFrame) -> DataFrame:
     """Predictions against the winning feed amounts, per department.
 
