@@ -294,7 +294,7 @@ def _rolling(p: forecast.PreparedInputs, model_kind: str = forecast.LINEAR) -> D
     model = (linear.fit_linear(p.series, p.cutoff_date) if model_kind == forecast.LINEAR
              else seasonal.fit_seasonal(p.series, p.cutoff_date))
     by_date = forecast.request_forecast(p, model, model_kind)
-    return allocation.rolling_year_total(p.history, p.requests, by_date)
+    return allocation.rolling_year_total_from_series(p.series, p.requests, by_date)
 
 
 def rolling_year_total(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,7 +89,11 @@ def region_totals(history: DataFrame, stores: DataFrame) -> DataFrame:
     sales row.  The dimension grows with the chain, so the join strategy is
     left to adaptive execution, which broadcasts it only once measured small.
     """
-    totals = store_year_totals(history)
+    return region_totals_from_store_years(store_year_totals(history), stores)
+
+
+def region_totals_from_store_years(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    """Region-year totals and store counts from (year, store, turnover) totals."""
     return (
         totals.join(store_regions(stores), STORE, "inner")
         .groupBy("year", REGION)
@@ -134,6 +138,62 @@ def department_mean_band(history: DataFrame, z: float = 1.96) -> DataFrame:
     )
 
 
+def history_rollup(history: DataFrame) -> DataFrame:
+    """Every total the forecast and the yearly report need, from one scan.
+
+    One grouping-sets aggregate (a single Expand and a partial aggregate)
+    yields four levels, told apart by ``level``:
+
+    * ``store_year``: (year, store) totals, store non-null;
+    * ``store_department``: all-time (store, department) totals, both non-null;
+    * ``department_week``: (department, year, ISO week) totals, department non-null;
+    * ``day``: company turnover per day_id over every row.
+
+    Each row also carries ``n_rows``, its number of history rows.  On a
+    large history this replaces four scans by one; the result is small
+    (bounded by stores x years, stores x departments, departments x weeks
+    and days).
+    """
+    df = with_calendar(history.select(DAY, STORE, DEPT, TURNOVER), week=True)
+    grouped = df.groupingSets(
+        [["year", STORE], [STORE, DEPT], [DEPT, "year", "week"], [DAY]],
+        "year", STORE, DEPT, "week", DAY,
+    ).agg(
+        money_sum().alias(TURNOVER),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.grouping(DAY).alias("_g_day"),
+        F.grouping("week").alias("_g_week"),
+        F.grouping("year").alias("_g_year"),
+    )
+    level = (
+        F.when(F.col("_g_day") == 0, F.lit("day"))
+        .when(F.col("_g_week") == 0, F.lit("department_week"))
+        .when(F.col("_g_year") == 0, F.lit("store_year"))
+        .otherwise(F.lit("store_department"))
+    )
+    keep = (
+        ((level == "store_year") & F.col(STORE).isNotNull())
+        | ((level == "store_department") & F.col(STORE).isNotNull() & F.col(DEPT).isNotNull())
+        | ((level == "department_week") & F.col(DEPT).isNotNull())
+        | (level == "day")
+    )
+    return grouped.withColumn("level", level).where(keep).select(
+        "level", "year", STORE, DEPT, "week", DAY, TURNOVER, "n_rows"
+    )
+
+
+def rollup_level(rollup: DataFrame, level: str) -> DataFrame:
+    """One level of ``history_rollup`` with its own columns only."""
+    cols = {
+        "store_year": ["year", STORE, TURNOVER],
+        "store_department": [STORE, DEPT, TURNOVER],
+        "department_week": [DEPT, "year", "week", F.col(TURNOVER).alias("week_turnover"),
+                            "n_rows"],
+        "day": [F.col(DAY).alias("ds"), F.col(TURNOVER).alias("y")],
+    }[level]
+    return rollup.where(F.col("level") == level).select(*cols)
+
+
 # Reference SQL (DuckDB) for the roll-ups above, over views named as the tables.
 CALENDAR_ENRICH_SQL = """
 SELECT day_id, but_num_business_unit, dpt_num_department, turnover,

@@ -42,6 +42,27 @@ def rolling_year_total(history: DataFrame, requests: DataFrame, request_forecast
     )
 
 
+def rolling_year_total_from_series(series: DataFrame, requests: DataFrame,
+                                   request_forecast: DataFrame,
+                                   lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """``rolling_year_total`` from the company series (ds, y) instead of the facts.
+
+    The series already sums every row per date (null amounts as 0), so the
+    actuals since the start date are a sum over at most one row per date.
+    """
+    start = requests.select(F.date_sub(F.max(DAY), lookback_days)).scalar()
+    actual = series.where(F.col("ds") >= start).agg(
+        F.coalesce(F.sum("y"), F.lit(0.0)).alias("actual_turnover")
+    )
+    forecast = request_forecast.agg(F.sum("yhat").alias("forecast_turnover"))
+    return actual.crossJoin(forecast).select(
+        start.alias("start_date"),
+        "actual_turnover",
+        "forecast_turnover",
+        (F.col("actual_turnover") + F.col("forecast_turnover")).alias("rolling_total"),
+    )
+
+
 def rolling_total_value(rolling: DataFrame) -> Column:
     """The rolling total as a scalar column usable in any expression."""
     return rolling.select("rolling_total").scalar()

@@ -129,15 +129,25 @@ def series_cardinality(history: DataFrame) -> DataFrame:
     )
 
 
-def approx_series_cardinality(history: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of stores, departments and store-department pairs."""
+def approx_series_cardinality(history: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of stores, departments and store-department pairs.
+
+    Uses Apache DataSketches HLL sketches (``hll_sketch_agg``): mergeable, so
+    each executor sketches its rows and only the sketches are shuffled.
+    With 2^14 buckets the relative standard error is about 0.8%.  A pair is
+    sketched as the 64-bit hash of its two numbers.
+    """
     pair = F.when(
-        F.col(STORE).isNotNull() & F.col(DEPT).isNotNull(), F.struct(STORE, DEPT)
+        F.col(STORE).isNotNull() & F.col(DEPT).isNotNull(), F.xxhash64(STORE, DEPT)
     )
+
+    def estimate(col):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+
     return history.agg(
-        F.approx_count_distinct(STORE, rsd).cast("double").alias("n_stores"),
-        F.approx_count_distinct(DEPT, rsd).cast("double").alias("n_departments"),
-        F.approx_count_distinct(pair, rsd).cast("double").alias("n_observed_series"),
+        estimate(F.col(STORE)).alias("n_stores"),
+        estimate(F.col(DEPT)).alias("n_departments"),
+        estimate(pair).alias("n_observed_series"),
     )
 
 

@@ -46,9 +46,14 @@ def top_store(history: DataFrame) -> DataFrame:
 
 def top_weeks(history: DataFrame, k: int = 5) -> DataFrame:
     """The k best ISO weeks of every department and year; ties go to the lower week."""
+    return top_weeks_from_totals(week_totals(history), k)
+
+
+def top_weeks_from_totals(weeks: DataFrame, k: int = 5) -> DataFrame:
+    """Top-k weeks from (department, year, week, turnover) totals."""
     w = Window.partitionBy(DEPT, "year").orderBy(F.col(TURNOVER).desc(), F.col("week").asc())
     return (
-        week_totals(history)
+        weeks
         .withColumn("position", F.row_number().over(w).cast("int"))
         .where(F.col("position") <= k)
         .select(DEPT, "year", "position", "week", TURNOVER)
@@ -72,7 +77,12 @@ def department_peak_month(history: DataFrame) -> DataFrame:
 
 def region_extremes(history: DataFrame, stores: DataFrame) -> DataFrame:
     """The highest- and lowest-selling regions of each year, ties kept."""
-    totals = region_totals(history, stores).select("year", REGION, TURNOVER)
+    return region_extremes_from_totals(region_totals(history, stores))
+
+
+def region_extremes_from_totals(region_years: DataFrame) -> DataFrame:
+    """Highest and lowest regions from (year, region, turnover) totals."""
+    totals = region_years.select("year", REGION, TURNOVER)
     high = rows_at_extreme(totals, ["year"], TURNOVER, largest=True).withColumn(
         "extreme", F.lit("highest")
     )

@@ -43,8 +43,9 @@ TREND_PRIOR_SD = 5.0
 SEASONAL_PRIOR_SD = 10.0
 CHANGEPOINT_PRIOR_SCALE = 0.05
 SIGMA_FLOOR = 1e-4
-MAX_ITER = 200
-TOLERANCE = 1e-6
+MAX_ITER = 100
+# Convergence: the largest change of a fitted value, in units of max |y|.
+TOLERANCE = 1e-5
 
 MODEL_FIELDS = [
     T.StructField("n_obs", T.LongType()),

@@ -36,17 +36,27 @@ def share_of_total(df: DataFrame, value: str, by: list[str], share: str,
 
 def store_share_by_year(history: DataFrame) -> DataFrame:
     """Each store's share of all stores' turnover in each calendar year."""
-    return share_of_total(store_year_totals(history), TURNOVER, ["year"], "share")
+    return store_share_by_year_from_totals(store_year_totals(history))
 
 
-def _store_share_stats(history: DataFrame) -> DataFrame:
-    return store_share_by_year(history).groupBy(STORE).agg(
+def store_share_by_year_from_totals(store_years: DataFrame) -> DataFrame:
+    """Yearly store shares from (year, store, turnover) totals."""
+    return share_of_total(store_years, TURNOVER, ["year"], "share")
+
+
+def store_share_stats(store_years: DataFrame) -> DataFrame:
+    """Per store: bu_percentage, std_percentage and n_years from yearly totals."""
+    return store_share_by_year_from_totals(store_years).groupBy(STORE).agg(
         F.avg("share").alias("bu_percentage"),
         F.stddev_samp("share").alias("std_percentage"),
         F.count(F.lit(1)).cast("int").alias("n_years"),
     )
 
 
+def _store_share_stats(history: DataFrame) -> DataFrame:
+    return store_share_stats(store_year_totals(history))
+
+
 def store_share(history: DataFrame) -> DataFrame:
     """bu_percentage: unweighted mean of a store's yearly shares."""
     return _store_share_stats(history).select(STORE, "bu_percentage")
@@ -80,10 +90,9 @@ def volatile_stores(history: DataFrame, threshold: float = 0.2) -> DataFrame:
 
 def single_year_stores(history: DataFrame) -> DataFrame:
     """Yearly totals of the stores whose share deviation is undefined."""
-    undefined = _store_share_stats(history).where(F.col("std_percentage").isNull()).select(STORE)
-    return store_year_totals(history).join(undefined, STORE, "left_semi").select(
-        "year", STORE, TURNOVER
-    )
+    totals = store_year_totals(history)
+    undefined = store_share_stats(totals).where(F.col("std_percentage").isNull()).select(STORE)
+    return totals.join(undefined, STORE, "left_semi").select("year", STORE, TURNOVER)
 
 
 def share_stability_report(history: DataFrame, threshold: float = 0.2) -> DataFrame:
@@ -98,55 +107,83 @@ def share_stability_report(history: DataFrame, threshold: float = 0.2) -> DataFr
     )
 
 
-def department_mix(history: DataFrame) -> DataFrame:
-    """Each department's share of its store's all-time turnover."""
-    totals = (
+def store_department_totals(history: DataFrame) -> DataFrame:
+    """All-time turnover per (store, department), both non-null."""
+    return (
         history.where(F.col(STORE).isNotNull() & F.col(DEPT).isNotNull())
         .groupBy(STORE, DEPT)
         .agg(money_sum().alias(TURNOVER))
     )
-    return share_of_total(totals, TURNOVER, [STORE], "percentage")
 
 
-def department_share(history: DataFrame) -> DataFrame:
-    """department_percentage: mean of a department's store mix over its stores."""
-    return department_mix(history).groupBy(DEPT).agg(
+def department_mix_from_totals(store_departments: DataFrame) -> DataFrame:
+    """Department mix from (store, department, turnover) totals."""
+    return share_of_total(store_departments, TURNOVER, [STORE], "percentage")
+
+
+def department_mix(history: DataFrame) -> DataFrame:
+    """Each department's share of its store's all-time turnover."""
+    return department_mix_from_totals(store_department_totals(history))
+
+
+def department_share_from_totals(store_departments: DataFrame) -> DataFrame:
+    """department_percentage and n_stores from (store, department) totals."""
+    return department_mix_from_totals(store_departments).groupBy(DEPT).agg(
         F.avg("percentage").alias("department_percentage"),
         F.count("percentage").alias("n_stores"),
     )
 
 
-def _department_weeks(history: DataFrame) -> DataFrame:
-    df = history.select(DAY, DEPT, TURNOVER).where(F.col(DEPT).isNotNull())
-    return with_calendar(df, week=True)
+def department_share(history: DataFrame) -> DataFrame:
+    """department_percentage: mean of a department's store mix over its stores."""
+    return department_share_from_totals(store_department_totals(history))
 
 
-def week_share_by_year(history: DataFrame) -> DataFrame:
-    """Each ISO week's share of its department's calendar-year turnover."""
-    weeks = _department_weeks(history).groupBy(DEPT, "year", "week").agg(
-        money_sum().alias("week_turnover")
-    )
-    return share_of_total(weeks, "week_turnover", [DEPT, "year"], "week_percentage",
+def department_week_totals(history: DataFrame) -> DataFrame:
+    """Turnover per (department, calendar year, ISO week), department non-null."""
+    df = with_calendar(history.select(DAY, DEPT, TURNOVER).where(F.col(DEPT).isNotNull()),
+                       week=True)
+    return df.groupBy(DEPT, "year", "week").agg(money_sum().alias("week_turnover"))
+
+
+def week_share_by_year_from_totals(week_totals: DataFrame) -> DataFrame:
+    """Yearly week shares from (department, year, week, week_turnover) totals."""
+    return share_of_total(week_totals, "week_turnover", [DEPT, "year"], "week_percentage",
                           total="year_turnover").select(
         DEPT, "year", "week", "week_turnover", "year_turnover", "week_percentage"
     )
 
 
-def week_share(history: DataFrame) -> DataFrame:
-    """week_percentage: mean over years of a week's share of its department's year."""
-    return week_share_by_year(history).groupBy(DEPT, "week").agg(
+def week_share_by_year(history: DataFrame) -> DataFrame:
+    """Each ISO week's share of its department's calendar-year turnover."""
+    return week_share_by_year_from_totals(department_week_totals(history))
+
+
+def week_share_from_totals(week_totals: DataFrame) -> DataFrame:
+    """week_percentage, mean over years, from department-year-week totals."""
+    return week_share_by_year_from_totals(week_totals).groupBy(DEPT, "week").agg(
         F.avg("week_percentage").alias("week_percentage")
     )
 
 
-def week_share_pooled(history: DataFrame) -> DataFrame:
-    """A week's share of its department's all-time turnover, years pooled."""
-    weeks = _department_weeks(history).groupBy(DEPT, "week").agg(money_sum().alias("_t"))
+def week_share(history: DataFrame) -> DataFrame:
+    """week_percentage: mean over years of a week's share of its department's year."""
+    return week_share_from_totals(department_week_totals(history))
+
+
+def week_share_pooled_from_totals(week_totals: DataFrame) -> DataFrame:
+    """Pooled week shares from department-year-week totals."""
+    weeks = week_totals.groupBy(DEPT, "week").agg(F.sum("week_turnover").alias("_t"))
     return share_of_total(weeks, "_t", [DEPT], "week_percentage").select(
         DEPT, "week", "week_percentage"
     )
 
 
+def week_share_pooled(history: DataFrame) -> DataFrame:
+    """A week's share of its department's all-time turnover, years pooled."""
+    return week_share_pooled_from_totals(department_week_totals(history))
+
+
 # Reference SQL (DuckDB) for the share statistics.
 _STORE_YEAR = """
   SELECT CAST(year(day_id) AS INT) AS year, but_num_business_unit,

@@ -1,9 +1,10 @@
 """The exploration report: the yearly business questions in one table.
 
 For every year: best department, best store, the five best weeks of one
-department, and the highest and lowest regions.  Each answer is its own
-aggregate over the history; they are stacked with ``unionByName`` into
-(year, question, position, entity, turnover).
+department, and the highest and lowest regions.  All answers derive from
+one grouping-sets roll-up of the history (``history_rollup``), which is
+materialised, so the report reads the fact table once; the answers are stacked with
+``unionByName`` into (year, question, position, entity, turnover).
 """
 
 from __future__ import annotations
@@ -12,15 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators import ranking
+from tillcast.operators.aggregates import (
+    history_rollup,
+    region_totals_from_store_years,
+    rollup_level,
+)
 from tillcast.schemas import DEPT, REGION, STORE, TURNOVER
+from tillcast.session import materialize
 
 
-def busiest_department(history: DataFrame) -> DataFrame:
+def busiest_department(department_weeks: DataFrame) -> DataFrame:
     """One row: the department with the most history rows (lowest number on ties)."""
     return (
-        history.where(F.col(DEPT).isNotNull())
-        .groupBy(DEPT)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        department_weeks.groupBy(DEPT)
+        .agg(F.sum("n_rows").alias("_n"))
         .orderBy(F.col("_n").desc(), F.col(DEPT).asc())
         .limit(1)
         .select(DEPT)
@@ -40,15 +46,24 @@ def exploration_report(history: DataFrame, stores: DataFrame, department: int |
             F.col(TURNOVER).alias(TURNOVER),
         )
 
-    weeks = ranking.top_weeks(history, k)
+    # Materialised once: each answer prunes different columns, so Spark could
+    # not reuse one aggregate across them and would rescan the history.
+    rollup = materialize(history_rollup(history))
+    dept_weeks = rollup_level(rollup, "department_week")
+    week_totals = dept_weeks.select(DEPT, "year", "week", F.col("week_turnover").alias(TURNOVER))
+    dept_years = week_totals.groupBy("year", DEPT).agg(F.sum(TURNOVER).alias(TURNOVER))
+    store_years = rollup_level(rollup, "store_year")
     if department is None:
-        weeks = weeks.join(busiest_department(history), DEPT, "left_semi")
+        chosen = week_totals.join(busiest_department(dept_weeks), DEPT, "left_semi")
     else:
-        weeks = weeks.where(F.col(DEPT) == F.lit(department))
-    extremes = ranking.region_extremes(history, stores)
+        chosen = week_totals.where(F.col(DEPT) == F.lit(department))
+    weeks = ranking.top_weeks_from_totals(chosen, k)
+    extremes = ranking.region_extremes_from_totals(
+        region_totals_from_store_years(store_years, stores)
+    )
     parts = [
-        shape(ranking.top_department(history), "top_department", DEPT),
-        shape(ranking.top_store(history), "top_store", STORE),
+        shape(ranking.rows_at_extreme(dept_years, ["year"], TURNOVER), "top_department", DEPT),
+        shape(ranking.rows_at_extreme(store_years, ["year"], TURNOVER), "top_store", STORE),
         shape(weeks, "top_weeks", "week", F.col("position")),
         shape(extremes.where(F.col("extreme") == "highest"), "highest_region", REGION),
         shape(extremes.where(F.col("extreme") == "lowest"), "lowest_region", REGION),

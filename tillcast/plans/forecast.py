@@ -23,9 +23,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import iso_week, money_sum
 from tillcast.operators import allocation, holdout, linear, metrics, seasonal, shares
-from tillcast.operators.aggregates import global_series
+from tillcast.operators.aggregates import (
+    global_series,
+    history_rollup,
+    rollup_level,
+    store_year_totals,
+)
 from tillcast.operators.quality import HISTORY_COLUMNS, REQUEST_COLUMNS, check_columns
-from tillcast.schemas import DAY, TURNOVER
+from tillcast.schemas import DAY, STORE, TURNOVER
 from tillcast.session import materialize
 from tillcast.streaming.feed import VALID_FEED_CTES
 
@@ -56,25 +61,37 @@ def prepare_inputs(history: DataFrame, requests: DataFrame,
     """Validate both inputs and build shares, series and the hold-out split.
 
     The column contract is checked on metadata before any data is read.
-    With ``keep`` the derived tables are materialised (checkpointed when a
-    checkpoint folder is set), so later stages read them instead of
-    re-aggregating the history.
+    With ``keep`` (the batch forecast) every share table and the company
+    series come from one grouping-sets scan of the history
+    (``history_rollup``), which is materialised (checkpointed when a
+    checkpoint folder is set); later stages read it instead of the history.
+    Without ``keep`` each table is its own lazy aggregate, which suits a
+    caller that needs only one of them.
     """
     check_columns(history, HISTORY_COLUMNS, "history")
     check_columns(requests, REQUEST_COLUMNS, "requests")
-    keep_fn = materialize if keep else (lambda df: df)
+    if keep:
+        rollup = materialize(history_rollup(history))
+        store_years = rollup_level(rollup, "store_year")
+        store_departments = rollup_level(rollup, "store_department")
+        week_totals = rollup_level(rollup, "department_week").drop("n_rows")
+        series = rollup_level(rollup, "day")
+    else:
+        store_years = store_year_totals(history)
+        store_departments = shares.store_department_totals(history)
+        week_totals = shares.department_week_totals(history)
+        series = global_series(history)
     if week_shares == POOLED_WEEK_SHARES:
-        wk = shares.week_share_pooled(history)
+        wk = shares.week_share_pooled_from_totals(week_totals)
     else:
-        wk = shares.week_share(history)
-    series = keep_fn(global_series(history))
+        wk = shares.week_share_from_totals(week_totals)
     cut = series.select(F.date_sub(F.max("ds"), holdout_days)).scalar()
     return PreparedInputs(
         history=history,
         requests=requests,
-        store_shares=keep_fn(shares.store_share(history)),
-        department_shares=keep_fn(shares.department_share(history)),
-        week_shares=keep_fn(wk),
+        store_shares=shares.store_share_stats(store_years).select(STORE, "bu_percentage"),
+        department_shares=shares.department_share_from_totals(store_departments),
+        week_shares=wk,
         series=series,
         train_series=series.where(F.col("ds") < cut),
         validation_series=series.where(F.col("ds") >= cut),
@@ -165,7 +182,8 @@ def forecast(history: DataFrame, requests: DataFrame, model: str = SEASONAL,
     metric_row = metrics.metrics_row(scores)
     by_date = request_forecast(prepared, model_table, model)
     rolling = materialize(
-        allocation.rolling_year_total(history, requests, by_date, lookback_days)
+        allocation.rolling_year_total_from_series(prepared.series, requests, by_date,
+                                                  lookback_days)
     )
     wk = prepared.week_shares
     if week_shares == POOLED_WEEK_SHARES:

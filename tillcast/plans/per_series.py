@@ -90,8 +90,16 @@ def forecast_per_series_linear(history: DataFrame, requests: DataFrame,
 
 def forecast_per_series(history: DataFrame, requests: DataFrame,
                         holdout_days: int = holdout.HOLDOUT_DAYS) -> DataFrame:
-    """Each request scored by its own series' seasonal model; null without one."""
-    models = fit_series_models(history, holdout_days)
+    """Each request scored by its own series' seasonal model; null without one.
+
+    Only the requested series are fitted: the series are semi-joined to the
+    distinct requested (store, department) pairs before the fit.
+    """
+    wanted = requests.select(STORE, DEPT).where(
+        F.col(STORE).isNotNull() & F.col(DEPT).isNotNull()
+    ).distinct()
+    series = store_department_series(history).join(wanted, SERIES_KEYS, "left_semi")
+    models = seasonal.fit_seasonal(series, common_cutoff(history, holdout_days), SERIES_KEYS)
     return seasonal.score_seasonal(
         requests.select(DAY, STORE, DEPT), models, SERIES_KEYS, ds=DAY
     ).select(DAY, STORE, DEPT, "yhat")
