@@ -160,3 +160,34 @@ def test_validate_inputs_rejects_contract_breaks(spark):
     bad = {r.input: (r.missing_columns, r.extra_columns, r.valid)
            for r in validate_inputs(h.withColumn("extra", F.lit(1)), req, fail=False).collect()}
     assert bad["history"] == ([], ["extra"], False)
+
+
+def test_predicates(spark):
+    from tillcast.functions import calendar_year, date_range, defined, equals, one_of
+
+    h = hist(spark, [(D(2016, 1, 3), 1, 73, 1.0), (D(2016, 12, 31), 2, 88, None),
+                     (D(2017, 1, 1), 1, 73, 2.0)])
+    assert h.where(calendar_year("day_id", 2016)).count() == 2
+    assert h.where(date_range("day_id", end="2016-12-31")).count() == 1
+    assert h.where(date_range("day_id", start=D(2016, 12, 31))).count() == 2
+    assert h.where(equals(but_num_business_unit=1, dpt_num_department=73)).count() == 2
+    assert h.where(one_of("dpt_num_department", [88, 99])).count() == 1
+    assert h.where(defined("turnover")).count() == 2
+
+
+def test_batch_forecast_rejects_extra_parquet_column(spark, scratch_dir):
+    import os
+
+    from tillcast import jobs
+    from tillcast.sources.tables import MissingTableError
+
+    folder = os.path.join(scratch_dir, "strict-input")
+    h = hist(spark, [(D(2020, 1, 5), 1, 1, 1.0)]).withColumn("extra", F.lit(1))
+    h.write.mode("overwrite").parquet(f"{folder}/weekly_turnover.parquet")
+    spark.createDataFrame([(D(2021, 1, 10), 1, 1)], REQUESTS_SCHEMA).write.mode(
+        "overwrite").parquet(f"{folder}/forecast_requests.parquet")
+    with pytest.raises(InvalidInputError):
+        jobs.forecast_batch_linear(spark, folder, os.path.join(scratch_dir, "strict-out"))
+    with pytest.raises(MissingTableError):
+        jobs.forecast_batch_linear(spark, os.path.join(scratch_dir, "no-such-folder"),
+                                   os.path.join(scratch_dir, "strict-out"))

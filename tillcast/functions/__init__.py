@@ -7,9 +7,15 @@ from tillcast.functions.calendar import (
     week_end_sunday,
     with_calendar,
 )
+from tillcast.functions.filters import calendar_year, date_range, defined, equals, one_of
 from tillcast.functions.measures import money_sum, r2_expr, safe_ratio
 
 __all__ = [
+    "calendar_year",
+    "date_range",
+    "defined",
+    "equals",
+    "one_of",
     "days_since_epoch",
     "iso_week",
     "money_sum",

@@ -478,17 +478,25 @@ def run_forecast(spark: SparkSession, history: DataFrame, requests: DataFrame, o
 
 
 def forecast_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The batch forecast with the seasonal company model."""
+    """The batch forecast with the seasonal company model.
+
+    Both inputs must hold exactly their contract's columns (in any order).
+    """
     return run_forecast(
-        spark, tables.history(spark, folder), tables.requests(spark, folder),
+        spark, tables.history(spark, folder, strict=True),
+        tables.requests(spark, folder, strict=True),
         output or work_folder(spark, "forecast_batch"), forecast.SEASONAL,
     )
 
 
 def forecast_batch_linear(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The batch forecast with the straight-line company model."""
+    """The batch forecast with the straight-line company model.
+
+    Both inputs must hold exactly their contract's columns (in any order).
+    """
     return run_forecast(
-        spark, tables.history(spark, folder), tables.requests(spark, folder),
+        spark, tables.history(spark, folder, strict=True),
+        tables.requests(spark, folder, strict=True),
         output or work_folder(spark, "forecast_batch_linear"), forecast.LINEAR,
     )
 

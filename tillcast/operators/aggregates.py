@@ -81,6 +81,11 @@ def store_regions(stores: DataFrame) -> DataFrame:
     )
 
 
+def attach_region(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    """Inner join of per-store rows to their region; unknown stores drop out."""
+    return totals.join(store_regions(stores), STORE, "inner")
+
+
 def region_totals(history: DataFrame, stores: DataFrame) -> DataFrame:
     """Turnover and store count per calendar year and region.
 
@@ -95,7 +100,7 @@ def region_totals(history: DataFrame, stores: DataFrame) -> DataFrame:
 def region_totals_from_store_years(totals: DataFrame, stores: DataFrame) -> DataFrame:
     """Region-year totals and store counts from (year, store, turnover) totals."""
     return (
-        totals.join(store_regions(stores), STORE, "inner")
+        attach_region(totals, stores)
         .groupBy("year", REGION)
         .agg(F.sum(TURNOVER).alias(TURNOVER), F.count(F.lit(1)).alias("n_stores"))
     )

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +65,15 @@ def prepare_inputs(history: DataFrame, requests: DataFrame,
     With ``keep`` (the batch forecast) every share table and the company
     series come from one grouping-sets scan of the history
     (``history_rollup``), which is materialised (checkpointed when a
-    checkpoint folder is set); later stages read it instead of the history.
+    checkpoint folder is set); the share tables and the series derived from
+    it are cached, so later stages neither re-read the history nor
+    recompute them (a lost cached block is rebuilt from the roll-up).
     Without ``keep`` each table is its own lazy aggregate, which suits a
     caller that needs only one of them.
     """
     check_columns(history, HISTORY_COLUMNS, "history")
     check_columns(requests, REQUEST_COLUMNS, "requests")
+    cache = (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)) if keep else (lambda df: df)
     if keep:
         rollup = materialize(history_rollup(history))
         store_years = rollup_level(rollup, "store_year")
@@ -85,13 +89,14 @@ def prepare_inputs(history: DataFrame, requests: DataFrame,
         wk = shares.week_share_pooled_from_totals(week_totals)
     else:
         wk = shares.week_share_from_totals(week_totals)
+    series = cache(series)
     cut = series.select(F.date_sub(F.max("ds"), holdout_days)).scalar()
     return PreparedInputs(
         history=history,
         requests=requests,
-        store_shares=shares.store_share_stats(store_years).select(STORE, "bu_percentage"),
-        department_shares=shares.department_share_from_totals(store_departments),
-        week_shares=wk,
+        store_shares=cache(shares.store_share_stats(store_years).select(STORE, "bu_percentage")),
+        department_shares=cache(shares.department_share_from_totals(store_departments)),
+        week_shares=cache(wk),
         series=series,
         train_series=series.where(F.col("ds") < cut),
         validation_series=series.where(F.col("ds") >= cut),

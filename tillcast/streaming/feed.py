@@ -90,12 +90,19 @@ def winners(valid: DataFrame) -> DataFrame:
 def merge_into_history(history: DataFrame, won: DataFrame) -> DataFrame:
     """Replace the history rows of every winning key by the winning amount.
 
-    An anti-join drops the replaced keys (null keys never match, so rows
-    with a null key stay), then the winners are appended.
+    Only history rows dated on or after the earliest winning week can be
+    replaced, so only those go through the anti-join (and its shuffle); the
+    older history passes through untouched.  The date bound is a scalar
+    subquery pushed into the history scan.  Null keys never match, so rows
+    with a null key stay.
     """
-    keys = won.select(*FEED_KEY)
-    kept = history.select(*FEED_KEY, TURNOVER).join(keys, FEED_KEY, "left_anti")
-    return kept.unionByName(won.select(*FEED_KEY, TURNOVER))
+    first_day = won.select(F.min(DAY)).scalar()
+    rows = history.select(*FEED_KEY, TURNOVER)
+    older = rows.where(F.coalesce(F.col(DAY) < first_day, F.lit(True)))
+    recent = rows.where(F.col(DAY) >= first_day).join(
+        won.select(*FEED_KEY), FEED_KEY, "left_anti"
+    )
+    return older.unionByName(recent).unionByName(won.select(*FEED_KEY, TURNOVER))
 
 
 def late_feed_lines(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:

@@ -96,10 +96,19 @@ def _log_batch(spark: SparkSession, batch: DataFrame, work_dir: str) -> DataFram
 
 
 def _refresh_totals(spark: SparkSession, touched: DataFrame, work_dir: str) -> None:
-    """Recompute the totals of the touched week dates from the winners log."""
+    """Recompute the totals of the touched week dates from the winners log.
+
+    The earliest touched date bounds the log's partitions through a scalar
+    subquery, and the semi-join to the touched dates (a handful per batch,
+    bounded by the calendar, so broadcast) adds dynamic partition pruning:
+    only the touched dates' partitions are read.
+    """
     days = touched.select(DAY).distinct()
+    first = touched.select(F.min(DAY)).scalar()
     log = _read_log(spark, winners_path(work_dir), WINNER_SCHEMA)
-    current = feed_ops.winners(log.join(F.broadcast(days), DAY, "left_semi"))
+    current = feed_ops.winners(
+        log.where(F.col(DAY) >= first).join(F.broadcast(days), DAY, "left_semi")
+    )
     (
         feed_ops.weekly_totals(current)
         .select(*TOTALS_SCHEMA.fieldNames())
