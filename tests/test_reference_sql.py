@@ -41,6 +41,11 @@ CASES = {
     "week_share_by_year": (jobs.week_share_by_year, shares.WEEK_SHARE_BY_YEAR_SQL),
     "week_share": (jobs.week_share, shares.WEEK_SHARE_SQL),
     "week_share_pooled": (jobs.week_share_pooled, shares.WEEK_SHARE_POOLED_SQL),
+    "week_share_stability": (jobs.week_share_stability, shares.WEEK_SHARE_STABILITY_SQL),
+    "department_share_stability": (jobs.department_share_stability,
+                                   shares.DEPARTMENT_SHARE_STABILITY_SQL),
+    "region_share": (jobs.region_share, aggregates.REGION_SHARE_SQL),
+    "allocation_gap": (jobs.allocation_gap, forecast.ALLOCATION_GAP_SQL),
     "top_department": (jobs.top_department, ranking.TOP_DEPARTMENT_SQL),
     "top_store": (jobs.top_store, ranking.TOP_STORE_SQL),
     "top_weeks": (jobs.top_weeks, ranking.TOP_WEEKS_SQL),

@@ -152,6 +152,21 @@ def week_share_pooled(spark: SparkSession, folder: str) -> DataFrame:
     return shares.week_share_pooled(tables.history(spark, folder))
 
 
+def week_share_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread across years of each week's yearly share of its department."""
+    return shares.week_share_stability(tables.history(spark, folder))
+
+
+def department_share_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread across stores of each department's share of store turnover."""
+    return shares.department_share_stability(tables.history(spark, folder))
+
+
+def region_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's share of the year's turnover."""
+    return aggregates.region_share(tables.history(spark, folder), tables.stores(spark, folder))
+
+
 # --- rankings -------------------------------------------------------------
 
 
@@ -468,6 +483,7 @@ def run_forecast(spark: SparkSession, history: DataFrame, requests: DataFrame, o
     result = forecast.forecast(history, requests, model, week_shares)
     sinks.write_metrics(result.metrics, f"{output}/performance", fmt="csv")
     sinks.write_predictions(result.predictions, f"{output}/predictions", fmt=fmt)
+    result.release()
     reader = spark.read.option("header", True) if fmt == "csv" else spark.read
     if fmt == "csv":
         return reader.schema(
@@ -501,6 +517,15 @@ def forecast_batch_linear(spark: SparkSession, folder: str, output: str | None =
     )
 
 
+def allocation_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight-line company forecast against the allocated predictions, per date."""
+    result = forecast.forecast(
+        tables.history(spark, folder), tables.requests(spark, folder), forecast.LINEAR
+    )
+    by_date = forecast.request_forecast(result.prepared, result.model_table, forecast.LINEAR)
+    return allocation.allocation_gap(result.predictions, by_date)
+
+
 def forecast_pooled_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line forecast with week shares pooled over all years."""
     result = forecast.forecast(

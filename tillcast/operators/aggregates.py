@@ -106,6 +106,20 @@ def region_totals_from_store_years(totals: DataFrame, stores: DataFrame) -> Data
     )
 
 
+def region_share(history: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each region's share of the year's turnover of stores with a known region.
+
+    Region totals as in ``region_totals``; share = region turnover / the
+    year's total over all regions, null when that total is 0.
+    """
+    totals = region_totals(history, stores)
+    year_totals = totals.groupBy("year").agg(F.sum(TURNOVER).alias("_year"))
+    return totals.join(year_totals, "year", "inner").select(
+        "year", REGION, TURNOVER, "n_stores",
+        F.when(F.col("_year") != 0, F.try_divide(F.col(TURNOVER), F.col("_year"))).alias("share"),
+    )
+
+
 def period_total(history: DataFrame, start: dt.date | str = "2024-08-01",
                  end: dt.date | str = "2024-10-01") -> DataFrame:
     """Company turnover of the half-open date range start <= day_id < end.
@@ -281,3 +295,11 @@ SELECT dpt_num_department, day_id, COUNT(turnover) AS n,
 FROM weekly_turnover WHERE dpt_num_department IS NOT NULL
 GROUP BY 1, 2
 """
+
+REGION_SHARE_SQL = f"""
+WITH r AS ({REGION_TOTALS_SQL})
+SELECT year, but_region_idr_region, turnover, n_stores,
+       CASE WHEN SUM(turnover) OVER (PARTITION BY year) <> 0
+            THEN turnover / SUM(turnover) OVER (PARTITION BY year) END AS share
+FROM r
+"""

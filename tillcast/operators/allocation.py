@@ -163,3 +163,25 @@ def unmatched_requests(requests: DataFrame, store_shares: DataFrame, department_
     pred = rolling_total * F.col("_bu") * F.col("_dep") * F.col("_wk")
     return f.where(pred.isNull()).select(DAY, STORE, DEPT, "week", reason.alias("reason"))
 
+
+
+def allocation_gap(predictions: DataFrame, request_forecast: DataFrame) -> DataFrame:
+    """Company forecast against the sum of the allocated predictions, per date.
+
+    The top-down split takes its weekly shape from the week shares and its
+    level from the rolling-year total, and the shares need not add up to 1;
+    so, per requested date, the allocated turnover can differ from what the
+    company model forecasts for that date.  Each distinct requested key
+    counts once.  gap_ratio = allocated / yhat, null when yhat is 0.
+    """
+    keys = predictions.select(DAY, STORE, DEPT, "turnover_pred").dropDuplicates([DAY, STORE, DEPT])
+    per_date = keys.groupBy(F.col(DAY).alias("ds")).agg(
+        F.count(F.lit(1)).alias("n_keys"),
+        F.count("turnover_pred").alias("n_predicted"),
+        F.sum("turnover_pred").alias("allocated"),
+    )
+    return request_forecast.select("ds", "yhat").join(per_date, "ds", "inner").select(
+        "ds", "yhat", "n_keys", "n_predicted", "allocated",
+        F.when(F.col("yhat") != 0, F.try_divide(F.col("allocated"), F.col("yhat"))).alias(
+            "gap_ratio"),
+    )

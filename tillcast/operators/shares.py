@@ -184,6 +184,38 @@ def week_share_pooled(history: DataFrame) -> DataFrame:
     return week_share_pooled_from_totals(department_week_totals(history))
 
 
+def week_share_stability(history: DataFrame) -> DataFrame:
+    """How much each ISO week's yearly share of its department moves across years.
+
+    Per (department, week): n_years with a non-null share, its mean and
+    sample standard deviation (null under two years), minimum and maximum;
+    the week-factor counterpart of the store share-stability test.
+    """
+    return week_share_by_year(history).groupBy(DEPT, "week").agg(
+        F.count("week_percentage").alias("n_years"),
+        F.avg("week_percentage").alias("mean_share"),
+        F.stddev_samp("week_percentage").alias("std_share"),
+        F.min("week_percentage").alias("min_share"),
+        F.max("week_percentage").alias("max_share"),
+    )
+
+
+def department_share_stability(history: DataFrame) -> DataFrame:
+    """How much a department's share of store turnover differs between stores.
+
+    Per department: the stores with a non-null mix share, their mean, sample
+    standard deviation, minimum and maximum; a spread near 0 means every
+    store has the same mix, as the top-down split assumes.
+    """
+    return department_mix(history).groupBy(DEPT).agg(
+        F.count("percentage").alias("n_stores"),
+        F.avg("percentage").alias("mean_share"),
+        F.stddev_samp("percentage").alias("std_share"),
+        F.min("percentage").alias("min_share"),
+        F.max("percentage").alias("max_share"),
+    )
+
+
 # Reference SQL (DuckDB) for the share statistics.
 _STORE_YEAR = """
   SELECT CAST(year(day_id) AS INT) AS year, but_num_business_unit,
@@ -286,3 +318,19 @@ SELECT dpt_num_department, week,
             THEN t / SUM(t) OVER (PARTITION BY dpt_num_department) END AS week_percentage
 FROM w
 """
+
+WEEK_SHARE_STABILITY_SQL = f"""
+WITH s AS ({WEEK_SHARE_BY_YEAR_SQL})
+SELECT dpt_num_department, week, COUNT(week_percentage) AS n_years,
+       AVG(week_percentage) AS mean_share, STDDEV_SAMP(week_percentage) AS std_share,
+       MIN(week_percentage) AS min_share, MAX(week_percentage) AS max_share
+FROM s GROUP BY 1, 2
+"""
+
+DEPARTMENT_SHARE_STABILITY_SQL = f"""
+WITH m AS ({DEPARTMENT_MIX_SQL})
+SELECT dpt_num_department, COUNT(percentage) AS n_stores, AVG(percentage) AS mean_share,
+       STDDEV_SAMP(percentage) AS std_share, MIN(percentage) AS min_share,
+       MAX(percentage) AS max_share
+FROM m GROUP BY 1
+"""

@@ -174,6 +174,14 @@ class ForecastResult:
     metrics: DataFrame
     rolling: DataFrame
     model_table: DataFrame
+    prepared: PreparedInputs
+
+    def release(self) -> None:
+        """Drop the cached intermediates once the outputs are written."""
+        p = self.prepared
+        for df in (p.series, p.store_shares, p.department_shares, p.week_shares,
+                   self.model_table, self.rolling):
+            df.unpersist()
 
 
 def forecast(history: DataFrame, requests: DataFrame, model: str = SEASONAL,
@@ -197,7 +205,7 @@ def forecast(history: DataFrame, requests: DataFrame, model: str = SEASONAL,
         requests, prepared.store_shares, prepared.department_shares, wk,
         allocation.rolling_total_value(rolling),
     )
-    return ForecastResult(predictions, metric_row, rolling, model_table)
+    return ForecastResult(predictions, metric_row, rolling, model_table, prepared)
 
 
 # Reference SQL (DuckDB) for the straight-line forecast and its stages, over
@@ -400,3 +408,13 @@ SELECT dpt_num_department, COUNT(*) AS n_pairs, SUM(actual) AS actual_turnover,
             THEN SUM(ABS(actual - turnover_pred)) / SUM(ABS(actual)) END AS wape
 FROM pairs GROUP BY 1
 """
+
+ALLOCATION_GAP_SQL = LINEAR_FORECAST_CTES + """,
+pk AS (SELECT DISTINCT ON (day_id, but_num_business_unit, dpt_num_department)
+              day_id, but_num_business_unit, dpt_num_department, turnover_pred FROM pred),
+pd AS (SELECT day_id AS ds, COUNT(*) AS n_keys, COUNT(turnover_pred) AS n_predicted,
+              SUM(turnover_pred) AS allocated FROM pk GROUP BY 1)
+SELECT rf.ds, rf.yhat, n_keys, n_predicted, allocated,
+       CASE WHEN rf.yhat <> 0 THEN allocated / rf.yhat END AS gap_ratio
+FROM rf JOIN pd ON rf.ds = pd.ds
+"""

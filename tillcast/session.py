@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove checkpoint files once their DataFrames are garbage collected.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One BLAS thread per Python worker: the model fits run one small solve
     # per series in every worker at once, and threaded BLAS would oversubscribe.
     "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
