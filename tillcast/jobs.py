@@ -562,6 +562,11 @@ def forecast_per_series_linear(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def per_series_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy of per-series seasonal models."""
+    return per_series.per_series_backtest(tables.history(spark, folder))
+
+
 def per_series_backtest_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of per-series straight lines."""
     return per_series.per_series_backtest_linear(tables.history(spark, folder))

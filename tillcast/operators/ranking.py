@@ -19,6 +19,7 @@ from tillcast.operators.aggregates import (
     store_year_totals,
     week_totals,
 )
+from tillcast.operators.relational import sorted_preview
 from tillcast.operators.shares import department_mix, store_share
 from tillcast.schemas import DEPT, REGION, STORE, TURNOVER
 
@@ -98,12 +99,7 @@ def store_share_preview(history: DataFrame, n: int = 10) -> DataFrame:
     ``orderBy(...).limit(n)`` plans as a top-n without a full sort; the
     position window then runs over those n rows only.
     """
-    first = store_share(history).orderBy(STORE).limit(n)
-    return first.select(
-        F.row_number().over(Window.orderBy(STORE)).cast("int").alias("position"),
-        STORE,
-        "bu_percentage",
-    )
+    return sorted_preview(store_share(history), [STORE], n)
 
 
 def sample_store_mix(history: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
