@@ -286,21 +286,29 @@ def future_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, folder: str, week_shares: str = forecast.YEARLY_WEEK_SHARES,
-              keep: bool = False) -> forecast.PreparedInputs:
+              with_shares: bool = True) -> forecast.PreparedInputs:
+    """Prepared inputs read once: the history roll-up (or, without shares, the
+    company series) is materialised, so the job's several branches and
+    scalar subqueries do not each re-read the history."""
     return forecast.prepare_inputs(
-        tables.history(spark, folder), tables.requests(spark, folder), week_shares, keep=keep
+        tables.history(spark, folder), tables.requests(spark, folder), week_shares, keep=True,
+        with_shares=with_shares,
     )
 
 
+def _series_only(spark: SparkSession, folder: str) -> forecast.PreparedInputs:
+    return _prepared(spark, folder, with_shares=False)
+
+
 def fit_trend_linear(spark: SparkSession, folder: str) -> DataFrame:
     """The company's straight-line model table."""
-    p = _prepared(spark, folder)
+    p = _series_only(spark, folder)
     return linear.trend_table(linear.fit_linear(p.series, p.cutoff_date))
 
 
 def forecast_request_dates_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line company forecast per distinct request date."""
-    p = _prepared(spark, folder)
+    p = _series_only(spark, folder)
     model = linear.fit_linear(p.series, p.cutoff_date)
     return forecast.request_forecast(p, model, forecast.LINEAR).select("ds", "yhat", "week")
 
@@ -314,7 +322,7 @@ def _rolling(p: forecast.PreparedInputs, model_kind: str = forecast.LINEAR) -> D
 
 def rolling_year_total(spark: SparkSession, folder: str) -> DataFrame:
     """Actual turnover of the last year plus the straight-line request forecast."""
-    return _rolling(_prepared(spark, folder))
+    return _rolling(_series_only(spark, folder))
 
 
 def allocate_to_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,8 +354,9 @@ def allocate_to_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 def horizon_week_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Week shares of the requested ISO weeks only."""
-    p = _prepared(spark, folder)
-    return allocation.horizon_week_shares(p.week_shares, p.requests)
+    return allocation.horizon_week_shares(
+        shares.week_share(tables.history(spark, folder)), tables.requests(spark, folder)
+    )
 
 
 def unmatched_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,11 +370,11 @@ def unmatched_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and total of each dataset the preparation stage keeps."""
-    return forecast.prepared_summary(_prepared(spark, folder, keep=True))
+    return forecast.prepared_summary(_prepared(spark, folder))
 
 
 def _backtest_scores(spark: SparkSession, folder: str, model_kind: str) -> DataFrame:
-    p = _prepared(spark, folder)
+    p = _series_only(spark, folder)
     model = (linear.fit_linear(p.series, p.cutoff_date) if model_kind == forecast.LINEAR
              else seasonal.fit_seasonal(p.series, p.cutoff_date))
     return forecast.backtest_scores(p, model, model_kind)
@@ -401,12 +410,12 @@ def backtest_report_linear(spark: SparkSession, folder: str) -> DataFrame:
 def relative_error(spark: SparkSession, folder: str) -> DataFrame:
     """Validation MAE of the straight line over the hold-out months' turnover."""
     row = metrics.metrics_row(_backtest_scores(spark, folder, forecast.LINEAR))
-    period = aggregates.period_total(tables.history(spark, folder))
-    return row.crossJoin(period).select(
+    period = aggregates.period_total(tables.history(spark, folder)).select(
+        schemas.TURNOVER).scalar()
+    return row.select(
         F.col("mae_test").alias("mae_validation"),
-        F.col(schemas.TURNOVER).alias("period_turnover"),
-        F.when(F.col(schemas.TURNOVER) != 0,
-               F.try_divide(F.col("mae_test"), F.col(schemas.TURNOVER))).alias("relative_error"),
+        period.alias("period_turnover"),
+        F.when(period != 0, F.try_divide(F.col("mae_test"), period)).alias("relative_error"),
     )
 
 
@@ -430,13 +439,13 @@ def backtest(spark: SparkSession, folder: str, output: str | None = None) -> Dat
 
 def fit_seasonal_model(spark: SparkSession, folder: str) -> DataFrame:
     """The company's seasonal model table."""
-    p = _prepared(spark, folder)
+    p = _series_only(spark, folder)
     return seasonal.fit_seasonal(p.series, p.cutoff_date)
 
 
 def score_seasonal_model(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal forecast for every history date and every request date."""
-    p = _prepared(spark, folder)
+    p = _series_only(spark, folder)
     model = seasonal.fit_seasonal(p.series, p.cutoff_date)
     dates = p.series.select("ds").unionByName(
         p.requests.select(F.col(schemas.DAY).alias("ds"))
@@ -446,10 +455,9 @@ def score_seasonal_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
     """Trend and yearly parts of the seasonal forecast over the back-test calendar."""
-    history = tables.history(spark, folder)
-    p = _prepared(spark, folder)
+    p = _series_only(spark, folder)
     model = seasonal.fit_seasonal(p.series, p.cutoff_date)
-    dates = holdout.future_calendar(history).select("ds")
+    dates = holdout.future_calendar(p.series.select(F.col("ds").alias(schemas.DAY))).select("ds")
     return seasonal.score_seasonal(dates, model, components=True).select(
         "ds", "trend", "yearly", "yhat"
     )
@@ -457,7 +465,7 @@ def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Actuals beside the seasonal forecast and its 80% band."""
-    p = _prepared(spark, folder)
+    p = _series_only(spark, folder)
     model = seasonal.fit_seasonal(p.series, p.cutoff_date)
     labelled = p.series.withColumn(
         "split", F.when(F.col("ds") < p.cutoff_date, "train").otherwise("validation")

@@ -33,12 +33,16 @@ def rolling_year_total(history: DataFrame, requests: DataFrame, request_forecast
     """
     start = requests.select(F.date_sub(F.max(DAY), lookback_days)).scalar()
     actual = history.where(F.col(DAY) >= start).agg(money_sum().alias("actual_turnover"))
-    forecast = request_forecast.agg(F.sum("yhat").alias("forecast_turnover"))
-    return actual.crossJoin(forecast).select(
+    return _rolling_row(actual, start, request_forecast)
+
+
+def _rolling_row(actual: DataFrame, start: Column, request_forecast: DataFrame) -> DataFrame:
+    forecast = request_forecast.agg(F.sum("yhat")).scalar()
+    return actual.select(
         start.alias("start_date"),
         "actual_turnover",
-        "forecast_turnover",
-        (F.col("actual_turnover") + F.col("forecast_turnover")).alias("rolling_total"),
+        forecast.alias("forecast_turnover"),
+        (F.col("actual_turnover") + forecast).alias("rolling_total"),
     )
 
 
@@ -54,13 +58,7 @@ def rolling_year_total_from_series(series: DataFrame, requests: DataFrame,
     actual = series.where(F.col("ds") >= start).agg(
         F.coalesce(F.sum("y"), F.lit(0.0)).alias("actual_turnover")
     )
-    forecast = request_forecast.agg(F.sum("yhat").alias("forecast_turnover"))
-    return actual.crossJoin(forecast).select(
-        start.alias("start_date"),
-        "actual_turnover",
-        "forecast_turnover",
-        (F.col("actual_turnover") + F.col("forecast_turnover")).alias("rolling_total"),
-    )
+    return _rolling_row(actual, start, request_forecast)
 
 
 def rolling_total_value(rolling: DataFrame) -> Column:

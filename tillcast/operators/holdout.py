@@ -1,13 +1,13 @@
 """Hold-out split of the company series for back-testing.
 
 The cut-off is the latest history date minus the hold-out length.  It is a
-one-row DataFrame: Spark broadcasts it into the series (a single row is a
-proven size bound), and the driver never collects it.
+scalar subquery: Spark evaluates it once, uses it as a constant (also in
+pushed-down filters), and the driver never collects it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.aggregates import global_series
@@ -23,32 +23,39 @@ def cutoff(history: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     )
 
 
-def label_split(series: DataFrame, cut: DataFrame, ds: str = "ds") -> DataFrame:
+def cutoff_value(history: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Column:
+    """The cut-off date as a scalar column (evaluated once, never collected)."""
+    return history.select(F.date_sub(F.max(DAY), holdout_days)).scalar()
+
+
+def label_split(series: DataFrame, cutoff_date: Column, ds: str = "ds") -> DataFrame:
     """Add split = 'train' before the cut-off and 'validation' from it on."""
-    return (
-        series.crossJoin(F.broadcast(cut.select("cutoff_date")))
-        .withColumn(
-            "split",
-            F.when(F.col(ds) < F.col("cutoff_date"), F.lit("train")).otherwise(F.lit("validation")),
-        )
-        .drop("cutoff_date")
+    return series.withColumn(
+        "split",
+        F.when(F.col(ds) < cutoff_date, F.lit("train")).otherwise(F.lit("validation")),
     )
 
 
 def holdout_cutoff(history: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Cut-off row with the number of distinct training and validation dates."""
-    cut = cutoff(history, holdout_days)
     dates = history.select(F.col(DAY).alias("ds")).distinct()
-    counts = label_split(dates, cut).agg(
-        F.count(F.when(F.col("split") == "train", 1)).alias("n_train_dates"),
-        F.count(F.when(F.col("split") == "validation", 1)).alias("n_validation_dates"),
+    cut = dates.select(F.date_sub(F.max("ds"), holdout_days)).scalar()
+    return (
+        dates.agg(
+            F.max("ds").alias("last_date"),
+            F.count(F.when(F.col("ds") < cut, 1)).alias("n_train_dates"),
+            F.count(F.when(F.col("ds") >= cut, 1)).alias("n_validation_dates"),
+        )
+        .select("last_date", F.date_sub("last_date", holdout_days).alias("cutoff_date"),
+                "n_train_dates", "n_validation_dates")
     )
-    return cut.crossJoin(counts)
 
 
 def holdout_split(history: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """The company series (ds, y) with its split label."""
-    return label_split(global_series(history), cutoff(history, holdout_days))
+    series = global_series(history)
+    cut = series.select(F.date_sub(F.max("ds"), holdout_days)).scalar()
+    return label_split(series, cut)
 
 
 def future_calendar(history: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -57,8 +64,8 @@ def future_calendar(history: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Dat
     The added Sundays come from one ``sequence`` over a one-row summary, so
     the calendar is built without touching the history again.
     """
-    split = label_split(history.select(F.col(DAY).alias("ds")).distinct(),
-                        cutoff(history, holdout_days))
+    dates = history.select(F.col(DAY).alias("ds")).distinct()
+    split = label_split(dates, cutoff_value(history, holdout_days))
     train = split.where(F.col("split") == "train").select("ds", F.lit(False).alias("is_future"))
     summary = split.agg(
         F.max(F.when(F.col("split") == "train", F.col("ds"))).alias("_last"),

@@ -47,12 +47,18 @@ def score_linear(dates: DataFrame, model: DataFrame, keys: list[str] | None = No
                  ds: str = "ds") -> DataFrame:
     """Add yhat to ``dates`` from the matching model row.
 
-    With no keys the model is one row and is broadcast; with keys it is a
-    left join on them, so rows without a model keep a null yhat.
+    With no keys the model is one row and enters as a scalar subquery (a
+    struct of its coefficients); with keys it is a left join on them, so
+    rows without a model keep a null yhat.
     """
     keys = keys or []
+    if not keys:
+        coef = model.select(F.struct("intercept", "slope_per_day")).scalar()
+        return dates.withColumn(
+            "yhat", linear_value(coef["intercept"], coef["slope_per_day"], F.col(ds))
+        )
     m = model.select(*keys, F.col("intercept").alias("_a"), F.col("slope_per_day").alias("_b"))
-    joined = dates.crossJoin(F.broadcast(m)) if not keys else dates.join(m, keys, "left")
+    joined = dates.join(m, keys, "left")
     return joined.withColumn("yhat", linear_value(F.col("_a"), F.col("_b"), F.col(ds))).drop(
         "_a", "_b"
     )

@@ -66,10 +66,11 @@ def _input_report(df: DataFrame, name: str, expected: list[str]) -> DataFrame:
         df.where(nonnull)
         .groupBy(*present_keys)
         .agg(F.count(F.lit(1)).alias("_c"))
-        .agg(F.count(F.when(F.col("_c") > 1, 1)).alias("repeated_keys"))
+        .agg(F.count(F.when(F.col("_c") > 1, 1)))
+        .scalar()
     )
     arr = "array<string>"
-    return counts.crossJoin(repeated).select(
+    return counts.select(
         F.lit(name).alias("input"),
         F.array(*[F.lit(c) for c in missing]).cast(arr).alias("missing_columns"),
         F.array(*[F.lit(c) for c in extra]).cast(arr).alias("extra_columns"),
@@ -77,7 +78,7 @@ def _input_report(df: DataFrame, name: str, expected: list[str]) -> DataFrame:
         F.col("n_rows").cast("long"),
         F.col("null_key_rows").cast("long"),
         (F.col("n_rows") - F.col("_distinct")).cast("long").alias("repeated_rows"),
-        F.col("repeated_keys").cast("long"),
+        repeated.cast("long").alias("repeated_keys"),
     )
 
 
@@ -85,8 +86,8 @@ def validate_inputs(history: DataFrame, requests: DataFrame, fail: bool = True)
     """Column-contract check and dirty-row counts of both forecast inputs.
 
     The column check reads only metadata; with ``fail`` it raises before any
-    data is read.  The counts are two aggregates per input, each a one-row
-    result joined to the other (a cross join of two single rows).
+    data is read.  The counts are two aggregates per input; the repeated-key
+    count enters the other's row as a scalar subquery.
     """
     if fail:
         check_columns(history, HISTORY_COLUMNS, "history")
@@ -210,9 +211,9 @@ def conflicting_history_keys(history: DataFrame) -> DataFrame:
 def off_grid_dates(history: DataFrame) -> DataFrame:
     """History dates on another weekday than the one most rows carry.
 
-    Rows are first summed per date; the label weekday is then chosen from
-    those per-date counts (one row per weekday), so the only full pass over
-    the history is the per-date aggregate.
+    Rows are first summed per date; the label weekday (most rows, the lower
+    weekday on ties) is then a scalar subquery over those per-date counts,
+    so the only full pass over the history is the per-date aggregate.
     """
     per_day = (
         history.groupBy(DAY)
@@ -222,15 +223,10 @@ def off_grid_dates(history: DataFrame) -> DataFrame:
     label = (
         per_day.groupBy("weekday")
         .agg(F.sum("n_rows").alias("_n"))
-        .orderBy(F.col("_n").desc(), F.col("weekday").asc())
-        .limit(1)
-        .select(F.col("weekday").alias("_label"))
-    )
-    return (
-        per_day.crossJoin(F.broadcast(label))
-        .where(F.col("weekday") != F.col("_label"))
-        .select(DAY, "weekday", "n_rows", TURNOVER)
+        .agg(F.max_by("weekday", F.struct(F.col("_n"), -F.col("weekday"))))
+        .scalar()
     )
+    return per_day.where(F.col("weekday") != label).select(DAY, "weekday", "n_rows", TURNOVER)
 
 
 def unknown_stores(history: DataFrame, requests: DataFrame, stores: DataFrame) -> DataFrame:

@@ -82,15 +82,23 @@ def region_extremes(history: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def region_extremes_from_totals(region_years: DataFrame) -> DataFrame:
-    """Highest and lowest regions from (year, region, turnover) totals."""
+    """Highest and lowest regions from (year, region, turnover) totals.
+
+    One per-year (max, min) aggregate joined back: each region is tagged
+    'highest', 'lowest' or both (a year with one region) in a single pass.
+    """
     totals = region_years.select("year", REGION, TURNOVER)
-    high = rows_at_extreme(totals, ["year"], TURNOVER, largest=True).withColumn(
-        "extreme", F.lit("highest")
+    bounds = totals.groupBy("year").agg(F.max(TURNOVER).alias("_hi"), F.min(TURNOVER).alias("_lo"))
+    tags = F.array(
+        F.when(F.col(TURNOVER) == F.col("_hi"), F.lit("highest")),
+        F.when(F.col(TURNOVER) == F.col("_lo"), F.lit("lowest")),
     )
-    low = rows_at_extreme(totals, ["year"], TURNOVER, largest=False).withColumn(
-        "extreme", F.lit("lowest")
+    return (
+        totals.join(bounds, "year", "inner")
+        .where((F.col(TURNOVER) == F.col("_hi")) | (F.col(TURNOVER) == F.col("_lo")))
+        .select("year", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("extreme"),
+                REGION, TURNOVER)
     )
-    return high.unionByName(low).select("year", "extreme", REGION, TURNOVER)
 
 
 def store_share_preview(history: DataFrame, n: int = 10) -> DataFrame:

@@ -211,17 +211,22 @@ def _components(ds: Column) -> tuple[Column, Column]:
 
 
 def _join_model(dates: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach the model columns: a left join on keys, or for a single global
+    model one scalar subquery holding all coefficients as a struct."""
     if keys:
         return dates.join(model, keys, "left")
-    return dates.crossJoin(F.broadcast(model))
+    cols = [f.name for f in MODEL_FIELDS]
+    coef = model.select(F.struct(*cols)).scalar()
+    return dates.withColumns({c: coef[c] for c in cols})
 
 
 def score_seasonal(dates: DataFrame, model: DataFrame, keys: list[str] | None = None,
                    ds: str = "ds", components: bool = False) -> DataFrame:
     """Add yhat (and optionally trend and yearly) for every row of ``dates``.
 
-    A global model is a single row and is broadcast; per-series models are
-    left-joined on their keys, so unmatched rows keep a null forecast.
+    A global model is a single row and enters as a scalar subquery;
+    per-series models are left-joined on their keys, so unmatched rows keep
+    a null forecast.
     """
     keys = list(keys or [])
     model_cols = [f.name for f in MODEL_FIELDS]

@@ -58,7 +58,8 @@ class PreparedInputs:
 
 def prepare_inputs(history: DataFrame, requests: DataFrame,
                    week_shares: str = YEARLY_WEEK_SHARES,
-                   holdout_days: int = holdout.HOLDOUT_DAYS, keep: bool = True) -> PreparedInputs:
+                   holdout_days: int = holdout.HOLDOUT_DAYS, keep: bool = True,
+                   with_shares: bool = True) -> PreparedInputs:
     """Validate both inputs and build shares, series and the hold-out split.
 
     The column contract is checked on metadata before any data is read.
@@ -69,11 +70,21 @@ def prepare_inputs(history: DataFrame, requests: DataFrame,
     it are cached, so later stages neither re-read the history nor
     recompute them (a lost cached block is rebuilt from the roll-up).
     Without ``keep`` each table is its own lazy aggregate, which suits a
-    caller that needs only one of them.
+    caller that needs only one of them.  Without ``with_shares`` only the
+    company series is built (and, with ``keep``, materialised); the share
+    fields are then None.
     """
     check_columns(history, HISTORY_COLUMNS, "history")
     check_columns(requests, REQUEST_COLUMNS, "requests")
     cache = (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)) if keep else (lambda df: df)
+    if not with_shares:
+        series = materialize(global_series(history)) if keep else global_series(history)
+        cut = series.select(F.date_sub(F.max("ds"), holdout_days)).scalar()
+        return PreparedInputs(
+            history=history, requests=requests, store_shares=None, department_shares=None,
+            week_shares=None, series=series, train_series=series.where(F.col("ds") < cut),
+            validation_series=series.where(F.col("ds") >= cut), cutoff_date=cut,
+        )
     if keep:
         rollup = materialize(history_rollup(history))
         store_years = rollup_level(rollup, "store_year")
@@ -181,7 +192,8 @@ class ForecastResult:
         p = self.prepared
         for df in (p.series, p.store_shares, p.department_shares, p.week_shares,
                    self.model_table, self.rolling):
-            df.unpersist()
+            if df is not None:
+                df.unpersist()
 
 
 def forecast(history: DataFrame, requests: DataFrame, model: str = SEASONAL,
