@@ -31,12 +31,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, name: str,
-                   extra_ok: bool = False) -> DataFrame:
+                   extra_ok: bool = False, multi_line: bool = False) -> DataFrame:
     """Read a CSV file with a header and type its columns by name.
 
     Every column is first read as text, so nothing is guessed; then each
     declared column is cast.  Only an empty field is null.  A date that does
-    not parse raises when the data is read.
+    not parse fails the job when the data is read (whatever the ANSI
+    setting).  ``multi_line`` allows quoted line breaks but makes each file
+    one task, so it is off for the large sales files.
     """
     if not _exists(spark, path):
         raise MissingInputError(f"{name}: {path} does not exist")
@@ -46,7 +48,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, name: s
         .option("inferSchema", False)
         .option("nullValue", "")
         .option("emptyValue", "")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -63,7 +65,11 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, name: s
     for field in schema.fields:
         text = F.col(field.name)
         if isinstance(field.dataType, T.DateType):
-            value = F.to_date(text, "yyyy-M-d")
+            parsed = F.try_to_date(text, "yyyy-M-d")
+            value = F.when(
+                text.isNotNull() & parsed.isNull(),
+                F.raise_error(F.concat(F.lit(f"{name}: unparseable {field.name} "), text)),
+            ).otherwise(parsed)
         elif isinstance(field.dataType, T.StringType):
             value = text
         else:
@@ -99,4 +105,5 @@ def load_sales_folder(spark: SparkSession, folder: str) -> SalesFolder:
 
 def read_stores_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the store dimension from a CSV file, keeping any extra columns."""
-    return read_typed_csv(spark, path, schemas.STORES_SCHEMA, "stores", extra_ok=True)
+    return read_typed_csv(spark, path, schemas.STORES_SCHEMA, "stores", extra_ok=True,
+                          multi_line=True)
