@@ -132,3 +132,15 @@ def test_one_series_does_not_change_another(series, models):
     together = models.where("series_id = 'seasonal'")
     a, b = alone.first(), together.first()
     assert a.k == b.k and a.m == b.m and a.betas == b.betas
+
+
+def test_batched_groups_fit_the_same_models(spark, series):
+    with_group = series.withColumn("family", F.lit("all"))
+    per_series = seasonal.fit_seasonal(with_group, F.lit(CUTOFF), ["family", "series_id"])
+    batched = seasonal.fit_seasonal(with_group, F.lit(CUTOFF), ["family", "series_id"],
+                                    batch_keys=["family"])
+    a = {r.series_id: r for r in per_series.collect()}
+    b = {r.series_id: r for r in batched.collect()}
+    assert a.keys() == b.keys()
+    for key in a:
+        assert a[key].asDict() == b[key].asDict()

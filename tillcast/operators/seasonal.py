@@ -142,46 +142,63 @@ PY_FIELDS = [
 ] + MODEL_FIELDS[3:]
 
 
-def _fit_group(keys: list[str]):
+def _fit_one(keys: list[str], pdf: pd.DataFrame) -> dict:
+    row = {k: pdf[k].iloc[0] for k in keys}
+    days = pdf["d"].to_numpy(float)
+    row["n_obs"] = len(days)
+    row["first_day"] = int(days.min())
+    row["last_day"] = int(days.max())
+    try:
+        model = fit_series(days, pdf["y"].to_numpy(float))
+    except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+        model = None
+    for field in PY_FIELDS[3:]:
+        row[field.name] = None if model is None else model[field.name]
+    return row
+
+
+def _fit_group(keys: list[str], batch_keys: list[str]):
+    series_keys = [k for k in keys if k not in batch_keys]
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = {k: pdf[k].iloc[0] for k in keys}
-        days = pdf["d"].to_numpy(float)
-        row["n_obs"] = len(days)
-        row["first_day"] = int(days.min())
-        row["last_day"] = int(days.max())
-        try:
-            model = fit_series(days, pdf["y"].to_numpy(float))
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-            model = None
-        for field in PY_FIELDS[3:]:
-            row[field.name] = None if model is None else model[field.name]
-        return pd.DataFrame([row])
+        if not series_keys:
+            return pd.DataFrame([_fit_one(keys, pdf)])
+        rows = [_fit_one(keys, part) for _, part in pdf.groupby(series_keys, sort=False)]
+        return pd.DataFrame(rows)
 
     return fit
 
 
 def fit_seasonal(series: DataFrame, cutoff_date: Column, keys: list[str] | None = None,
-                 ds: str = "ds", y: str = "y") -> DataFrame:
+                 ds: str = "ds", y: str = "y", batch_keys: list[str] | None = None) -> DataFrame:
     """Fit one model per series on dates before ``cutoff_date``.
 
     ``series`` must hold one row per key and date.  Series with fewer than
-    two training dates get a row with null coefficients.  A global model
-    (no keys) is one group of at most one row per calendar date.  Dates go
-    to Python as day numbers computed in Spark, so the workers only see
-    numeric Arrow columns.
+    two training dates get a row with null coefficients, and a series whose
+    solve fails gets null coefficients without affecting any other.  A
+    global model (no keys) is one group of at most one row per calendar
+    date.  Dates go to Python as day numbers computed in Spark, so the
+    workers only see numeric Arrow columns.
+
+    ``batch_keys`` (a prefix of ``keys``) hands all series sharing those
+    keys to one Python call, which then fits them one by one; grouping the
+    series of a store together, for example, pays the per-group transfer
+    cost once per store.  Such a group is bounded by the number of series
+    per batch key times the calendar, never by the number of facts.
     """
     keys = list(keys or [])
-    group_keys = keys or ["_series"]
+    group_keys = (list(batch_keys) if batch_keys else keys) or ["_series"]
     train = series.where(F.col(ds) < cutoff_date).select(
         *(keys or [F.lit(0).alias("_series")]),
         F.unix_date(F.col(ds)).alias("d"),
         F.col(y).cast("double").alias("y"),
     )
-    key_fields = [train.schema[k] for k in group_keys]
+    all_keys = keys or ["_series"]
+    key_fields = [train.schema[k] for k in all_keys]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + PY_FIELDS)
-    models = train.groupBy(*group_keys).applyInPandas(_fit_group(group_keys), schema)
+    models = train.groupBy(*group_keys).applyInPandas(_fit_group(all_keys, group_keys), schema)
     models = models.select(
-        *group_keys,
+        *all_keys,
         "n_obs",
         F.date_from_unix_date("first_day").alias("first_train_date"),
         F.date_from_unix_date("last_day").alias("last_train_date"),

@@ -4,8 +4,10 @@ The facts are first reduced to one row per (store, department, date) with a
 map-side partial aggregate, so a store holding a large share of the rows is
 pre-summed everywhere before the shuffle and each series is then bounded
 by the calendar.  Straight lines fit as one grouped aggregate in the JVM;
-seasonal models fit with ``groupBy(store, dept).applyInPandas``, one small
-solve per series spread over all executors.  A thin or failing series gets
+seasonal models fit with ``applyInPandas``, one small solve per series
+spread over all executors; the series of one store travel to Python
+together (a group bounded by departments x calendar weeks), so the
+per-group transfer cost is paid once per store.  A thin or failing series gets
 a null model and never affects another series.
 """
 
@@ -75,7 +77,8 @@ def fit_series_linear(history: DataFrame, holdout_days: int = holdout.HOLDOUT_DA
 def fit_series_models(history: DataFrame, holdout_days: int = holdout.HOLDOUT_DAYS) -> DataFrame:
     """A seasonal model per store-department series on its training dates."""
     return seasonal.fit_seasonal(
-        store_department_series(history), common_cutoff(history, holdout_days), SERIES_KEYS
+        store_department_series(history), common_cutoff(history, holdout_days), SERIES_KEYS,
+        batch_keys=[STORE],
     )
 
 
@@ -99,7 +102,8 @@ def forecast_per_series(history: DataFrame, requests: DataFrame,
         F.col(STORE).isNotNull() & F.col(DEPT).isNotNull()
     ).distinct()
     series = store_department_series(history).join(wanted, SERIES_KEYS, "left_semi")
-    models = seasonal.fit_seasonal(series, common_cutoff(history, holdout_days), SERIES_KEYS)
+    models = seasonal.fit_seasonal(series, common_cutoff(history, holdout_days), SERIES_KEYS,
+                                   batch_keys=[STORE])
     return seasonal.score_seasonal(
         requests.select(DAY, STORE, DEPT), models, SERIES_KEYS, ds=DAY
     ).select(DAY, STORE, DEPT, "yhat")
@@ -132,7 +136,8 @@ def per_series_backtest(history: DataFrame,
     """
     series = store_department_series(history)
     cut = common_cutoff(history, holdout_days)
-    models = seasonal.fit_seasonal(series, cut, SERIES_KEYS).where(F.col("k").isNotNull())
+    models = seasonal.fit_seasonal(series, cut, SERIES_KEYS, batch_keys=[STORE]).where(
+        F.col("k").isNotNull())
     scored = seasonal.score_seasonal(series, models, SERIES_KEYS).where(F.col("yhat").isNotNull())
     train = F.col("ds") < cut
     err = F.abs(F.col("y") - F.col("yhat"))
