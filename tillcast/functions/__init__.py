@@ -1,6 +1,7 @@
 """Column expressions shared by the operators: calendar keys and measures."""
 
 from tillcast.functions.calendar import (
+    bounded_side,
     days_since_epoch,
     iso_week,
     parse_week_label,
@@ -11,6 +12,7 @@ from tillcast.functions.filters import calendar_year, date_range, defined, equal
 from tillcast.functions.measures import money_sum, r2_expr, safe_ratio
 
 __all__ = [
+    "bounded_side",
     "calendar_year",
     "date_range",
     "defined",

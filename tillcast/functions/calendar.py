@@ -17,6 +17,24 @@ from tillcast.schemas import DAY
 WEEK_LABEL_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
+# Keys whose distinct values are bounded by the calendar, not by the data.
+CALENDAR_KEYS = frozenset({"year", "month", "week", "peak_month"})
+
+
+def bounded_side(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Broadcast-hint ``df`` when it holds one row per calendar key.
+
+    A table grouped only by calendar keys has at most a few rows per year of
+    history, a proven bound whatever the size of the facts, so shipping it
+    to every task is safe and avoids shuffling the other side on a key with
+    a handful of values (which would send, say, all stores of a year to one
+    task).  Any other table is returned unchanged.
+    """
+    if keys and all(k in CALENDAR_KEYS for k in keys):
+        return F.broadcast(df)
+    return df
+
+
 def iso_week(day: Column | str) -> Column:
     """ISO-8601 week number, 1 to 53 (weeks start on Monday)."""
     return F.weekofyear(day).cast("int")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions import money_sum, with_calendar
+from tillcast.functions import bounded_side, money_sum, with_calendar
 from tillcast.schemas import DAY, DEPT, REGION, STORE, TURNOVER
 
 
@@ -113,7 +113,8 @@ def region_share(history: DataFrame, stores: DataFrame) -> DataFrame:
     year's total over all regions, null when that total is 0.
     """
     totals = region_totals(history, stores)
-    year_totals = totals.groupBy("year").agg(F.sum(TURNOVER).alias("_year"))
+    year_totals = bounded_side(totals.groupBy("year").agg(F.sum(TURNOVER).alias("_year")),
+                               ["year"])
     return totals.join(year_totals, "year", "inner").select(
         "year", REGION, TURNOVER, "n_stores",
         F.when(F.col("_year") != 0, F.try_divide(F.col(TURNOVER), F.col("_year"))).alias("share"),

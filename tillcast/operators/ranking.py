@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions import bounded_side
 from tillcast.operators.aggregates import (
     department_month_profile,
     department_totals,
@@ -27,7 +28,7 @@ from tillcast.schemas import DEPT, REGION, STORE, TURNOVER
 def rows_at_extreme(df: DataFrame, by: list[str], value: str, largest: bool = True) -> DataFrame:
     """Rows whose ``value`` equals the max (or min) of their ``by`` group, ties kept."""
     agg = F.max(value) if largest else F.min(value)
-    best = df.groupBy(*by).agg(agg.alias("_best"))
+    best = bounded_side(df.groupBy(*by).agg(agg.alias("_best")), by)
     return (
         df.join(best, by, "inner")
         .where(F.col(value) == F.col("_best"))
@@ -64,7 +65,7 @@ def top_weeks_from_totals(weeks: DataFrame, k: int = 5) -> DataFrame:
 def department_peak_month(history: DataFrame) -> DataFrame:
     """Each department's peak month per year and its ratio to the year's top peak."""
     peaks = rows_at_extreme(department_month_profile(history), ["year", DEPT], TURNOVER)
-    top = peaks.groupBy("year").agg(F.max(TURNOVER).alias("_top"))
+    top = bounded_side(peaks.groupBy("year").agg(F.max(TURNOVER).alias("_top")), ["year"])
     return peaks.join(top, "year", "inner").select(
         "year",
         DEPT,
@@ -88,7 +89,10 @@ def region_extremes_from_totals(region_years: DataFrame) -> DataFrame:
     'highest', 'lowest' or both (a year with one region) in a single pass.
     """
     totals = region_years.select("year", REGION, TURNOVER)
-    bounds = totals.groupBy("year").agg(F.max(TURNOVER).alias("_hi"), F.min(TURNOVER).alias("_lo"))
+    bounds = bounded_side(
+        totals.groupBy("year").agg(F.max(TURNOVER).alias("_hi"), F.min(TURNOVER).alias("_lo")),
+        ["year"],
+    )
     tags = F.array(
         F.when(F.col(TURNOVER) == F.col("_hi"), F.lit("highest")),
         F.when(F.col(TURNOVER) == F.col("_lo"), F.lit("lowest")),

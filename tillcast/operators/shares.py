@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions import money_sum, safe_ratio, with_calendar
+from tillcast.functions import bounded_side, money_sum, safe_ratio, with_calendar
 from tillcast.operators.aggregates import store_year_totals
 from tillcast.schemas import DAY, DEPT, STORE, TURNOVER
 
@@ -26,8 +26,11 @@ def share_of_total(df: DataFrame, value: str, by: list[str], share: str,
     """Add ``share`` = value / sum(value) over rows with equal ``by`` keys.
 
     The share is null when that sum is 0.  ``by`` keys must be non-null.
+    When every key is a calendar key the totals table is bounded by the
+    calendar (one row per year, say) and is broadcast; otherwise adaptive
+    execution picks the join after measuring it.
     """
-    totals = df.groupBy(*by).agg(F.sum(value).alias("_total"))
+    totals = bounded_side(df.groupBy(*by).agg(F.sum(value).alias("_total")), by)
     out = df.join(totals, by, "inner").withColumn(share, safe_ratio(value, "_total"))
     if total:
         return out.withColumnRenamed("_total", total)
