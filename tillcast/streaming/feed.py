@@ -176,8 +176,8 @@ fw AS (
 """
 
 FEED_QUARANTINE_SQL = "WITH " + VALID_FEED_CTES + """
-SELECT DISTINCT feed_id, received_at, day_id, but_num_business_unit, dpt_num_department,
-       turnover, reason
+SELECT DISTINCT feed_id, CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS received_at,
+       day_id, but_num_business_unit, dpt_num_department, turnover, reason
 FROM fc WHERE reason IS NOT NULL
 """
 
@@ -193,9 +193,9 @@ FROM fv GROUP BY 1
 FEED_RESTATEMENTS_SQL = "WITH " + VALID_FEED_CTES + """
 SELECT day_id, but_num_business_unit, dpt_num_department, COUNT(*) AS n_versions,
        arg_min(turnover, (received_at, feed_id)) AS first_turnover,
-       MIN(received_at) AS first_received_at,
+       CAST(MIN(received_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_received_at,
        arg_max(turnover, (received_at, feed_id)) AS final_turnover,
-       MAX(received_at) AS final_received_at
+       CAST(MAX(received_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS final_received_at
 FROM fv GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT turnover) >= 2
 """
 
