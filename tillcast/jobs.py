@@ -303,19 +303,18 @@ def _series_only(spark: SparkSession, folder: str) -> forecast.PreparedInputs:
 def fit_trend_linear(spark: SparkSession, folder: str) -> DataFrame:
     """The company's straight-line model table."""
     p = _series_only(spark, folder)
-    return linear.trend_table(linear.fit_linear(p.series, p.cutoff_date))
+    return linear.trend_table(forecast.company_model(p, forecast.LINEAR))
 
 
 def forecast_request_dates_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line company forecast per distinct request date."""
     p = _series_only(spark, folder)
-    model = linear.fit_linear(p.series, p.cutoff_date)
+    model = forecast.company_model(p, forecast.LINEAR)
     return forecast.request_forecast(p, model, forecast.LINEAR).select("ds", "yhat", "week")
 
 
 def _rolling(p: forecast.PreparedInputs, model_kind: str = forecast.LINEAR) -> DataFrame:
-    model = (linear.fit_linear(p.series, p.cutoff_date) if model_kind == forecast.LINEAR
-             else seasonal.fit_seasonal(p.series, p.cutoff_date))
+    model = forecast.company_model(p, model_kind)
     by_date = forecast.request_forecast(p, model, model_kind)
     return allocation.rolling_year_total_from_series(p.series, p.requests, by_date)
 
@@ -375,9 +374,7 @@ def prepare_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _backtest_scores(spark: SparkSession, folder: str, model_kind: str) -> DataFrame:
     p = _series_only(spark, folder)
-    model = (linear.fit_linear(p.series, p.cutoff_date) if model_kind == forecast.LINEAR
-             else seasonal.fit_seasonal(p.series, p.cutoff_date))
-    return forecast.backtest_scores(p, model, model_kind)
+    return forecast.backtest_scores(p, forecast.company_model(p, model_kind), model_kind)
 
 
 def r2_by_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,13 +437,13 @@ def backtest(spark: SparkSession, folder: str, output: str | None = None) -> Dat
 def fit_seasonal_model(spark: SparkSession, folder: str) -> DataFrame:
     """The company's seasonal model table."""
     p = _series_only(spark, folder)
-    return seasonal.fit_seasonal(p.series, p.cutoff_date)
+    return forecast.company_model(p, forecast.SEASONAL)
 
 
 def score_seasonal_model(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal forecast for every history date and every request date."""
     p = _series_only(spark, folder)
-    model = seasonal.fit_seasonal(p.series, p.cutoff_date)
+    model = forecast.company_model(p, forecast.SEASONAL)
     dates = p.series.select("ds").unionByName(
         p.requests.select(F.col(schemas.DAY).alias("ds"))
     ).distinct()
@@ -456,7 +453,7 @@ def score_seasonal_model(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
     """Trend and yearly parts of the seasonal forecast over the back-test calendar."""
     p = _series_only(spark, folder)
-    model = seasonal.fit_seasonal(p.series, p.cutoff_date)
+    model = forecast.company_model(p, forecast.SEASONAL)
     dates = holdout.future_calendar(p.series.select(F.col("ds").alias(schemas.DAY))).select("ds")
     return seasonal.score_seasonal(dates, model, components=True).select(
         "ds", "trend", "yearly", "yhat"
@@ -466,7 +463,7 @@ def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Actuals beside the seasonal forecast and its 80% band."""
     p = _series_only(spark, folder)
-    model = seasonal.fit_seasonal(p.series, p.cutoff_date)
+    model = forecast.company_model(p, forecast.SEASONAL)
     labelled = p.series.withColumn(
         "split", F.when(F.col("ds") < p.cutoff_date, "train").otherwise("validation")
     )

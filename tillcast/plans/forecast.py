@@ -143,13 +143,16 @@ def prepared_summary(prepared: PreparedInputs) -> DataFrame:
     return out
 
 
-def fit_company_model(prepared: PreparedInputs, model: str = SEASONAL) -> DataFrame:
-    """The company model table, fitted on the training dates only."""
+def company_model(prepared: PreparedInputs, model: str = SEASONAL) -> DataFrame:
+    """The company model table (lazy), fitted on the training dates only."""
     if model == LINEAR:
-        fitted = linear.fit_linear(prepared.series, prepared.cutoff_date)
-    else:
-        fitted = seasonal.fit_seasonal(prepared.series, prepared.cutoff_date)
-    return materialize(fitted)
+        return linear.fit_linear(prepared.series, prepared.cutoff_date)
+    return seasonal.fit_seasonal(prepared.series, prepared.cutoff_date)
+
+
+def fit_company_model(prepared: PreparedInputs, model: str = SEASONAL) -> DataFrame:
+    """The company model table, materialised for the stages that reuse it."""
+    return materialize(company_model(prepared, model))
 
 
 def score_company(dates: DataFrame, model_table: DataFrame, model: str = SEASONAL,
