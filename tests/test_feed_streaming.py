@@ -143,3 +143,21 @@ def test_ingest_merges_winners_into_history(spark):
         (dt.date(2024, 8, 11), 10, 1, 95.0),
         (dt.date(2024, 8, 4), 12, 3, -4.0),
     ])
+
+
+def test_running_stream_updates_totals_when_corrections_arrive(spark):
+    src, work = source_dir(), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_parts(spark, src, [LINES[:8]])
+    query = ingest.start_feed_stream(ingest.read_feed_stream(spark, src), work, with_totals=True,
+                                     available_now=False, name="running")
+    try:
+        query.processAllAvailable()
+        before = dict((d, t) for d, _, t in as_totals(ingest.current_weekly_totals(spark, work)))
+        assert before[dt.date(2024, 8, 4)] == 220.0
+        write_parts(spark, src, [LINES[8:]], start=1)
+        query.processAllAvailable()
+        after = as_totals(ingest.current_weekly_totals(spark, work))
+    finally:
+        query.stop()
+    won, _ = batch_answer(spark)
+    assert after == as_totals(feed.weekly_totals(won))
