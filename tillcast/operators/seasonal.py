@@ -21,9 +21,11 @@ scale re-estimated each round.
 
 Spark first reduces the facts to one row per series and date, so each
 series is bounded by the calendar (about 52 rows a year) whatever the size
-of the fact table.  ``groupBy(keys).applyInPandas`` then fits every series
-in parallel, one small NumPy solve per group.  Scoring is pure Spark: a
-join to the model table and native higher-order expressions, no Python.
+of the fact table.  ``applyInPandas`` then fits every series in parallel,
+one small NumPy solve per series (grouped per series, or per batch key such
+as the store so the transfer cost is paid once for its series).  Scoring is
+pure Spark: a join to the model table (or a scalar subquery for a single
+global model) and native higher-order expressions, no Python.
 """
 
 from __future__ import annotations
