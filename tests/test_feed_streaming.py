@@ -161,3 +161,25 @@ def test_running_stream_updates_totals_when_corrections_arrive(spark):
         query.stop()
     won, _ = batch_answer(spark)
     assert after == as_totals(feed.weekly_totals(won))
+
+
+def test_partitioned_history_upsert_touches_only_feed_weeks(spark):
+    src, work = source_dir(), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
+    spark.createDataFrame(HISTORY, HISTORY_SCHEMA).write.partitionBy("day_id").parquet(table)
+    untouched = os.path.join(table, "day_id=2024-07-28")
+    before = sorted(os.listdir(untouched))
+    write_parts(spark, src, [LINES])
+    start = ingest.start_feed_stream(ingest.read_feed_stream(spark, src), work, name="upsert")
+    start.awaitTermination()
+    merged = ingest.upsert_partitioned_history(
+        spark, table, ingest.ingested_winners(spark, work), work)
+    expected = feed.merge_into_history(spark.createDataFrame(HISTORY, HISTORY_SCHEMA),
+                                       ingest.ingested_winners(spark, work))
+
+    def rows(df):
+        return sorted((r.day_id, r.but_num_business_unit or -1, r.dpt_num_department,
+                       r.turnover) for r in df.select(*HISTORY_SCHEMA.fieldNames()).collect())
+
+    assert rows(merged) == rows(expected)
+    assert sorted(os.listdir(untouched)) == before

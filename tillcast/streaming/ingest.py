@@ -22,6 +22,8 @@ and no Python runs per key or per line.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,7 +169,9 @@ def ingest_feed(spark: SparkSession, history: DataFrame, source: str, work_dir:
 
     The merged history (winning amounts replacing their keys' rows) is
     written to ``work_dir/history`` and read back, so the result does not
-    depend on the stream's lineage.
+    depend on the stream's lineage.  For a history kept as a table
+    partitioned by week date, ``upsert_partitioned_history`` rewrites only
+    the weeks the feed touches instead.
     """
     stream = read_feed_stream(spark, source, file_glob, max_files_per_trigger)
     start_feed_stream(stream, work_dir, with_totals=False, name="ingest").awaitTermination()
@@ -177,6 +181,34 @@ def ingest_feed(spark: SparkSession, history: DataFrame, source: str, work_dir:
     return spark.read.parquet(out)
 
 
+def upsert_partitioned_history(spark: SparkSession, history_path: str, won: DataFrame,
+                               work_dir: str) -> DataFrame:
+    """Upsert winning amounts into a history table partitioned by ``day_id``.
+
+    Only the week dates that hold a winner are touched: their partitions are
+    read (pruned by the dates), merged with the winners, staged under
+    ``work_dir`` (so the write does not read the path it replaces) and
+    written back with dynamic partition overwrite.  Every other partition is
+    left as it is, so an ingest costs the size of the feed's weeks, not of
+    the history.
+    """
+    history = spark.read.parquet(history_path)
+    days = won.select(DAY).distinct()
+    first = won.select(F.min(DAY)).scalar()
+    touched = history.where(F.col(DAY) >= first).join(F.broadcast(days), DAY, "left_semi")
+    merged = feed_ops.merge_into_history(touched, won)
+    staging = f"{work_dir}/staging/{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY)
+        .parquet(history_path)
+    )
+    return spark.read.parquet(history_path)
+
+
 def feed_weekly_totals(spark: SparkSession, source: str, work_dir: str,
                        file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
