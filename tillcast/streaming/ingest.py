@@ -13,6 +13,10 @@ twice changes no maximum; so a batch replayed after a failure, or lines
 delivered twice, never change the result.  The quarantine is read once per
 feed_id for the same reason.
 
+There is no watermark on purpose: a corrected amount must replace the old
+one however late it arrives, so no key's state may ever be dropped; the
+log keeps it on shared storage instead of in executor memory.
+
 The weekly totals job also recomputes, after each batch, the totals of the
 week dates that batch touched: it reads only those dates' partitions of
 the log and overwrites only those partitions of the totals table.  Late
