@@ -158,3 +158,22 @@ def test_short_series_keeps_trend_only(spark):
     assert all(r.yearly == 0.0 for r in rows)
     assert all(r.yhat == pytest.approx(100.0 + 3.0 * (40 + k), rel=0.02)
                for k, r in enumerate(sorted(rows, key=lambda r: r.ds)))
+
+
+def test_in_task_backtest_matches_spark_scoring(spark, series, models):
+    fitted = series.where(F.col("series_id") != "single").withColumn("family", F.lit("all"))
+    in_task = {r.series_id: r for r in seasonal.backtest_series(
+        fitted, F.lit(CUTOFF), ["family", "series_id"], batch_keys=["family"]).collect()}
+    scored = seasonal.score_seasonal(fitted.drop("family"), models, ["series_id"])
+    err = F.abs(F.col("y") - F.col("yhat"))
+    train = F.col("ds") < F.lit(CUTOFF)
+    spark_side = {r.series_id: r for r in scored.groupBy("series_id").agg(
+        F.count(F.when(train, 1)).alias("n_train"),
+        F.avg(F.when(train, err)).alias("mae_train"),
+        F.avg(F.when(~train, err)).alias("mae_validation")).collect()}
+    assert in_task.keys() == spark_side.keys()
+    for key, row in in_task.items():
+        assert row.n_train == spark_side[key].n_train
+        assert row.mae_train == pytest.approx(spark_side[key].mae_train, rel=1e-9, abs=1e-9)
+        assert row.mae_validation == pytest.approx(spark_side[key].mae_validation, rel=1e-9,
+                                                   abs=1e-9)

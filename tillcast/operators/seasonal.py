@@ -155,6 +155,90 @@ PY_FIELDS = [
 ] + MODEL_FIELDS[3:]
 
 
+def predict_series(model: dict, days: np.ndarray) -> np.ndarray:
+    """The model's values at ``days`` (days since 1970-01-01), in NumPy.
+
+    The same formula as the Spark scoring expression, for evaluating a
+    series inside the task that fitted it.
+    """
+    t = (days - model["start_day"]) / model["span_days"]
+    trend = model["m"] + model["k"] * t
+    for s_j, d_j in zip(model["changepoints"], model["deltas"]):
+        trend = trend + d_j * np.maximum(t - s_j, 0.0)
+    yearly = np.zeros_like(days, dtype=float)
+    betas = model["betas"]
+    for n in range(1, len(betas) // 2 + 1):
+        angle = 2.0 * math.pi * n * days / YEAR_DAYS
+        yearly = yearly + betas[2 * n - 2] * np.sin(angle) + betas[2 * n - 1] * np.cos(angle)
+    return model["scale"] * (trend + yearly)
+
+
+BACKTEST_FIELDS = [
+    T.StructField("n_train", T.LongType()),
+    T.StructField("n_validation", T.LongType()),
+    T.StructField("mae_train", T.DoubleType()),
+    T.StructField("mae_validation", T.DoubleType()),
+]
+
+
+def _backtest_group(keys: list[str], batch_keys: list[str]):
+    series_keys = [k for k in keys if k not in batch_keys]
+
+    def evaluate(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = pdf.groupby(series_keys, sort=False) if series_keys else [(None, pdf)]
+        rows = []
+        for _, part in parts:
+            train = part[part["is_train"]]
+            valid = part[~part["is_train"]]
+            try:
+                model = fit_series(train["d"].to_numpy(float), train["y"].to_numpy(float))
+            except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+                model = None
+            if model is None:
+                continue
+            row = {k: part[k].iloc[0] for k in keys}
+            row["n_train"] = len(train)
+            row["n_validation"] = len(valid)
+            err_t = np.abs(train["y"].to_numpy(float)
+                           - predict_series(model, train["d"].to_numpy(float)))
+            row["mae_train"] = float(err_t.mean())
+            if len(valid):
+                err_v = np.abs(valid["y"].to_numpy(float)
+                               - predict_series(model, valid["d"].to_numpy(float)))
+                row["mae_validation"] = float(err_v.mean())
+            else:
+                row["mae_validation"] = None
+            rows.append(row)
+        cols = keys + [f.name for f in BACKTEST_FIELDS]
+        return pd.DataFrame(rows, columns=cols)
+
+    return evaluate
+
+
+def backtest_series(series: DataFrame, cutoff_date: Column, keys: list[str],
+                    batch_keys: list[str] | None = None, ds: str = "ds",
+                    y: str = "y") -> DataFrame:
+    """Fit each series on its dates before the cut-off and score all its dates.
+
+    One row per series with at least two training dates: n_train,
+    n_validation, mae_train, mae_validation (null without validation dates).
+    Fitting and scoring happen in the same Python task, on data it already
+    holds, so the series are not joined back to their models in Spark.
+    """
+    keys = list(keys)
+    group_keys = list(batch_keys) if batch_keys else keys
+    data = series.select(
+        *keys,
+        F.unix_date(F.col(ds)).alias("d"),
+        F.col(y).cast("double").alias("y"),
+        (F.col(ds) < cutoff_date).alias("is_train"),
+    )
+    key_fields = [data.schema[k] for k in keys]
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
+                          + BACKTEST_FIELDS)
+    return data.groupBy(*group_keys).applyInPandas(_backtest_group(keys, group_keys), schema)
+
+
 def _fit_one(keys: list[str], pdf: pd.DataFrame) -> dict:
     row = {k: pdf[k].iloc[0] for k in keys}
     days = pdf["d"].to_numpy(float)
@@ -221,23 +305,29 @@ def fit_seasonal(series: DataFrame, cutoff_date: Column, keys: list[str] | None
 
 
 def _components(ds: Column) -> tuple[Column, Column]:
+    """Trend and yearly parts as plain arithmetic over the model columns.
+
+    The sums run over at most N_CHANGEPOINTS hinges and FOURIER_ORDER
+    harmonics, so they are written out term by term: missing array entries
+    (fewer changepoints, or no yearly term) read as null and count as 0.
+    Unlike higher-order lambdas, these expressions compile into Spark's
+    whole-stage generated code.
+    """
     d = days_since_epoch(ds)
     t = (d - F.col("start_day")) / F.col("span_days")
-    hinges = F.aggregate(
-        F.zip_with("changepoints", "deltas", lambda s, dl: dl * F.greatest(t - s, F.lit(0.0))),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
+    hinges = F.lit(0.0)
+    for j in range(N_CHANGEPOINTS):
+        term = F.get(F.col("deltas"), j) * F.greatest(t - F.get(F.col("changepoints"), j),
+                                                      F.lit(0.0))
+        hinges = hinges + F.coalesce(term, F.lit(0.0))
     trend = F.col("scale") * (F.col("m") + F.col("k") * t + hinges)
     omega = F.lit(2.0 * math.pi / YEAR_DAYS) * d
-    yearly_scaled = F.when(F.size("betas") == 0, F.lit(0.0)).otherwise(F.aggregate(
-        F.sequence(F.lit(1), (F.size("betas") / 2).cast("int")),
-        F.lit(0.0),
-        lambda acc, n: acc
-        + F.get(F.col("betas"), n * 2 - 2) * F.sin(omega * n)
-        + F.get(F.col("betas"), n * 2 - 1) * F.cos(omega * n),
-    ))
-    return trend, F.col("scale") * yearly_scaled
+    yearly = F.lit(0.0)
+    for n in range(1, FOURIER_ORDER + 1):
+        term = (F.get(F.col("betas"), 2 * n - 2) * F.sin(omega * n)
+                + F.get(F.col("betas"), 2 * n - 1) * F.cos(omega * n))
+        yearly = yearly + F.coalesce(term, F.lit(0.0))
+    return trend, F.col("scale") * yearly
 
 
 def _join_model(dates: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
@@ -288,10 +378,10 @@ def score_with_band(dates: DataFrame, model: DataFrame, width: float = 0.80,
     t = (days_since_epoch(ds) - F.col("start_day")) / F.col("span_days")
     h = F.greatest(t - F.lit(1.0), F.lit(0.0))
     n_cp = F.size("changepoints").cast("double")
-    mean_abs = F.when(
-        n_cp > 0,
-        F.aggregate("deltas", F.lit(0.0), lambda acc, v: acc + F.abs(v)) / n_cp,
-    ).otherwise(F.lit(0.0))
+    abs_sum = F.lit(0.0)
+    for j in range(N_CHANGEPOINTS):
+        abs_sum = abs_sum + F.coalesce(F.abs(F.get(F.col("deltas"), j)), F.lit(0.0))
+    mean_abs = F.when(n_cp > 0, abs_sum / n_cp).otherwise(F.lit(0.0))
     var = F.pow(F.col("sigma"), 2) + F.lit(2.0 / 3.0) * n_cp * F.pow(mean_abs, 2) * F.pow(h, 3)
     half = F.lit(z) * F.col("scale") * F.sqrt(var)
     return (

@@ -133,19 +133,12 @@ def per_series_backtest(history: DataFrame,
     Every series with at least two training dates gets a model fitted on
     its dates before the common cut-off; each of its dates is scored on its
     own date.  The seasonal counterpart of ``per_series_backtest_linear``.
+    Fit and scoring run in the same task per store (see
+    ``seasonal.backtest_series``).
     """
-    series = store_department_series(history)
-    cut = common_cutoff(history, holdout_days)
-    models = seasonal.fit_seasonal(series, cut, SERIES_KEYS, batch_keys=[STORE]).where(
-        F.col("k").isNotNull())
-    scored = seasonal.score_seasonal(series, models, SERIES_KEYS).where(F.col("yhat").isNotNull())
-    train = F.col("ds") < cut
-    err = F.abs(F.col("y") - F.col("yhat"))
-    return scored.groupBy(*SERIES_KEYS).agg(
-        F.count(F.when(train, 1)).alias("n_train"),
-        F.count(F.when(~train, 1)).alias("n_validation"),
-        F.avg(F.when(train, err)).alias("mae_train"),
-        F.avg(F.when(~train, err)).alias("mae_validation"),
+    return seasonal.backtest_series(
+        store_department_series(history), common_cutoff(history, holdout_days), SERIES_KEYS,
+        batch_keys=[STORE],
     )
 
 
