@@ -177,3 +177,15 @@ def test_in_task_backtest_matches_spark_scoring(spark, series, models):
         assert row.mae_train == pytest.approx(spark_side[key].mae_train, rel=1e-9, abs=1e-9)
         assert row.mae_validation == pytest.approx(spark_side[key].mae_validation, rel=1e-9,
                                                    abs=1e-9)
+
+
+def test_gap_filled_series_models(spark):
+    from tillcast.plans import per_series
+    from tillcast.schemas import HISTORY_SCHEMA
+
+    rows = [(START + dt.timedelta(days=7 * i), 1, 1, 100.0) for i in range(0, 120, 2)]
+    h = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    plain = per_series.fit_series_models(h).first()
+    filled = per_series.fit_series_models(h, fill_gaps=True).first()
+    assert plain.n_obs < filled.n_obs
+    assert filled.n_obs == (filled.last_train_date - filled.first_train_date).days // 7 + 1

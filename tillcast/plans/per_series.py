@@ -74,11 +74,24 @@ def fit_series_linear(history: DataFrame, holdout_days: int = holdout.HOLDOUT_DA
     )
 
 
-def fit_series_models(history: DataFrame, holdout_days: int = holdout.HOLDOUT_DAYS) -> DataFrame:
-    """A seasonal model per store-department series on its training dates."""
+def gap_filled_series(history: DataFrame) -> DataFrame:
+    """``series_gap_fill`` as (store, department, ds, y): one row per week-ending
+    Sunday from a series' first to its last week, missing weeks as 0."""
+    return series_gap_fill(history).select(STORE, DEPT, F.col("week_end").alias("ds"),
+                                           F.col("turnover").alias("y"))
+
+
+def fit_series_models(history: DataFrame, holdout_days: int = holdout.HOLDOUT_DAYS,
+                      fill_gaps: bool = False) -> DataFrame:
+    """A seasonal model per store-department series on its training dates.
+
+    By default a series has one point per distinct date with sales; with
+    ``fill_gaps`` it is the regular weekly series in which weeks without a
+    row count as zero sales (``series_gap_fill``).
+    """
+    series = gap_filled_series(history) if fill_gaps else store_department_series(history)
     return seasonal.fit_seasonal(
-        store_department_series(history), common_cutoff(history, holdout_days), SERIES_KEYS,
-        batch_keys=[STORE],
+        series, common_cutoff(history, holdout_days), SERIES_KEYS, batch_keys=[STORE],
     )
 
 
