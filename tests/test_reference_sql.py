@@ -81,6 +81,7 @@ CASES = {
     "relative_error": (jobs.relative_error, forecast.RELATIVE_ERROR_SQL),
     "forecast_pooled_linear": (jobs.forecast_pooled_linear, forecast.FORECAST_POOLED_LINEAR_SQL),
     "series_gap_fill": (jobs.series_gap_fill, per_series.SERIES_GAP_FILL_SQL),
+    "series_coverage": (jobs.series_coverage, per_series.SERIES_COVERAGE_SQL),
     "forecast_per_series_linear": (jobs.forecast_per_series_linear,
                                    per_series.FORECAST_PER_SERIES_LINEAR_SQL),
     "per_series_backtest_linear": (jobs.per_series_backtest_linear,

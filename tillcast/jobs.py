@@ -548,6 +548,11 @@ def series_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     return per_series.series_gap_fill(tables.history(spark, folder))
 
 
+def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of weeks with sales between each series' first and last week."""
+    return per_series.series_coverage(tables.history(spark, folder))
+
+
 def fit_series_models(spark: SparkSession, folder: str) -> DataFrame:
     """A seasonal model per store and department."""
     return per_series.fit_series_models(tables.history(spark, folder))

@@ -74,6 +74,34 @@ def fit_series_linear(history: DataFrame, holdout_days: int = holdout.HOLDOUT_DA
     )
 
 
+def series_coverage(history: DataFrame) -> DataFrame:
+    """How complete each store-department series is.
+
+    Per (store, department): first and last week-ending Sunday, the weeks
+    between them (inclusive), the weeks with at least one row, and their
+    ratio; a low coverage says missing weeks matter for a per-series model.
+    One aggregate over the weekly sums, no calendar grid is built.
+    """
+    weekly = (
+        history.where(F.col(STORE).isNotNull() & F.col(DEPT).isNotNull())
+        .select(STORE, DEPT, week_end_sunday(DAY).alias("week_end"))
+        .distinct()
+    )
+    return (
+        weekly.groupBy(STORE, DEPT)
+        .agg(
+            F.min("week_end").alias("first_week"),
+            F.max("week_end").alias("last_week"),
+            F.count(F.lit(1)).alias("n_weeks_present"),
+        )
+        .withColumn("n_weeks_expected",
+                    (F.datediff("last_week", "first_week") / 7 + 1).cast("long"))
+        .withColumn("coverage", F.col("n_weeks_present") / F.col("n_weeks_expected"))
+        .select(STORE, DEPT, "first_week", "last_week", "n_weeks_expected", "n_weeks_present",
+                "coverage")
+    )
+
+
 def gap_filled_series(history: DataFrame) -> DataFrame:
     """``series_gap_fill`` as (store, department, ds, y): one row per week-ending
     Sunday from a series' first to its last week, missing weeks as 0."""
@@ -208,3 +236,17 @@ SELECT g.but_num_business_unit, g.dpt_num_department, g.week_end,
        COALESCE(w.turnover, 0) AS turnover, w.turnover IS NULL AS filled
 FROM g LEFT JOIN w USING (but_num_business_unit, dpt_num_department, week_end)
 """
+
+SERIES_COVERAGE_SQL = """
+WITH w AS (
+  SELECT DISTINCT but_num_business_unit, dpt_num_department,
+         CAST(day_id + INTERVAL (7 - isodow(day_id)) DAY AS DATE) AS week_end
+  FROM weekly_turnover
+  WHERE but_num_business_unit IS NOT NULL AND dpt_num_department IS NOT NULL)
+SELECT but_num_business_unit, dpt_num_department, MIN(week_end) AS first_week,
+       MAX(week_end) AS last_week,
+       CAST((MAX(week_end) - MIN(week_end)) / 7 + 1 AS BIGINT) AS n_weeks_expected,
+       COUNT(*) AS n_weeks_present,
+       COUNT(*) / ((MAX(week_end) - MIN(week_end)) / 7 + 1) AS coverage
+FROM w GROUP BY 1, 2
+"""
