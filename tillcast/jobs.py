@@ -292,7 +292,7 @@ def _prepared(spark: SparkSession, folder: str, week_shares: str = forecast.YEAR
     scalar subqueries do not each re-read the history."""
     return forecast.prepare_inputs(
         tables.history(spark, folder), tables.requests(spark, folder), week_shares, keep=True,
-        with_shares=with_shares,
+        with_shares=with_shares, cache_derived=False,
     )
 
 

@@ -59,7 +59,7 @@ class PreparedInputs:
 def prepare_inputs(history: DataFrame, requests: DataFrame,
                    week_shares: str = YEARLY_WEEK_SHARES,
                    holdout_days: int = holdout.HOLDOUT_DAYS, keep: bool = True,
-                   with_shares: bool = True) -> PreparedInputs:
+                   with_shares: bool = True, cache_derived: bool = True) -> PreparedInputs:
     """Validate both inputs and build shares, series and the hold-out split.
 
     The column contract is checked on metadata before any data is read.
@@ -72,11 +72,17 @@ def prepare_inputs(history: DataFrame, requests: DataFrame,
     Without ``keep`` each table is its own lazy aggregate, which suits a
     caller that needs only one of them.  Without ``with_shares`` only the
     company series is built (and, with ``keep``, materialised); the share
-    fields are then None.
+    fields are then None.  ``cache_derived`` (with ``keep``) caches the
+    tables derived from the roll-up for callers that run several actions.
     """
     check_columns(history, HISTORY_COLUMNS, "history")
     check_columns(requests, REQUEST_COLUMNS, "requests")
-    cache = (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)) if keep else (lambda df: df)
+    if keep and cache_derived:
+        def cache(df: DataFrame) -> DataFrame:
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        def cache(df: DataFrame) -> DataFrame:
+            return df
     if not with_shares:
         series = materialize(global_series(history)) if keep else global_series(history)
         cut = series.select(F.date_sub(F.max("ds"), holdout_days)).scalar()
