@@ -157,8 +157,12 @@ def company_model(prepared: PreparedInputs, model: str = SEASONAL) -> DataFrame:
 
 
 def fit_company_model(prepared: PreparedInputs, model: str = SEASONAL) -> DataFrame:
-    """The company model table, materialised for the stages that reuse it."""
-    return materialize(company_model(prepared, model))
+    """The company model table, cached for the stages that reuse it.
+
+    It is one row whose lineage starts at the materialised roll-up, so a
+    lost cached block costs one refit of a calendar-bounded series.
+    """
+    return company_model(prepared, model).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def score_company(dates: DataFrame, model_table: DataFrame, model: str = SEASONAL,
@@ -215,10 +219,9 @@ def forecast(history: DataFrame, requests: DataFrame, model: str = SEASONAL,
     scores = backtest_scores(prepared, model_table, model)
     metric_row = metrics.metrics_row(scores)
     by_date = request_forecast(prepared, model_table, model)
-    rolling = materialize(
-        allocation.rolling_year_total_from_series(prepared.series, requests, by_date,
-                                                  lookback_days)
-    )
+    rolling = allocation.rolling_year_total_from_series(
+        prepared.series, requests, by_date, lookback_days
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     wk = prepared.week_shares
     if week_shares == POOLED_WEEK_SHARES:
         wk = allocation.horizon_week_shares(wk, requests)
