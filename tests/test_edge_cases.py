@@ -191,3 +191,22 @@ def test_batch_forecast_rejects_extra_parquet_column(spark, scratch_dir):
     with pytest.raises(MissingTableError):
         jobs.forecast_batch_linear(spark, os.path.join(scratch_dir, "no-such-folder"),
                                    os.path.join(scratch_dir, "strict-out"))
+
+
+def test_exploration_report_for_a_chosen_department(spark):
+    from tillcast.plans.exploration import exploration_report
+    from tillcast.schemas import STORES_SCHEMA
+
+    rows = [(D(2020, 1, 5) + dt.timedelta(days=7 * i), 1, dept, float(v))
+            for i, v in enumerate([5, 9, 1, 7]) for dept in (10, 20)]
+    rows += [(D(2020, 3, 1), 1, 10, 1.0)]
+    h = hist(spark, rows)
+    stores = spark.createDataFrame([(1, "A", "01000", 0.0, 0.0, 7, 1)], STORES_SCHEMA)
+    busiest = exploration_report(h, stores).where("question = 'top_weeks'").collect()
+    assert {r.entity for r in busiest} <= {1, 2, 3, 4, 9}
+    chosen = exploration_report(h, stores, department=20).where("question = 'top_weeks'")
+    got = [(r.position, r.entity, r.turnover) for r in chosen.orderBy("position").collect()]
+    assert got == [(1, 2, 9.0), (2, 4, 7.0), (3, 1, 5.0), (4, 3, 1.0)]
+    regions = exploration_report(h, stores).where("question like '%region'").collect()
+    assert {(r.question, r.entity) for r in regions} == {("highest_region", 7),
+                                                        ("lowest_region", 7)}
