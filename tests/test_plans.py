@@ -76,3 +76,9 @@ def test_no_products_and_python_only_in_fits(spark, small_dir, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     if name not in SEASONAL:
         assert "InPandas" not in plan
+
+
+def test_year_totals_are_broadcast_not_shuffled_on_year(spark, small_dir):
+    plan = formatted(jobs.store_share_by_year(spark, small_dir))
+    assert "BroadcastExchange" in plan
+    assert "SortMergeJoin" not in plan
