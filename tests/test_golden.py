@@ -141,3 +141,18 @@ def test_staged_allocation_agrees_with_fused(history, requests, stub_forecast):
         else:
             assert row.turnover_pred == pytest.approx(row.fused)
     assert staged.where(F.col("but_num_business_unit").isNull()).count() == 0
+
+
+def test_reconciled_predictions_add_up_to_the_forecast(history, requests, stub_forecast):
+    rolling = allocation.rolling_year_total(history, requests, stub_forecast)
+    preds = allocation.predict_requests(
+        requests, shares.store_share(history), shares.department_share(history),
+        shares.week_share(history), allocation.rolling_total_value(rolling),
+    )
+    rec = allocation.reconcile_to_forecast(preds, stub_forecast).collect()
+    sums = {}
+    for r in rec:
+        if r.reconciled_pred is not None:
+            sums[r.day_id] = sums.get(r.day_id, 0.0) + r.reconciled_pred
+    assert sums == pytest.approx({D(2017, 10, 8): 300.0, D(2017, 10, 15): 460.0})
+    assert [r.reconciled_pred for r in rec if r.but_num_business_unit == 9] == [None]

@@ -46,6 +46,8 @@ CASES = {
                                    shares.DEPARTMENT_SHARE_STABILITY_SQL),
     "region_share": (jobs.region_share, aggregates.REGION_SHARE_SQL),
     "allocation_gap": (jobs.allocation_gap, forecast.ALLOCATION_GAP_SQL),
+    "forecast_reconciliation": (jobs.forecast_reconciliation,
+                                forecast.FORECAST_RECONCILIATION_SQL),
     "top_department": (jobs.top_department, ranking.TOP_DEPARTMENT_SQL),
     "top_store": (jobs.top_store, ranking.TOP_STORE_SQL),
     "top_weeks": (jobs.top_weeks, ranking.TOP_WEEKS_SQL),

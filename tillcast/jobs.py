@@ -531,6 +531,15 @@ def allocation_gap(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.allocation_gap(result.predictions, by_date)
 
 
+def forecast_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight-line top-down predictions rescaled to the company forecast per date."""
+    result = forecast.forecast(
+        tables.history(spark, folder), tables.requests(spark, folder), forecast.LINEAR
+    )
+    by_date = forecast.request_forecast(result.prepared, result.model_table, forecast.LINEAR)
+    return allocation.reconcile_to_forecast(result.predictions, by_date)
+
+
 def forecast_pooled_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line forecast with week shares pooled over all years."""
     result = forecast.forecast(

@@ -183,3 +183,27 @@ def allocation_gap(predictions: DataFrame, request_forecast: DataFrame) -> DataF
         F.when(F.col("yhat") != 0, F.try_divide(F.col("allocated"), F.col("yhat"))).alias(
             "gap_ratio"),
     )
+
+
+def reconcile_to_forecast(predictions: DataFrame, request_forecast: DataFrame) -> DataFrame:
+    """Rescale each date's predictions so they add up to that date's forecast.
+
+    The top-down split takes its level from the rolling-year total and
+    shares that need not add to 1, so a date's allocations rarely sum to the
+    company model's value for it.  Per requested date the factor is
+    yhat / (sum of predictions over distinct requested keys); every request
+    row keeps its unreconciled value beside the reconciled one, which is
+    null when the factor is undefined.
+    """
+    per_date = (
+        predictions.select(DAY, STORE, DEPT, "turnover_pred")
+        .dropDuplicates([DAY, STORE, DEPT])
+        .groupBy(DAY)
+        .agg(F.sum("turnover_pred").alias("_allocated"))
+    )
+    factors = request_forecast.select(F.col("ds").alias(DAY), "yhat").join(per_date, DAY, "inner")
+    factor = F.when(F.col("_allocated") != 0, F.try_divide(F.col("yhat"), F.col("_allocated")))
+    return predictions.join(factors, DAY, "left").select(
+        DAY, STORE, DEPT, "week", "turnover_pred",
+        (F.col("turnover_pred") * factor).alias("reconciled_pred"),
+    )

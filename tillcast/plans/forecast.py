@@ -442,3 +442,14 @@ SELECT rf.ds, rf.yhat, n_keys, n_predicted, allocated,
        CASE WHEN rf.yhat <> 0 THEN allocated / rf.yhat END AS gap_ratio
 FROM rf JOIN pd ON rf.ds = pd.ds
 """
+
+FORECAST_RECONCILIATION_SQL = LINEAR_FORECAST_CTES + """,
+pk AS (SELECT DISTINCT ON (day_id, but_num_business_unit, dpt_num_department)
+              day_id, but_num_business_unit, dpt_num_department, turnover_pred FROM pred),
+pd AS (SELECT day_id, SUM(turnover_pred) AS allocated FROM pk GROUP BY 1),
+f AS (SELECT rf.ds AS day_id, CASE WHEN allocated <> 0 THEN rf.yhat / allocated END AS factor
+      FROM rf JOIN pd ON rf.ds = pd.day_id)
+SELECT pred.day_id, pred.but_num_business_unit, pred.dpt_num_department, pred.week,
+       pred.turnover_pred, pred.turnover_pred * f.factor AS reconciled_pred
+FROM pred LEFT JOIN f ON pred.day_id = f.day_id
+"""
