@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tillcast job relies on.  Adaptive execution re-plans joins
@@ -44,36 +44,29 @@ def local_session(app_name: str = "tillcast", cores: int = 8, checkpoint_dir: st
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, or None when unset."""
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate data, which every executor can reach.
+
+    That is the session's checkpoint folder or, where none is set, the
+    warehouse folder.
+    """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    return current.rstrip("/") if current else None
+    root = conf or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    return re.sub(r"\Afile:/(?!/)", "file:///", root).rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job run."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor "
-            "can reach, or pass an explicit output folder"
-        )
-    return f"{root}/tillcast/{name}/{uuid.uuid4().hex}"
+    """A fresh folder under the shared folder for one job run."""
+    return f"{shared_root(spark)}/tillcast/{name}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Keep an intermediate for later stages without recomputing it.
 
-    With a checkpoint folder the data is written there and the lineage cut,
-    which survives lost executors; otherwise it is persisted to memory and
-    disk, and a lost block is recomputed from its lineage.
+    The data is written to the shared folder and the lineage cut, which
+    survives lost executors.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or checkpoint_root(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/tillcast/checkpoints")
+    return df.checkpoint(eager=True)
