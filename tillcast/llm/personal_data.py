@@ -45,6 +45,7 @@ LOOSE_ADDRESS = (
     r"[A-Za-z0-9-]++(?:(?:\.|\x20?+[(\[](?i:dot)[)\]]\x20?+)[A-Za-z0-9-]++)++"
 )
 LOOSE_NUMBER = r"(?<![A-Za-z0-9])[+(]?+[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+(?![A-Za-z0-9])"
+_DATE = r"\A\(?(?:[0-9]{4}[-./][0-9]{1,2}[-./][0-9]{1,2}|[0-9]{1,2}[-./][0-9]{1,2}[-./][0-9]{4})(?![0-9])"
 
 CONTEXT_CHARS = 24
 CUES = r"(?i)\b(?:tel|phone|call|mobile|fax|card|visa|account|mail|contact|address|ip|host)\b"
@@ -119,10 +120,10 @@ def _shape(found: Column) -> Column:
 
 
 def _candidates(text: Column, certain: list[Column]) -> Column:
-    """Loose matches that overlap no certain span, with their context."""
+    """Loose matches that overlap no certain span and are no dates, with their context."""
     proposed = F.concat(_matches(text, LOOSE_ADDRESS), _matches(text, LOOSE_NUMBER))
     known = F.concat(*certain)
-    new = F.filter(proposed, lambda span: ~F.exists(
+    new = F.filter(proposed, lambda span: ~span["found"].rlike(_DATE) & ~F.exists(
         known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])
     ))
     return F.transform(new, lambda span: F.struct(
