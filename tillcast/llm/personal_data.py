@@ -39,13 +39,14 @@ CERTAIN = {
 }
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-# Candidates: addresses with spelled-out signs, and groups of 7 digits or more.
+# Candidates: addresses with spelled-out signs, and numbers in groups or of card length.
 LOOSE_ADDRESS = (
     _START.format("A-Za-z0-9._%+-") + r"[A-Za-z0-9._%+-]++\x20?+(?:@|\((?i:at)\)|\[(?i:at)\])\x20?+"
     r"[A-Za-z0-9-]++(?:(?:\.|\x20?+[(\[](?i:dot)[)\]]\x20?+)[A-Za-z0-9-]++)++"
 )
-LOOSE_NUMBER = r"(?<![A-Za-z0-9])[+(]?+[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+(?![A-Za-z0-9])"
-_DATE = r"\A\(?(?:[0-9]{4}[-./][0-9]{1,2}[-./][0-9]{1,2}|[0-9]{1,2}[-./][0-9]{1,2}[-./][0-9]{4})(?![0-9])"
+LOOSE_NUMBER = r"(?<![A-Za-z0-9])[+(]?+[0-9](?:[\x20().-]{0,2}+[0-9]){8,}+(?![A-Za-z0-9])"
+# Dates and plain numbers are neither.
+_NO_DATA = r"\A[0-9]{1,12}\z|\A\(?(?:[0-9]{4}[-./][0-9]{1,2}[-./][0-9]{1,2}|[0-9]{1,2}[-./][0-9]{1,2}[-./][0-9]{4})(?![0-9])"
 
 CONTEXT_CHARS = 24
 CUES = r"(?i)\b(?:tel|phone|call|mobile|fax|card|visa|account|mail|contact|address|ip|host)\b"
@@ -120,10 +121,10 @@ def _shape(found: Column) -> Column:
 
 
 def _candidates(text: Column, certain: list[Column]) -> Column:
-    """Loose matches that overlap no certain span and are no dates, with their context."""
+    """Loose matches that overlap no certain span, with their context."""
     proposed = F.concat(_matches(text, LOOSE_ADDRESS), _matches(text, LOOSE_NUMBER))
     known = F.concat(*certain)
-    new = F.filter(proposed, lambda span: ~span["found"].rlike(_DATE) & ~F.exists(
+    new = F.filter(proposed, lambda span: ~span["found"].rlike(_NO_DATA) & ~F.exists(
         known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])
     ))
     return F.transform(new, lambda span: F.struct(
@@ -233,8 +234,9 @@ def _node(node) -> float | tuple:
 def fit_spans(spans: DataFrame) -> SpanModel:
     """Fit and calibrate the trees on texts whose certain spans are known.
 
-    A quarter of the examples is kept for calibration: the threshold of a kind
-    is the lowest score from which on at least PRECISION of them are positive.
+    A quarter of the examples is kept for calibration: from the threshold of a
+    kind on, at least PRECISION of them are positive.  It lies halfway to the
+    next lower score, and never below even odds.
     Without positive and negative examples there is nothing to learn, and no
     candidate is accepted.
     """
@@ -262,10 +264,11 @@ def fit_spans(spans: DataFrame) -> SpanModel:
         thresholds = {}
         for shape, rows in levels.items():
             right = total = 0
-            for row in rows:
+            lower = [row["score"] for row in rows[1:]] + [0.0]
+            for row, below in zip(rows, lower, strict=True):
                 right, total = right + row["right"], total + row["all"]
                 if right >= PRECISION * total and row["score"] > 0:
-                    thresholds[shape] = float(row["score"]) - 1e-9
+                    thresholds[shape] = max(0.0, (row["score"] + below) / 2 if below > 0 else 0.0)
         return SpanModel(trees, thresholds)
     finally:
         examples.unpersist()
