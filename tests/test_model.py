@@ -146,18 +146,17 @@ def test_batched_groups_fit_the_same_models(spark, series):
         assert a[key].asDict() == b[key].asDict()
 
 
-def test_short_series_keeps_trend_only(spark):
+def test_short_series_has_a_small_yearly_term(spark):
     rows = [("short", START + dt.timedelta(days=7 * i), 100.0 + 3.0 * i) for i in range(30)]
     short = spark.createDataFrame(rows, "series_id string, ds date, y double")
     cut = START + dt.timedelta(days=7 * 40)
     model = seasonal.fit_seasonal(short, F.lit(cut), ["series_id"])
-    assert model.first().betas == []
-    future = spark.createDataFrame([("short", cut + dt.timedelta(days=7 * k)) for k in range(3)],
-                                   "series_id string, ds date")
-    rows = seasonal.score_seasonal(future, model, ["series_id"], components=True).collect()
-    assert all(r.yearly == 0.0 for r in rows)
-    assert all(r.yhat == pytest.approx(100.0 + 3.0 * (40 + k), rel=0.02)
-               for k, r in enumerate(sorted(rows, key=lambda r: r.ds)))
+    row = model.first()
+    assert len(row.betas) == 2 * seasonal.FOURIER_ORDER and row.converged
+    assert max(map(abs, row.betas)) < 0.01
+    later = spark.createDataFrame([("short", START + dt.timedelta(days=7 * 35))],
+                                  "series_id string, ds date")
+    assert abs(seasonal.score_seasonal(later, model, ["series_id"]).first().yhat - 205.0) < 10.0
 
 
 def test_in_task_backtest_matches_spark_scoring(spark, series, models):

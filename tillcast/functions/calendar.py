@@ -18,7 +18,7 @@ WEEK_LABEL_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 # Keys whose distinct values are bounded by the calendar, not by the data.
-CALENDAR_KEYS = frozenset({"year", "month", "week", "peak_month"})
+CALENDAR_KEYS = frozenset({"year", "month", "week", "peak_month", "day_id"})
 
 
 def bounded_side(df: DataFrame, keys: list[str]) -> DataFrame:

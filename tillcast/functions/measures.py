@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from tillcast.schemas import TURNOVER
 
 
+# Amounts are summed as whole numbers of this part of a currency unit.
+MONEY_PARTS = 10_000
+
+
 def money_sum(col: str | Column = TURNOVER) -> Column:
-    """Sum where null amounts count as 0 and an all-null group sums to 0."""
+    """Sum where null amounts count as 0 and an all-null group sums to 0.
+
+    Whole numbers add up alike in any order, so equal totals are equal on
+    every run and ties can be found by comparison.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    parts = F.rint(c * MONEY_PARTS).try_cast("long")
+    return F.coalesce(F.sum(parts) / F.lit(float(MONEY_PARTS)), F.lit(0.0))
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

@@ -205,6 +205,15 @@ def sample_store_mix(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.sample_store_mix(tables.history(spark, folder))
 
 
+def exploration_report_for_department(spark: SparkSession, folder: str,
+                                      department: int | None = None) -> DataFrame:
+    """Five best weeks of every year for one department, by default the lowest numbered."""
+    history = tables.history(spark, folder)
+    lowest = history.select(F.min(schemas.DEPT)).scalar()
+    chosen = lowest if department is None else F.lit(department)
+    return ranking.top_weeks(history.where(F.col(schemas.DEPT) == chosen))
+
+
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly exploration answers in one table."""
     return exploration.exploration_report(
@@ -217,7 +226,9 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Column contract and dirty-row counts of history and requests."""
-    return quality.validate_inputs(tables.history(spark, folder), tables.requests(spark, folder))
+    return quality.validate_inputs(
+        tables.history(spark, folder, strict=True), tables.requests(spark, folder, strict=True)
+    )
 
 
 def input_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,7 +380,9 @@ def unmatched_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and total of each dataset the preparation stage keeps."""
-    return forecast.prepared_summary(_prepared(spark, folder))
+    return forecast.prepared_summary(forecast.prepare_inputs(
+        tables.history(spark, folder, strict=True), tables.requests(spark, folder, strict=True)
+    ))
 
 
 def _backtest_scores(spark: SparkSession, folder: str, model_kind: str) -> DataFrame:
@@ -549,6 +562,15 @@ def forecast_pooled_linear(spark: SparkSession, folder: str) -> DataFrame:
     return result.predictions
 
 
+def forecast_pooled(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal forecast with week shares pooled over all years."""
+    result = forecast.forecast(
+        tables.history(spark, folder), tables.requests(spark, folder), forecast.SEASONAL,
+        forecast.POOLED_WEEK_SHARES,
+    )
+    return result.predictions
+
+
 # --- per-series forecasts ---------------------------------------------------
 
 
@@ -618,19 +640,31 @@ def forecast_accuracy_vs_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.accuracy_by_department(result.predictions, won)
 
 
+def _feed_source(spark: SparkSession, folder: str) -> tuple[str, str | None]:
+    """Path and file filter of the feed's stream.
+
+    A table of part files is streamed itself; a stream can't start from a
+    single file, so that one is picked from its folder by name.
+    """
+    name = f"{schemas.FEED_TABLE}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path.toString(), None) if system.getFileStatus(path).isDirectory() else (folder, name)
+
+
 def ingest_turnover_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the feed into the history and return the merged history."""
+    source, name = _feed_source(spark, folder)
     return ingest.ingest_feed(
-        spark, tables.history(spark, folder), folder,
-        output or work_folder(spark, "ingest_turnover_feed"),
-        file_glob=f"{schemas.FEED_TABLE}.parquet",
+        spark, tables.history(spark, folder), source,
+        output or work_folder(spark, "ingest_turnover_feed"), file_glob=name,
     )
 
 
 def feed_weekly_totals_stream(spark: SparkSession, folder: str,
                               output: str | None = None) -> DataFrame:
     """Running weekly totals of the latest valid feed amounts, as a stream."""
+    source, name = _feed_source(spark, folder)
     return ingest.feed_weekly_totals(
-        spark, folder, output or work_folder(spark, "feed_weekly_totals"),
-        file_glob=f"{schemas.FEED_TABLE}.parquet",
+        spark, source, output or work_folder(spark, "feed_weekly_totals"), file_glob=name,
     )

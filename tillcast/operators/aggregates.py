@@ -102,7 +102,7 @@ def region_totals_from_store_years(totals: DataFrame, stores: DataFrame) -> Data
     return (
         attach_region(totals, stores)
         .groupBy("year", REGION)
-        .agg(F.sum(TURNOVER).alias(TURNOVER), F.count(F.lit(1)).alias("n_stores"))
+        .agg(money_sum().alias(TURNOVER), F.count(F.lit(1)).alias("n_stores"))
     )
 
 

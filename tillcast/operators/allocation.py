@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions import iso_week, money_sum
+from tillcast.functions import bounded_side, iso_week, money_sum
 from tillcast.schemas import DAY, DEPT, STORE
 
 LOOKBACK_DAYS = 365
@@ -203,7 +203,7 @@ def reconcile_to_forecast(predictions: DataFrame, request_forecast: DataFrame) -
     )
     factors = request_forecast.select(F.col("ds").alias(DAY), "yhat").join(per_date, DAY, "inner")
     factor = F.when(F.col("_allocated") != 0, F.try_divide(F.col("yhat"), F.col("_allocated")))
-    return predictions.join(factors, DAY, "left").select(
+    return predictions.join(bounded_side(factors, [DAY]), DAY, "left").select(
         DAY, STORE, DEPT, "week", "turnover_pred",
         (F.col("turnover_pred") * factor).alias("reconciled_pred"),
     )

@@ -6,15 +6,13 @@ Statistician 72(1), 2018), with weekly and daily terms off:
     t      = (d - first training day) / training span      (d = days since 1970-01-01)
     trend  = m + k t + sum_j delta_j max(t - s_j, 0)       s_j: up to 25 changepoints,
                                                            evenly spaced over the first
-                                                           80% of the training rows
+                                                           80% of the training span
     yearly = sum_{n=1..10} a_n sin(2 pi n d / 365.25) + b_n cos(2 pi n d / 365.25)
     yhat   = scale * (trend + yearly)                      scale = max |y|
 
-Priors: k, m ~ N(0, 5^2); delta_j ~ Laplace(0, 0.05); a_n, b_n ~ N(0, 10^2).
-A series whose training dates span less than a year keeps the trend only
-(its yearly part is 0): on a shorter span the yearly columns are not
-identified, and on the test data such series forecast up to 27 times worse
-with them than without.
+Priors: k, m ~ N(0, 5^2); delta_j ~ Laplace(0, 0.05); a_n, b_n ~ N(0, 0.1^2).
+Every series has the yearly term, however short: where the dates don't
+determine it, the narrow prior keeps it small.
 The fit finds the posterior mode by iteratively reweighted ridge regression
 (the Laplace prior becomes a re-weighted quadratic penalty), with the noise
 scale re-estimated each round.
@@ -46,13 +44,13 @@ FOURIER_ORDER = 10
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 TREND_PRIOR_SD = 5.0
-SEASONAL_PRIOR_SD = 10.0
+# Small enough that a series of a few months gets no wild yearly term; chosen by
+# back-test over store-department series.
+SEASONAL_PRIOR_SD = 0.1
 CHANGEPOINT_PRIOR_SCALE = 0.05
 SIGMA_FLOOR = 1e-4
-# A yearly term needs a year of training dates: over a shorter span its
-# sine and cosine columns are not identified and extrapolate wildly, so
-# such a series keeps the trend only (its yearly part is 0).
-MIN_SEASONAL_SPAN_DAYS = YEAR_DAYS
+# Steps in which a model keeps the spread of its training residuals.
+RESIDUAL_STEPS = 20
 MAX_ITER = 100
 # Convergence: the largest change of a fitted value, in units of max |y|.
 TOLERANCE = 1e-5
@@ -70,6 +68,10 @@ MODEL_FIELDS = [
     T.StructField("deltas", T.ArrayType(T.DoubleType())),
     T.StructField("betas", T.ArrayType(T.DoubleType())),
     T.StructField("sigma", T.DoubleType()),
+    # Quantiles of the absolute training residuals, in units of the scale.
+    T.StructField("residuals", T.ArrayType(T.DoubleType())),
+    # False when the fit was still moving after MAX_ITER rounds.
+    T.StructField("converged", T.BooleanType()),
 ]
 
 
@@ -82,15 +84,15 @@ def fourier_features(days: np.ndarray, order: int = FOURIER_ORDER) -> np.ndarray
     return np.column_stack(cols) if cols else np.zeros((len(days), 0))
 
 
-def changepoint_positions(t: np.ndarray, n_changepoints: int = N_CHANGEPOINTS,
-                          changepoint_range: float = CHANGEPOINT_RANGE) -> np.ndarray:
-    """Changepoints at evenly spaced training rows within the first 80% of them."""
-    hist = int(math.floor(len(t) * changepoint_range))
-    count = min(n_changepoints, hist - 1)
-    if count <= 0:
-        return np.zeros(0)
-    idx = np.round(np.linspace(0, hist - 1, count + 1)).astype(int)[1:]
-    return t[idx]
+def changepoint_positions(t: np.ndarray, most: int = N_CHANGEPOINTS,
+                          last: float = CHANGEPOINT_RANGE) -> np.ndarray:
+    """Times, equally far apart, at which the trend may change its slope.
+
+    ``t`` runs from 0 to 1 over the training span; no change comes after
+    ``last``, and there are fewer changes than training dates before it.
+    """
+    count = min(most, int(np.count_nonzero(t <= last)) - 1)
+    return last * np.arange(1, count + 1) / max(count, 1)
 
 
 def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
@@ -107,10 +109,7 @@ def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
     ys = y / scale
     cps = changepoint_positions(t)
     hinge = np.clip(t[:, None] - cps[None, :], 0.0, None)
-    if span >= MIN_SEASONAL_SPAN_DAYS:
-        seasonal = fourier_features(days)
-    else:
-        seasonal = np.zeros((len(days), 0))
+    seasonal = fourier_features(days)
     x = np.column_stack([np.ones_like(t), t, hinge, seasonal])
     n_cp, n_season = len(cps), seasonal.shape[1]
     base_prec = np.concatenate(
@@ -145,6 +144,9 @@ def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
         "deltas": [float(v) for v in theta[2:2 + n_cp]],
         "betas": [float(v) for v in theta[2 + n_cp:]],
         "sigma": math.sqrt(sigma2),
+        "residuals": np.quantile(
+            np.abs(resid), np.linspace(0, 1, RESIDUAL_STEPS + 1), method="higher").tolist(),
+        "converged": bool(done),
     }
 
 
@@ -190,15 +192,16 @@ def _backtest_group(keys: list[str], batch_keys: list[str]):
         for _, part in parts:
             train = part[part["is_train"]]
             valid = part[~part["is_train"]]
+            row = {k: part[k].iloc[0] for k in keys}
+            row["n_train"] = len(train)
+            row["n_validation"] = len(valid)
             try:
                 model = fit_series(train["d"].to_numpy(float), train["y"].to_numpy(float))
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-                model = None
+                rows.append(row)  # a fit that fails has no errors to report
+                continue
             if model is None:
                 continue
-            row = {k: part[k].iloc[0] for k in keys}
-            row["n_train"] = len(train)
-            row["n_validation"] = len(valid)
             err_t = np.abs(train["y"].to_numpy(float)
                            - predict_series(model, train["d"].to_numpy(float)))
             row["mae_train"] = float(err_t.mean())
@@ -364,8 +367,9 @@ def score_with_band(dates: DataFrame, model: DataFrame, width: float = 0.80,
                     keys: list[str] | None = None, ds: str = "ds") -> DataFrame:
     """Add yhat, yhat_lower and yhat_upper.
 
-    The band uses the noise scale plus the variance of future trend changes
-    in closed form: changepoints keep arriving at the fitted rate with the
+    The half-width is the quantile of the absolute training residuals at the
+    chosen width, so that share of the training dates lies inside the band,
+    plus the variance of future trend changes in closed form: changepoints keep arriving at the fitted rate with the
     fitted mean magnitude b, which after a horizon h (in training spans past
     the last training date) adds 2 * S * b^2 * h^3 / 3 to the variance.  It
     is deterministic and never narrows as h grows.
@@ -382,8 +386,11 @@ def score_with_band(dates: DataFrame, model: DataFrame, width: float = 0.80,
     for j in range(N_CHANGEPOINTS):
         abs_sum = abs_sum + F.coalesce(F.abs(F.get(F.col("deltas"), j)), F.lit(0.0))
     mean_abs = F.when(n_cp > 0, abs_sum / n_cp).otherwise(F.lit(0.0))
-    var = F.pow(F.col("sigma"), 2) + F.lit(2.0 / 3.0) * n_cp * F.pow(mean_abs, 2) * F.pow(h, 3)
-    half = F.lit(z) * F.col("scale") * F.sqrt(var)
+    future = F.lit(2.0 / 3.0) * n_cp * F.pow(mean_abs, 2) * F.pow(h, 3)
+    step = math.floor(width * RESIDUAL_STEPS + 1e-9)
+    low, high = (F.get(F.col("residuals"), min(i, RESIDUAL_STEPS)) for i in (step, step + 1))
+    spread = low + (high - low) * F.lit(width * RESIDUAL_STEPS - step)
+    half = F.col("scale") * F.sqrt(F.pow(spread, 2) + F.lit(z * z) * future)
     return (
         joined.withColumn("yhat", trend + yearly)
         .withColumn("_half", half)

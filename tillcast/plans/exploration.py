@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions import money_sum
 from tillcast.operators import ranking
 from tillcast.operators.aggregates import (
     history_rollup,
@@ -51,7 +52,7 @@ def exploration_report(history: DataFrame, stores: DataFrame, department: int |
     rollup = materialize(history_rollup(history))
     dept_weeks = rollup_level(rollup, "department_week")
     week_totals = dept_weeks.select(DEPT, "year", "week", F.col("week_turnover").alias(TURNOVER))
-    dept_years = week_totals.groupBy("year", DEPT).agg(F.sum(TURNOVER).alias(TURNOVER))
+    dept_years = week_totals.groupBy("year", DEPT).agg(money_sum().alias(TURNOVER))
     store_years = rollup_level(rollup, "store_year")
     if department is None:
         chosen = week_totals.join(busiest_department(dept_weeks), DEPT, "left_semi")

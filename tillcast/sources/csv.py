@@ -42,7 +42,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, name: s
     """
     if not _exists(spark, path):
         raise MissingInputError(f"{name}: {path} does not exist")
-    raw = (
+    options = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
         .option("inferSchema", False)
@@ -52,8 +52,11 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, name: s
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+    raw = options.csv(path)
+    # Spark reads the columns of all files in the order of the first header;
+    # a file with another order then fails instead of swapping columns.
+    raw = options.schema(raw.schema).option("enforceSchema", False).csv(path)
     expected = [f.name for f in schema.fields]
     if not extra_ok:
         check_columns(raw, expected, name)
@@ -66,10 +69,13 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, name: s
         text = F.col(field.name)
         if isinstance(field.dataType, T.DateType):
             parsed = F.try_to_date(text, "yyyy-M-d")
-            value = F.when(
+            # As a filter the check also runs where the date isn't used.
+            raw = raw.where(F.when(
                 text.isNotNull() & parsed.isNull(),
-                F.raise_error(F.concat(F.lit(f"{name}: unparseable {field.name} "), text)),
-            ).otherwise(parsed)
+                F.raise_error(F.concat(F.lit(f"{name}: unparseable {field.name} "), text))
+                .cast("boolean"),
+            ).otherwise(True))
+            value = parsed
         elif isinstance(field.dataType, T.StringType):
             value = text
         else:
