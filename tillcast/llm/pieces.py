@@ -29,8 +29,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CACHE_WORDS = 400_000
-CACHE_PAIRS = 500_000
+CACHE_WORDS = 300_000
+CACHE_PAIRS = 300_000
 # Texts whose words are looked up together.
 GROUP_TEXTS = 256
 
@@ -189,33 +189,29 @@ def decode(ids: Column, model_path: str) -> Column:
     return F.pandas_udf(decoded, "string")(ids)
 
 
-def _checked(text: Column, model_path: str) -> Column:
-    """Ids of a text column, and whether decoding them gives the text again."""
-
-    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary = load_vocabulary(model_path)
-        for texts in batches:
-            ids, restored = [], []
-            for i in range(0, len(texts), GROUP_TEXTS):
-                group = texts.iloc[i:i + GROUP_TEXTS].tolist()
-                found = vocabulary.encode(group)
-                restored += [vocabulary.decode(own.tolist()) == (text or "")
-                             for own, text in zip(found, group, strict=True)]
-                ids += found
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
-
-    return F.pandas_udf(checked, "ids array<int>, restored boolean")(text)
-
-
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Ids of every row (doc_id, text), decoded again to check them.
 
     ``restored`` says whether the decoded text equals the original; a null
-    text counts as an empty one.
+    text counts as an empty one.  Ids leave a task a few texts at a time.
     """
-    found = docs.select("doc_id", _checked(F.col("text"), model_path).alias("found"))
-    return found.select(
-        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.restored"
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = load_vocabulary(model_path)
+        for batch in batches:
+            for i in range(0, len(batch), GROUP_TEXTS):
+                group = batch.iloc[i:i + GROUP_TEXTS]
+                ids = vocabulary.encode(group["text"].tolist())
+                yield pd.DataFrame({
+                    "doc_id": group["doc_id"].to_numpy(),
+                    "n_tokens": [len(own) for own in ids],
+                    "ids": ids,
+                    "restored": [vocabulary.decode(own.tolist()) == (text or "")
+                                 for own, text in zip(ids, group["text"], strict=True)],
+                })
+
+    return docs.select("doc_id", "text").mapInPandas(
+        encoded, "doc_id long, n_tokens long, ids array<int>, restored boolean"
     )
 
 
