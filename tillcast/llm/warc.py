@@ -16,6 +16,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import BinaryIO
 
 import pandas as pd
@@ -150,7 +151,7 @@ def write_archives(records: DataFrame, folder: str, max_bytes: int = ARCHIVE_BYT
         for record in rows:
             name = f"pages-{task:06d}-{number:04d}-{uuid.uuid4().hex}.warc.zst"
             with system.open_output_stream(f"{root}/{name}", compression=None) as file:
-                count, size = write_archive(file, _chain(record, rows), max_bytes)
+                count, size = write_archive(file, chain([record], rows), max_bytes)
             yield pd.DataFrame({"archive": [name], "records": [count], "bytes": [size]})
             number += 1
 
@@ -160,11 +161,6 @@ def write_archives(records: DataFrame, folder: str, max_bytes: int = ARCHIVE_BYT
     return records.sparkSession.read.parquet(table)
 
 
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def frames(file: BinaryIO) -> Iterator[bytes]:
     """The decoded records of an archive, one frame each."""
     held = file.read(8)
