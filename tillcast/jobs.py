@@ -10,13 +10,17 @@ folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import schemas
+from tillcast.functions import safe_ratio, week_end_sunday
 from tillcast.operators import (
     aggregates,
     allocation,
+    cleaning,
     holdout,
     linear,
     metrics,
@@ -25,8 +29,10 @@ from tillcast.operators import (
     seasonal,
     shares,
 )
-from tillcast.plans import exploration, forecast, per_series
-from tillcast.session import work_folder
+from tillcast.operators import store_groups as grouping
+from tillcast.plans import exploration, forecast, per_series, planning, regional
+from tillcast.session import materialize, work_folder
+from tillcast.sources import csv as csv_source
 from tillcast.sources import sinks, tables
 from tillcast.streaming import feed as feed_ops
 from tillcast.streaming import ingest
@@ -221,6 +227,27 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def explore_sales_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Explore a folder of CSV files: chart tables, yearly answers and covered years.
+
+    The yearly answers go to ``output/yearly_answers`` and the calendar years of
+    both inputs to ``output/input_years``; the chart tables are returned.
+    """
+    out = output or work_folder(spark, "explore_sales_folder")
+    loaded = csv_source.load_sales_folder(spark, folder)
+    stores = csv_source.read_stores_csv(spark, f"{folder.rstrip('/')}/{schemas.STORES_CSV}")
+    history = materialize(loaded.history)
+    sinks.write_table(quality.input_years(history, loaded.requests), f"{out}/input_years")
+    sinks.write_table(exploration.exploration_report(history, stores), f"{out}/yearly_answers")
+    return exploration.chart_tables(history, stores)
+
+
+def store_groups(spark: SparkSession, folder: str, k: int = grouping.GROUPS,
+                 seed: int = 0) -> DataFrame:
+    """Groups of stores with a similar department mix."""
+    return grouping.store_groups(tables.history(spark, folder), k, seed)
+
+
 # --- data quality ---------------------------------------------------------
 
 
@@ -278,6 +305,21 @@ def unknown_stores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _write_clean_history(spark: SparkSession, history: DataFrame, output: str) -> DataFrame:
+    """Write ``output/history`` and ``output/refused``; return the clean history."""
+    rows = cleaning.classify_history(history).persist()
+    sinks.write_table(cleaning.accepted(rows), f"{output}/history")
+    sinks.write_table(cleaning.refused(rows), f"{output}/refused")
+    rows.unpersist()
+    return spark.read.parquet(f"{output}/history")
+
+
+def clean_sales_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One amount per week, store and department; refused rows are written with a reason."""
+    return _write_clean_history(spark, tables.history(spark, folder),
+                                output or work_folder(spark, "clean_sales_history"))
+
+
 # --- hold-out and company models -------------------------------------------
 
 
@@ -447,6 +489,25 @@ def backtest(spark: SparkSession, folder: str, output: str | None = None) -> Dat
     return _write_metrics(spark, row, output, "backtest")
 
 
+def backtest_report(spark: SparkSession, folder: str, start: str = "2024-08-01",
+                    end: str = "2024-10-01") -> DataFrame:
+    """Evaluation of the seasonal model per split, on the cleaned history.
+
+    The validation error is also given relative to the turnover of the dates
+    from ``start`` up to, but not including, ``end``.
+    """
+    history = clean_sales_history(spark, folder)
+    series = materialize(aggregates.global_series(history))
+    cutoff = series.select(F.date_sub(F.max("ds"), holdout.HOLDOUT_DAYS)).scalar()
+    labelled = series.withColumn(
+        "split", F.when(F.col("ds") < cutoff, "train").otherwise("validation"))
+    scored = seasonal.score_seasonal(labelled, seasonal.fit_seasonal(series, cutoff))
+    period = aggregates.period_total(history, start, end).select(schemas.TURNOVER).scalar()
+    return metrics.split_metrics(scored, means=("y", "yhat")).withColumn(
+        "period_turnover", F.when(F.col("split") == "validation", period)
+    ).withColumn("relative_error", safe_ratio("mae", "period_turnover"))
+
+
 def fit_seasonal_model(spark: SparkSession, folder: str) -> DataFrame:
     """The company's seasonal model table."""
     p = _series_only(spark, folder)
@@ -571,6 +632,61 @@ def forecast_pooled(spark: SparkSession, folder: str) -> DataFrame:
     return result.predictions
 
 
+def forecast_regional(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Seasonal forecast with regional department mixes, which also covers new stores."""
+    out = output or work_folder(spark, "forecast_regional")
+    result = forecast.forecast(tables.history(spark, folder), tables.requests(spark, folder))
+    predictions = regional.predict_regional(
+        result.prepared, tables.stores(spark, folder),
+        allocation.rolling_total_value(result.rolling),
+    )
+    sinks.write_predictions(predictions, f"{out}/predictions")
+    result.release()
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The coming weeks per company, region and department, beside a year earlier."""
+    return planning.forecast_report(
+        clean_sales_history(spark, folder), tables.requests(spark, folder),
+        tables.stores(spark, folder),
+    )
+
+
+def compare_forecast_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of four forecasts per department on held-out weeks."""
+    return planning.compare_methods(clean_sales_history(spark, folder),
+                                    tables.stores(spark, folder))
+
+
+def reforecast_after_feed(spark: SparkSession, folder: str, today: dt.date | str = "2024-11-01",
+                          output: str | None = None) -> DataFrame:
+    """The weekly run: merge the feed received so far, clean, forecast the weeks to come.
+
+    Feed lines count if received before ``today`` begins (UTC), and requests if
+    dated ``today`` or later.  The clean history, refused rows, metrics and
+    predictions are written below ``output``.
+    """
+    out = output or work_folder(spark, "reforecast_after_feed")
+    midnight = F.lit(f"{today} 00:00:00+00:00").cast("timestamp")
+    received = tables.feed(spark, folder).where(F.col("received_at") < midnight)
+    merged = feed_ops.merge_into_history(
+        tables.history(spark, folder), feed_ops.winners(feed_ops.valid_lines(received)))
+    history = _write_clean_history(spark, merged, out)
+    requests = tables.requests(spark, folder).where(
+        F.col(schemas.DAY) >= F.lit(str(today)).cast("date")
+    ).withColumn(schemas.DAY, week_end_sunday(schemas.DAY))
+    result = forecast.forecast(history, requests)
+    kept = result.prepared
+    predictions = allocation.request_shares(
+        requests, kept.store_shares, kept.department_shares, kept.week_shares
+    ).withColumn("turnover_pred", allocation.rolling_total_value(result.rolling) * F.col("share"))
+    sinks.write_metrics(result.metrics, f"{out}/performance")
+    sinks.write_predictions(predictions, f"{out}/predictions")
+    result.release()
+    return spark.read.parquet(f"{out}/predictions")
+
+
 # --- per-series forecasts ---------------------------------------------------
 
 

@@ -147,6 +147,14 @@ def predict_requests(requests: DataFrame, store_shares: DataFrame, department_sh
     )
 
 
+def request_shares(requests: DataFrame, store_shares: DataFrame, department_shares: DataFrame,
+                   week_shares: DataFrame) -> DataFrame:
+    """Each request's share of the rolling total, repeats kept; null when a factor is missing."""
+    return _with_factors(requests, store_shares, department_shares, week_shares).select(
+        DAY, STORE, DEPT, "week", (F.col("_bu") * F.col("_dep") * F.col("_wk")).alias("share"),
+    )
+
+
 def unmatched_requests(requests: DataFrame, store_shares: DataFrame, department_shares: DataFrame,
                        week_shares: DataFrame, rolling_total: Column) -> DataFrame:
     """Requests without a prediction and the first missing ingredient."""

@@ -20,10 +20,11 @@ def _sse(y: str, yhat: str):
 
 
 def split_metrics(scored: DataFrame, y: str = "y", yhat: str = "yhat",
-                  split: str = "split") -> DataFrame:
+                  split: str = "split", means: tuple[str, ...] = ()) -> DataFrame:
     """Per split: n_dates, r2, mae, calib_slope and calib_intercept.
 
     The calibration line regresses yhat on y; it is null when y is constant.
+    The means of the columns in ``means`` come after the number of dates.
     """
     stats = scored.groupBy(split).agg(
         F.count(F.lit(1)).alias("n_dates"),
@@ -32,9 +33,11 @@ def split_metrics(scored: DataFrame, y: str = "y", yhat: str = "yhat",
         F.avg(F.abs(F.col(y) - F.col(yhat))).alias("mae"),
         F.regr_slope(F.col(yhat), F.col(y)).alias("calib_slope"),
         F.regr_intercept(F.col(yhat), F.col(y)).alias("calib_intercept"),
+        *[F.avg(column).alias(f"mean_{column}") for column in means],
     )
     return stats.select(
-        split, "n_dates", r2_expr(F.col("_sse"), F.col("_sst")).alias("r2"),
+        split, "n_dates", *[f"mean_{column}" for column in means],
+        r2_expr(F.col("_sse"), F.col("_sst")).alias("r2"),
         "mae", "calib_slope", "calib_intercept",
     )
 

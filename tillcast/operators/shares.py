@@ -25,12 +25,12 @@ def share_of_total(df: DataFrame, value: str, by: list[str], share: str,
                    total: str | None = None) -> DataFrame:
     """Add ``share`` = value / sum(value) over rows with equal ``by`` keys.
 
-    The share is null when that sum is 0.  ``by`` keys must be non-null.
+    ``value`` is an amount of money.  The share is null when that sum is 0.  ``by`` keys must be non-null.
     When every key is a calendar key the totals table is bounded by the
     calendar (one row per year, say) and is broadcast; otherwise adaptive
     execution picks the join after measuring it.
     """
-    totals = bounded_side(df.groupBy(*by).agg(F.sum(value).alias("_total")), by)
+    totals = bounded_side(df.groupBy(*by).agg(money_sum(value).alias("_total")), by)
     out = df.join(totals, by, "inner").withColumn(share, safe_ratio(value, "_total"))
     if total:
         return out.withColumnRenamed("_total", total)

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from tillcast.functions import money_sum
 from tillcast.operators import ranking
 from tillcast.operators.aggregates import (
+    department_month_profile,
     history_rollup,
+    month_totals,
+    region_totals,
     region_totals_from_store_years,
     rollup_level,
 )
@@ -34,6 +37,26 @@ def busiest_department(department_weeks: DataFrame) -> DataFrame:
     )
 
 
+def chart_tables(history: DataFrame, stores: DataFrame) -> DataFrame:
+    """Turnover behind the seasonal and regional charts, one row per point.
+
+    Months of the company and of each department, and years of each region.
+    """
+    month = F.format_string("%04d-%02d", "year", "month")
+    levels = [
+        ("company", F.lit("all"), month, month_totals(history)),
+        ("department", F.col(DEPT).cast("string"), month, department_month_profile(history)),
+        ("region", F.col(REGION).cast("string"), F.format_string("%04d", "year"),
+         region_totals(history, stores)),
+    ]
+    company, department, region = (
+        totals.select(F.lit(level).alias("level"), entity.alias("entity"),
+                      period.alias("period"), TURNOVER)
+        for level, entity, period, totals in levels
+    )
+    return company.unionByName(department).unionByName(region)
+
+
 def exploration_report(history: DataFrame, stores: DataFrame, department: int | None = None,
                        k: int = 5) -> DataFrame:
     """Yearly answers: top department, top store, top weeks, region extremes."""
@@ -116,3 +139,21 @@ UNION ALL
 SELECT year, 'lowest_region', 1, entity, turnover FROM ry
 WHERE turnover = (SELECT MIN(turnover) FROM ry r2 WHERE r2.year = ry.year)
 """
+
+
+CHART_TABLES_SQL = """
+SELECT 'company' AS level, 'all' AS entity, strftime(day_id, '%Y-%m') AS period,
+       COALESCE(SUM(turnover), 0) AS turnover
+FROM weekly_turnover GROUP BY 3
+UNION ALL
+SELECT 'department', CAST(dpt_num_department AS VARCHAR), strftime(day_id, '%Y-%m'),
+       COALESCE(SUM(turnover), 0)
+FROM weekly_turnover WHERE dpt_num_department IS NOT NULL GROUP BY 2, 3
+UNION ALL
+SELECT 'region', CAST(but_region_idr_region AS VARCHAR), strftime(day_id, '%Y'),
+       COALESCE(SUM(turnover), 0)
+FROM weekly_turnover
+JOIN (SELECT DISTINCT but_num_business_unit, but_region_idr_region FROM business_units
+      WHERE but_region_idr_region IS NOT NULL) USING (but_num_business_unit)
+GROUP BY 2, 3
+"""

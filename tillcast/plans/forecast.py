@@ -54,6 +54,7 @@ class PreparedInputs:
     train_series: DataFrame
     validation_series: DataFrame
     cutoff_date: Column
+    department_mix: DataFrame | None = None
 
 
 def prepare_inputs(history: DataFrame, requests: DataFrame,
@@ -118,6 +119,7 @@ def prepare_inputs(history: DataFrame, requests: DataFrame,
         train_series=series.where(F.col("ds") < cut),
         validation_series=series.where(F.col("ds") >= cut),
         cutoff_date=cut,
+        department_mix=shares.department_mix_from_totals(store_departments),
     )
 
 

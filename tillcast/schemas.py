@@ -62,6 +62,7 @@ REQUESTS_TABLE = "forecast_requests"
 STORES_TABLE = "business_units"
 FEED_TABLE = "turnover_feed"
 
-# File names of the CSV layout the batch forecast receives.
+# File names of the CSV layout that the batch forecast and the exploration receive.
 HISTORY_CSV = "train.csv"
 REQUESTS_CSV = "test.csv"
+STORES_CSV = "bu_feat.csv"
