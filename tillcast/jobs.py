@@ -401,7 +401,7 @@ def allocate_to_weeks(spark: SparkSession, folder: str) -> DataFrame:
         p.store_shares, allocation.rolling_total_value(_rolling(p))
     )
     pairs = allocation.allocate_to_departments(stores_alloc, p.department_shares)
-    return allocation.allocate_to_weeks(pairs, p.week_shares)
+    return allocation.allocate_to_weeks(pairs, p.week_shares, p.department_shares)
 
 
 def horizon_week_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -596,13 +596,20 @@ def forecast_batch_linear(spark: SparkSession, folder: str, output: str | None =
     )
 
 
+def _finished(df: DataFrame, result: forecast.ForecastResult) -> DataFrame:
+    """Keep a table made from a forecast, and release what the forecast cached."""
+    kept = materialize(df)
+    result.release()
+    return kept
+
+
 def allocation_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line company forecast against the allocated predictions, per date."""
     result = forecast.forecast(
         tables.history(spark, folder), tables.requests(spark, folder), forecast.LINEAR
     )
     by_date = forecast.request_forecast(result.prepared, result.model_table, forecast.LINEAR)
-    return allocation.allocation_gap(result.predictions, by_date)
+    return _finished(allocation.allocation_gap(result.predictions, by_date), result)
 
 
 def forecast_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -611,7 +618,7 @@ def forecast_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         tables.history(spark, folder), tables.requests(spark, folder), forecast.LINEAR
     )
     by_date = forecast.request_forecast(result.prepared, result.model_table, forecast.LINEAR)
-    return allocation.reconcile_to_forecast(result.predictions, by_date)
+    return _finished(allocation.reconcile_to_forecast(result.predictions, by_date), result)
 
 
 def forecast_pooled_linear(spark: SparkSession, folder: str) -> DataFrame:
@@ -620,7 +627,7 @@ def forecast_pooled_linear(spark: SparkSession, folder: str) -> DataFrame:
         tables.history(spark, folder), tables.requests(spark, folder), forecast.LINEAR,
         forecast.POOLED_WEEK_SHARES,
     )
-    return result.predictions
+    return _finished(result.predictions, result)
 
 
 def forecast_pooled(spark: SparkSession, folder: str) -> DataFrame:
@@ -629,7 +636,7 @@ def forecast_pooled(spark: SparkSession, folder: str) -> DataFrame:
         tables.history(spark, folder), tables.requests(spark, folder), forecast.SEASONAL,
         forecast.POOLED_WEEK_SHARES,
     )
-    return result.predictions
+    return _finished(result.predictions, result)
 
 
 def forecast_regional(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -753,7 +760,7 @@ def forecast_accuracy_vs_feed(spark: SparkSession, folder: str) -> DataFrame:
         tables.history(spark, folder), tables.requests(spark, folder), forecast.LINEAR
     )
     won = feed_ops.winners(feed_ops.valid_lines(tables.feed(spark, folder)))
-    return feed_ops.accuracy_by_department(result.predictions, won)
+    return _finished(feed_ops.accuracy_by_department(result.predictions, won), result)
 
 
 def _feed_source(spark: SparkSession, folder: str) -> tuple[str, str | None]:

@@ -91,14 +91,16 @@ def allocate_to_departments(store_allocation: DataFrame, department_shares: Data
     )
 
 
-def allocate_to_weeks(store_department_allocation: DataFrame, week_shares: DataFrame) -> DataFrame:
+def allocate_to_weeks(store_department_allocation: DataFrame, week_shares: DataFrame,
+                      departments: DataFrame | None = None) -> DataFrame:
     """Spread every store-department allocation over its department's week shares.
 
     Semantically a full outer join on department.  It is written as a left
     join plus the week shares of departments absent on the left, so that
     the week-share side (departments x 53 weeks) can be broadcast: a full
     outer join on a handful of departments would otherwise send every store
-    of a department to one task.
+    of a department to one task.  ``departments`` are those of the allocation,
+    where the caller has them at hand.
     """
     left = store_department_allocation
     wk = week_shares.select(DEPT, "week", "week_percentage")
@@ -108,7 +110,8 @@ def allocate_to_weeks(store_department_allocation: DataFrame, week_shares: DataF
         "week",
         (F.col("turnover_bu_dep") * F.col("week_percentage")).alias("turnover_pred"),
     )
-    left_departments = left.select(DEPT).where(F.col(DEPT).isNotNull()).distinct()
+    allocated = left if departments is None else departments
+    left_departments = allocated.select(DEPT).where(F.col(DEPT).isNotNull()).distinct()
     orphans = wk.join(left_departments, DEPT, "left_anti").select(
         F.lit(None).cast("long").alias(STORE),
         DEPT,

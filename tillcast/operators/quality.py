@@ -50,24 +50,18 @@ def _input_report(df: DataFrame, name: str, expected: list[str]) -> DataFrame:
     missing, extra = column_contract(df.columns, expected)
     cols = df.columns
     present_keys = [c for c in KEY if c in cols]
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    counts = distinct_rows.agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).alias("n_rows"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.coalesce(
-            F.sum(F.when(_any_null(present_keys), F.col("_c"))),
-            F.lit(0),
-        ).alias("null_key_rows"),
-    )
-    nonnull = F.lit(True)
-    for k in present_keys:
-        nonnull = nonnull & F.col(k).isNotNull()
-    repeated = (
-        df.where(nonnull)
-        .groupBy(*present_keys)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .agg(F.count(F.when(F.col("_c") > 1, 1)))
-        .scalar()
+    # Partitioned by key once, rows and then keys are counted without another shuffle.
+    per_row = df.repartition(*(present_keys or cols)).groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("_c"))
+    per_key = per_row.groupBy(*present_keys).agg(
+        F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_distinct"))
+    null_key = _any_null(present_keys)
+    zero = F.lit(0).cast("long")
+    counts = per_key.agg(
+        F.coalesce(F.sum("_c"), zero).alias("n_rows"),
+        F.coalesce(F.sum("_distinct"), zero).alias("_distinct"),
+        F.coalesce(F.sum(F.when(null_key, F.col("_c"))), zero).alias("null_key_rows"),
+        F.count(F.when(~null_key & (F.col("_c") > 1), 1)).alias("_repeated"),
     )
     arr = "array<string>"
     return counts.select(
@@ -78,7 +72,7 @@ def _input_report(df: DataFrame, name: str, expected: list[str]) -> DataFrame:
         F.col("n_rows").cast("long"),
         F.col("null_key_rows").cast("long"),
         (F.col("n_rows") - F.col("_distinct")).cast("long").alias("repeated_rows"),
-        repeated.cast("long").alias("repeated_keys"),
+        F.col("_repeated").cast("long").alias("repeated_keys"),
     )
 
 

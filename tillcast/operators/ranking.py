@@ -21,8 +21,13 @@ from tillcast.operators.aggregates import (
     week_totals,
 )
 from tillcast.operators.relational import sorted_preview
-from tillcast.operators.shares import department_mix, store_share
+from tillcast.operators.shares import (
+    department_mix_from_totals,
+    store_department_totals,
+    store_share,
+)
 from tillcast.schemas import DEPT, REGION, STORE, TURNOVER
+from tillcast.session import materialize
 
 
 def rows_at_extreme(df: DataFrame, by: list[str], value: str, largest: bool = True) -> DataFrame:
@@ -121,7 +126,7 @@ def sample_store_mix(history: DataFrame, n: int = 20, seed: int = 0) -> DataFram
     the n smallest ranks are drawn (top-n, no full sort), so every store is
     equally likely and the same seed draws the same stores.
     """
-    mix = department_mix(history)
+    mix = department_mix_from_totals(materialize(store_department_totals(history)))
     drawn = (
         mix.select(STORE).distinct()
         .withColumn("_rank", F.xxhash64(F.lit(seed), F.col(STORE)))

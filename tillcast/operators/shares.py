@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import bounded_side, money_sum, safe_ratio, with_calendar
 from tillcast.operators.aggregates import store_year_totals
 from tillcast.schemas import DAY, DEPT, STORE, TURNOVER
+from tillcast.session import materialize
 
 
 def share_of_total(df: DataFrame, value: str, by: list[str], share: str,
@@ -93,7 +94,7 @@ def volatile_stores(history: DataFrame, threshold: float = 0.2) -> DataFrame:
 
 def single_year_stores(history: DataFrame) -> DataFrame:
     """Yearly totals of the stores whose share deviation is undefined."""
-    totals = store_year_totals(history)
+    totals = materialize(store_year_totals(history))
     undefined = store_share_stats(totals).where(F.col("std_percentage").isNull()).select(STORE)
     return totals.join(undefined, STORE, "left_semi").select("year", STORE, TURNOVER)
 

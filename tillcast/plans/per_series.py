@@ -13,12 +13,13 @@ a null model and never affects another series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import money_sum, week_end_sunday
 from tillcast.operators import holdout, linear, seasonal
 from tillcast.schemas import DAY, DEPT, STORE
+from tillcast.session import materialize
 
 SERIES_KEYS = [STORE, DEPT]
 
@@ -40,30 +41,24 @@ def common_cutoff(history: DataFrame, holdout_days: int = holdout.HOLDOUT_DAYS):
 def series_gap_fill(history: DataFrame) -> DataFrame:
     """Regular weekly series with missing weeks filled as zero sales.
 
-    Each row moves to the Sunday ending its ISO week.  The grid of Sundays
-    per series is generated from its first and last week with ``sequence``,
-    so its size is bounded by the calendar, and joined to the weekly sums.
+    Each row moves to the Sunday ending its ISO week.  Every week is repeated
+    up to the next one with sales, so no calendar has to be joined.
     """
     weekly = (
         history.where(F.col(STORE).isNotNull() & F.col(DEPT).isNotNull())
-        .groupBy(STORE, DEPT, week_end_sunday(DAY).alias("week_end"))
+        .groupBy(STORE, DEPT, week_end_sunday(DAY).alias("sold"))
         .agg(money_sum().alias("turnover"))
     )
-    grid = (
-        weekly.groupBy(STORE, DEPT)
-        .agg(F.min("week_end").alias("_first"), F.max("week_end").alias("_last"))
-        .select(
-            STORE,
-            DEPT,
-            F.explode(F.sequence("_first", "_last", F.expr("interval 7 days"))).alias("week_end"),
-        )
-    )
-    return grid.join(weekly, [STORE, DEPT, "week_end"], "left").select(
-        STORE,
-        DEPT,
-        "week_end",
-        F.coalesce("turnover", F.lit(0.0)).alias("turnover"),
-        F.col("turnover").isNull().alias("filled"),
+    following = F.lead("sold").over(Window.partitionBy(STORE, DEPT).orderBy("sold"))
+    last = F.coalesce(F.date_sub(following, 7), "sold")
+    filled = F.col("week_end") != F.col("sold")
+    return weekly.withColumn("last", last).select(
+        STORE, DEPT, "sold", "turnover",
+        F.explode(F.sequence("sold", "last", F.expr("interval 7 days"))).alias("week_end"),
+    ).select(
+        STORE, DEPT, "week_end",
+        F.when(filled, 0.0).otherwise(F.col("turnover")).alias("turnover"),
+        filled.alias("filled"),
     )
 
 
@@ -153,7 +148,7 @@ def forecast_per_series(history: DataFrame, requests: DataFrame,
 def per_series_backtest_linear(history: DataFrame,
                                holdout_days: int = holdout.HOLDOUT_DAYS) -> DataFrame:
     """Training and validation MAE of each series' straight line."""
-    series = store_department_series(history)
+    series = materialize(store_department_series(history))
     cut = common_cutoff(history, holdout_days)
     fits = linear.fit_linear(series, cut, SERIES_KEYS).where(F.col("slope_per_day").isNotNull())
     scored = linear.score_linear(series, fits, SERIES_KEYS).where(F.col("yhat").isNotNull())

@@ -33,7 +33,9 @@ def forecast_report(history: DataFrame, requests: DataFrame, stores: DataFrame)
     """
     weeks = requests.select(week_end_sunday(DAY).alias(DAY), STORE, DEPT).distinct()
     coming = materialize(weeks.where(F.col(DAY) > history.select(F.max(DAY)).scalar()))
-    predictions = forecast.forecast(history, coming).predictions
+    result = forecast.forecast(history, coming)
+    predictions = materialize(result.predictions)
+    result.release()
     region = F.coalesce(F.col(REGION).cast("string"), F.lit("unknown"))
     entities = F.array(*[
         F.struct(F.lit(level).alias("level"), entity.alias("entity"))
@@ -80,13 +82,14 @@ def compare_methods(history: DataFrame, stores: DataFrame,
     pairs = actual
     for predictions in methods.values():
         pairs = pairs.join(predictions, KEY)
+    pairs = materialize(pairs.dropna(subset=list(methods)))
+    company.release()
     by_method = F.array(*[F.struct(F.lit(name).alias("method"), F.col(name).alias("predicted"))
                           for name in methods])
     miss = F.abs(F.col(TURNOVER) - F.col("predicted"))
     lowest = F.min("wape").over(Window.partitionBy(DEPT))
     return (
-        pairs.dropna(subset=list(methods))
-        .select(DEPT, TURNOVER, F.inline(by_method))
+        pairs.select(DEPT, TURNOVER, F.inline(by_method))
         .groupBy(DEPT, "method")
         .agg(F.count(F.lit(1)).alias("n_pairs"), money_sum().alias("actual_turnover"),
              F.sum("predicted").alias("predicted_turnover"), F.avg(miss).alias("mae"),
