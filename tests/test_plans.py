@@ -82,3 +82,14 @@ def test_year_totals_are_broadcast_not_shuffled_on_year(spark, small_dir):
     plan = formatted(jobs.store_share_by_year(spark, small_dir))
     assert "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_filling_gaps_reads_the_history_once_and_joins_nothing(spark, small_dir):
+    plan = formatted(jobs.series_gap_fill(spark, small_dir))
+    assert "Join" not in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+
+
+def test_input_checks_shuffle_each_input_once(spark, small_dir):
+    plan = formatted(jobs.validate_inputs(spark, small_dir))
+    assert len(re.findall(r"^Arguments: hashpartitioning", plan, re.M)) == 2
