@@ -6,6 +6,10 @@ reads only the tables it needs (Catalyst prunes their columns) and returns
 a lazy DataFrame; jobs that must write (the batch forecast, the back-tests
 and the feed streams) write under an output folder, by default a fresh
 folder below the session's ``spark.checkpoint.dir``.
+
+What an analysis leaves open is a keyword argument.  ``year`` keeps one
+calendar year and ``departments`` the listed ones; both reach the scan as
+pushed filters.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import schemas
-from tillcast.functions import safe_ratio, week_end_sunday
+from tillcast.functions import calendar_year, equals, one_of, safe_ratio, week_end_sunday
 from tillcast.operators import (
     aggregates,
     allocation,
@@ -37,6 +41,19 @@ from tillcast.sources import sinks, tables
 from tillcast.streaming import feed as feed_ops
 from tillcast.streaming import ingest
 
+
+
+def _history(spark: SparkSession, folder: str, year: int | None = None,
+             departments: list[int] | None = None) -> DataFrame:
+    """The history, of one calendar year or of some departments where given."""
+    history = tables.history(spark, folder)
+    if year is not None:
+        history = history.where(calendar_year(schemas.DAY, year))
+    if departments is not None:
+        history = history.where(one_of(schemas.DEPT, departments))
+    return history
+
+
 # --- roll-ups -------------------------------------------------------------
 
 
@@ -45,14 +62,16 @@ def calendar_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.calendar_enrich(tables.history(spark, folder))
 
 
-def department_totals(spark: SparkSession, folder: str) -> DataFrame:
+def department_totals(spark: SparkSession, folder: str, year: int | None = None,
+                      departments: list[int] | None = None) -> DataFrame:
     """Turnover per department and calendar year."""
-    return aggregates.department_totals(tables.history(spark, folder))
+    return aggregates.department_totals(_history(spark, folder, year, departments))
 
 
-def week_totals(spark: SparkSession, folder: str) -> DataFrame:
+def week_totals(spark: SparkSession, folder: str, year: int | None = None,
+                departments: list[int] | None = None) -> DataFrame:
     """Turnover per department, calendar year and ISO week."""
-    return aggregates.week_totals(tables.history(spark, folder))
+    return aggregates.week_totals(_history(spark, folder, year, departments))
 
 
 def weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,24 +84,26 @@ def store_year_totals(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.store_year_totals(tables.history(spark, folder))
 
 
-def department_month_profile(spark: SparkSession, folder: str) -> DataFrame:
+def department_month_profile(spark: SparkSession, folder: str, year: int | None = None,
+                             departments: list[int] | None = None) -> DataFrame:
     """Monthly turnover per department and year."""
-    return aggregates.department_month_profile(tables.history(spark, folder))
+    return aggregates.department_month_profile(_history(spark, folder, year, departments))
 
 
-def month_totals(spark: SparkSession, folder: str) -> DataFrame:
+def month_totals(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Company turnover per year and month."""
-    return aggregates.month_totals(tables.history(spark, folder))
+    return aggregates.month_totals(_history(spark, folder, year))
 
 
-def region_totals(spark: SparkSession, folder: str) -> DataFrame:
+def region_totals(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Turnover per year and region."""
-    return aggregates.region_totals(tables.history(spark, folder), tables.stores(spark, folder))
+    return aggregates.region_totals(_history(spark, folder, year), tables.stores(spark, folder))
 
 
-def period_total(spark: SparkSession, folder: str) -> DataFrame:
-    """Company turnover of the two hold-out months, August and September 2024."""
-    return aggregates.period_total(tables.history(spark, folder))
+def period_total(spark: SparkSession, folder: str, start: str = "2024-08-01",
+                 end: str = "2024-10-01") -> DataFrame:
+    """Company turnover from ``start`` up to, but not including, ``end``."""
+    return aggregates.period_total(tables.history(spark, folder), start, end)
 
 
 def department_mean_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,9 +139,9 @@ def share_variation_bound(spark: SparkSession, folder: str) -> DataFrame:
     return shares.share_variation_bound(tables.history(spark, folder))
 
 
-def volatile_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores whose yearly share deviation exceeds 0.2."""
-    return shares.volatile_stores(tables.history(spark, folder))
+def volatile_stores(spark: SparkSession, folder: str, threshold: float = 0.2) -> DataFrame:
+    """Stores whose yearly share deviation exceeds ``threshold``."""
+    return shares.volatile_stores(tables.history(spark, folder), threshold)
 
 
 def single_year_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,9 +149,10 @@ def single_year_stores(spark: SparkSession, folder: str) -> DataFrame:
     return shares.single_year_stores(tables.history(spark, folder))
 
 
-def share_stability_report(spark: SparkSession, folder: str) -> DataFrame:
+def share_stability_report(spark: SparkSession, folder: str,
+                           threshold: float = 0.2) -> DataFrame:
     """Mean share, spread, volatile and single-year flags per store."""
-    return shares.share_stability_report(tables.history(spark, folder))
+    return shares.share_stability_report(tables.history(spark, folder), threshold)
 
 
 def department_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,39 +198,40 @@ def region_share(spark: SparkSession, folder: str) -> DataFrame:
 # --- rankings -------------------------------------------------------------
 
 
-def top_department(spark: SparkSession, folder: str) -> DataFrame:
+def top_department(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Best department of every year, ties kept."""
-    return ranking.top_department(tables.history(spark, folder))
+    return ranking.top_department(_history(spark, folder, year))
 
 
-def top_store(spark: SparkSession, folder: str) -> DataFrame:
+def top_store(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Best store of every year, ties kept."""
-    return ranking.top_store(tables.history(spark, folder))
+    return ranking.top_store(_history(spark, folder, year))
 
 
-def top_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    """Five best weeks of every department and year."""
-    return ranking.top_weeks(tables.history(spark, folder))
+def top_weeks(spark: SparkSession, folder: str, year: int | None = None,
+              departments: list[int] | None = None, k: int = 5) -> DataFrame:
+    """The ``k`` best weeks of every department and year."""
+    return ranking.top_weeks(_history(spark, folder, year, departments), k)
 
 
-def department_peak_month(spark: SparkSession, folder: str) -> DataFrame:
+def department_peak_month(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Peak month of each department and year, relative to the year's top peak."""
-    return ranking.department_peak_month(tables.history(spark, folder))
+    return ranking.department_peak_month(_history(spark, folder, year))
 
 
-def region_extremes(spark: SparkSession, folder: str) -> DataFrame:
+def region_extremes(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Highest and lowest regions of every year."""
-    return ranking.region_extremes(tables.history(spark, folder), tables.stores(spark, folder))
+    return ranking.region_extremes(_history(spark, folder, year), tables.stores(spark, folder))
 
 
-def store_share_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """First ten stores by number with their share."""
-    return ranking.store_share_preview(tables.history(spark, folder))
+def store_share_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """First ``n`` stores by number with their share."""
+    return ranking.store_share_preview(tables.history(spark, folder), n)
 
 
-def sample_store_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Department mix of 20 stores drawn at random (seed 0)."""
-    return ranking.sample_store_mix(tables.history(spark, folder))
+def sample_store_mix(spark: SparkSession, folder: str, n: int = 20, seed: int = 0) -> DataFrame:
+    """Department mix of ``n`` stores drawn at random."""
+    return ranking.sample_store_mix(tables.history(spark, folder), n, seed)
 
 
 def exploration_report_for_department(spark: SparkSession, folder: str,
@@ -216,14 +239,19 @@ def exploration_report_for_department(spark: SparkSession, folder: str,
     """Five best weeks of every year for one department, by default the lowest numbered."""
     history = tables.history(spark, folder)
     lowest = history.select(F.min(schemas.DEPT)).scalar()
-    chosen = lowest if department is None else F.lit(department)
-    return ranking.top_weeks(history.where(F.col(schemas.DEPT) == chosen))
+    chosen = F.col(schemas.DEPT) == lowest if department is None else equals(
+        **{schemas.DEPT: department})
+    return ranking.top_weeks(history.where(chosen))
 
 
-def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The yearly exploration answers in one table."""
+def exploration_report(spark: SparkSession, folder: str, year: int | None = None,
+                       department: int | None = None, k: int = 5) -> DataFrame:
+    """The yearly exploration answers in one table.
+
+    The ``k`` best weeks are those of ``department``, by default the busiest one.
+    """
     return exploration.exploration_report(
-        tables.history(spark, folder), tables.stores(spark, folder)
+        _history(spark, folder, year), tables.stores(spark, folder), department, k
     )
 
 
@@ -534,14 +562,14 @@ def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Actuals beside the seasonal forecast and its 80% band."""
+def forecast_intervals(spark: SparkSession, folder: str, width: float = 0.8) -> DataFrame:
+    """Actuals beside the seasonal forecast and the band that holds ``width`` of them."""
     p = _series_only(spark, folder)
     model = forecast.company_model(p, forecast.SEASONAL)
     labelled = p.series.withColumn(
         "split", F.when(F.col("ds") < p.cutoff_date, "train").otherwise("validation")
     )
-    return seasonal.score_with_band(labelled, model).select(
+    return seasonal.score_with_band(labelled, model, width).select(
         "ds", "y", "split", "yhat", "yhat_lower", "yhat_upper"
     )
 
@@ -744,9 +772,10 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.quarantine(tables.feed(spark, folder))
 
 
-def late_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per week: valid lines and those delivered over 14 days late."""
-    return feed_ops.late_feed_lines(tables.feed(spark, folder))
+def late_feed_lines(spark: SparkSession, folder: str,
+                    late_after_days: int = feed_ops.LATE_AFTER_DAYS) -> DataFrame:
+    """Per week: valid lines and those delivered more than ``late_after_days`` late."""
+    return feed_ops.late_feed_lines(tables.feed(spark, folder), late_after_days)
 
 
 def feed_restatements(spark: SparkSession, folder: str) -> DataFrame:

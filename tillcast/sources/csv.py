@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tillcast import schemas
 from tillcast.operators.quality import InvalidInputError, check_columns
+from tillcast.sources.sinks import write_table
 
 
 class MissingInputError(FileNotFoundError):
@@ -109,6 +110,21 @@ def load_sales_folder(spark: SparkSession, folder: str) -> SalesFolder:
     return SalesFolder(history, requests)
 
 
+def tables_from_csv(spark: SparkSession, folder: str, output: str) -> str:
+    """Write the CSV files of a folder as the parquet tables that jobs read.
+
+    The store file may be missing.  Returns ``output``, the new data folder.
+    """
+    loaded = load_sales_folder(spark, folder)
+    found = {schemas.HISTORY_TABLE: loaded.history, schemas.REQUESTS_TABLE: loaded.requests}
+    stores = f"{folder.rstrip('/')}/{schemas.STORES_CSV}"
+    if _exists(spark, stores):
+        found[schemas.STORES_TABLE] = read_stores_csv(spark, stores)
+    for table, rows in found.items():
+        write_table(rows, f"{output}/{table}.parquet")
+    return output
+
+
 def read_stores_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the store dimension from a CSV file, keeping any extra columns."""
     return read_typed_csv(spark, path, schemas.STORES_SCHEMA, "stores", extra_ok=True,
