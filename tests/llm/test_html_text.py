@@ -39,6 +39,7 @@ def test_broken_and_empty_pages(page, text):
 def test_long_and_hostile_markup_ends():
     assert main_text("<p>" + "<div " * 20_000) == ""
     assert len(main_text("<article>" + "<p>Word, word.</p>" * 20_000).split("\n")) == 20_000
+    assert len(main_text("<article>" + "<div>Word, word." * 20_000).split("\n")) == 20_000
 
 
 def test_paragraph_paths_score_above_menus():

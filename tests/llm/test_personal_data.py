@@ -27,6 +27,7 @@ TEXTS = [
     "4111 1111 1111 1111 4111-1111-1111-1111", "é😀 4111111111111111é x@y.zé", "+1 (523) 555-6688 +12",
     "++1 2345678901", "+1-", "x@y", "+44 20 7946 0958...", "a" * 100_000, "1." * 30_000,
     "x@" + "a." * 30_000, "1 " * 10_000, "+1 " * 10_000, "1" * 50_000,
+    "12, 3.4 56-7  " * 30_000, "1 4111111111111111", "1  4111111111111111", "1-4-4111111111111111",
 ]
 
 

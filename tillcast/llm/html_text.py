@@ -59,6 +59,9 @@ _ARTICLE_TAGS = ("article", "main")
 _HEADINGS = frozenset(f"h{i}" for i in range(1, 7))
 _PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、¿¡]")
 
+# Elements nested deeper than this count as siblings, so unclosed ones can't pile up.
+MAX_DEPTH = 256
+
 # Weights of a node and its neighbours when scores are smoothed.
 SMOOTHING = (0.05, 0.25, 0.4, 0.25, 0.05)
 # A path is content from this share of the mean score of all text on.
@@ -78,6 +81,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     """(tag path, text, share of the text in links) of each block with text."""
     found: list[Block] = []
     stack: list[tuple[str, bool]] = []  # open block elements: name, boilerplate or inside it
+    paths: dict[tuple[str, ...], tuple[str, ...]] = {}  # one copy of each
     block, links, at = None, 0, 0
 
     def text(a: int, b: int) -> None:
@@ -85,7 +89,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         if a == b or (stack and stack[-1][1]):
             return
         if block is None:
-            block = Block(tuple(name for name, _ in stack))
+            path = tuple(name for name, _ in stack)
+            block = Block(paths.setdefault(path, path))
             found.append(block)
         piece = html.unescape(page[a:b])
         block.parts.append(piece)
@@ -122,6 +127,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             or name not in ("html", "body", *_ARTICLE_TAGS)
             and not _BOILERPLATE_WORDS.isdisjoint(_LABEL_WORD.findall(label))
         )
+        if len(stack) == MAX_DEPTH:
+            stack.pop()
         stack.append((name, hidden))
     text(at, len(page))
 

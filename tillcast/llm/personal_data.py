@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 
 # Each pattern matches what its plain form does (leftmost, without overlaps)
-# but never tries twice to start inside a run that it can't match.
+# but never tries twice to start inside a run that it can't match.  That for
+# cards skips runs with too few digits, which texts full of figures have many of.
 _START = r"(?:\G|(?<![{0}]))"
 CERTAIN = {
     "email": _START.format("A-Za-z0-9._%+-")
     + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": _START.format("0-9") + r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?+[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"

@@ -223,7 +223,8 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` but the near copies of a document with a smaller id.
 
-    Rows without a doc_id can't be told apart and all stay.
+    A doc_id tells documents apart: rows that share one stay or go together, and
+    rows without one all stay.
     """
     copies = near_duplicates(docs, shingle_words, max_bits).where(
         F.col("doc_id") != F.col("component_id")
