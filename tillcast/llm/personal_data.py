@@ -182,13 +182,15 @@ def _examples(spans: DataFrame) -> DataFrame:
     )
     # The same data as people also write it: without a country code or with the
     # signs of an address spelled out.
-    looser = rows.where("label = 1").withColumn("found", F.when(
-        F.col("shape") == "phone", F.regexp_replace("found", r"\A\+[0-9]{1,3}[\x20.-]?", "")
+    positive = F.col("label") == 1
+    looser = F.when(
+        positive & (F.col("shape") == "phone"),
+        F.regexp_replace("found", r"\A\+[0-9]{1,3}[\x20.-]?", ""),
     ).when(
-        F.col("shape") == "email",
+        positive & (F.col("shape") == "email"),
         F.regexp_replace(F.regexp_replace("found", "@", " (at) "), r"\.(?=[^.]*\z)", " (dot) "),
-    )).where("found is not null")
-    examples = rows.unionByName(looser)
+    )
+    examples = rows.withColumn("found", F.explode(F.array_compact(F.array("found", looser))))
     return examples.select("label", "shape", F.xxhash64("found", "before").alias("order"), *(
         value.alias(name) for name, value in
         _features(F.col("found"), F.col("before"), F.col("shape")).items()
