@@ -59,12 +59,24 @@ DEPTH = 3
 # Smallest precision of the added spans of a kind on examples kept for calibration.
 PRECISION = 0.98
 
+# Matches whose positions are worked out together.
+CHUNK = 256
+
 FEATURES = ("digits", "groups", "signs", "longest_group", "luhn", "brackets", "spelled", "dots",
             "cue", "joined", "kind")
 
 
+def _given(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Array of (start, end, found) of a pattern's matches in a text."""
+    """Array of (start, end, found) of a pattern's matches in a text.
+
+    Appending copies an array, so matches are walked in chunks, which are joined
+    at the end: texts with very many matches take time in proportion.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
@@ -75,13 +87,21 @@ def _matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), item["found"].alias("found"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    walked = F.aggregate(
-        F.filter(F.arrays_zip(found.alias("found"), between.alias("between")),
-                 lambda item: item["found"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        step,
-    )["spans"]
-    return F.when(F.size(found) > 0, walked).otherwise(empty)
+    def chunk_step(state: Column, chunk: Column) -> Column:
+        walked = F.aggregate(chunk, F.struct(state["at"].alias("at"), empty.alias("spans")), step)
+        return _given(walked, lambda part: F.struct(
+            part["at"].alias("at"), F.array_append(state["chunks"], part["spans"]).alias("chunks")))
+
+    def walk(items: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(1), F.size(items), F.lit(CHUNK)),
+                             lambda first: F.slice(items, first, F.lit(CHUNK)))
+        none = F.array().cast("array<array<struct<start:int,end:int,found:string>>>")
+        return F.flatten(F.aggregate(
+            chunks, F.struct(F.lit(0).alias("at"), none.alias("chunks")), chunk_step)["chunks"])
+
+    items = F.filter(F.arrays_zip(found.alias("found"), between.alias("between")),
+                     lambda item: item["found"].isNotNull())
+    return F.when(F.size(found) > 0, _given(items, walk)).otherwise(empty)
 
 
 def _digits(found: Column) -> Column:
