@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tillcast.llm.jobs import pack_sequences
 from tillcast.llm.packing import (
     Example,
     Limits,
@@ -57,11 +58,24 @@ def test_documents_are_packed_whole_and_without_padding(spark, reference):
         for piece in sorted(found[doc_id], key=lambda piece: piece.start):
             own = np.array(ids[piece.start:piece.start + piece.length], "<u4").tobytes()
             assert (piece.start, piece.doc_tokens) == (end, len(ids))
-            assert piece.ids_crc32 == zlib.crc32(own)
+            assert piece.ids == own
             end += piece.length
         assert end == len(ids)
 
 
+def test_job_gives_checksums_of_the_ids(spark, scratch_dir, reference):
+    docs = spark.createDataFrame([(1, "One word."), (2, None)], "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/packing/documents.parquet")
+    found = pack_sequences(spark, f"{scratch_dir}/packing")
+    assert found.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
+                             "offset", "sequence_length"]
+    ids = [*reference.encode("One word.", add_special_tokens=False).ids, 2]
+    pieces = sorted((row.start, row.length, row.ids_crc32) for row in found.where("doc_id = 1").collect())
+    assert sum(length for _, length, _ in pieces) == len(ids)
+    for start, length, checksum in pieces:
+        assert checksum == zlib.crc32(np.array(ids[start:start + length], "<u4").tobytes())
+
+
 @pytest.mark.parametrize("segments", [1, 3, 512])
 def test_cut_packing_keeps_all_tokens(segments):
     rng = random.Random(segments)

@@ -27,5 +27,6 @@ def test_each_stage_does_its_work(spark, scratch_dir):
     assert 102 not in left[0] and 104 not in left[0] and 101 in left[0]
     assert 101 not in left[1] and 100 in left[1]
     assert left[2] == left[3] == set(range(60))
-    packed = corpus_pipeline.run(spark, folder)
-    assert {row.doc_id for row in packed.collect()} == set(range(60))
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert {row.doc_id for row in packed} == set(range(60))
+    assert all(len(row.ids) == 4 * row.length for row in packed)

@@ -8,6 +8,7 @@ table and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.llm import (
     html_text,
@@ -34,8 +35,14 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens in training sequences of at most 4096 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"), packing.default_tokenizer())
+    """Where every document's tokens lie in training sequences of at most 4096 tokens.
+
+    The ids are given by their CRC-32.
+    """
+    packed = packing.pack_documents(_table(spark, folder, "documents"), packing.default_tokenizer())
+    return packed.select(*(
+        F.crc32("ids").alias("ids_crc32") if name == "ids" else name for name in packed.columns
+    ))
 
 
 def measure_repetition(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -216,17 +215,21 @@ def _first_sequence_id() -> int:
     return TaskContext.get().partitionId() * _IDS_PER_TASK
 
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, sequence_length long")
 _PIECE_COLUMNS = [part.split()[0] for part in PIECES.split(", ")]
 
+# Pieces leave a task in groups of about so many tokens.
+_GROUP_TOKENS = 1 << 20
+
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits()) -> DataFrame:
     """Tokenise and pack documents (doc_id, text), cutting them where useful.
 
     Every document ends with a separator token; a null text is an empty one.
-    Gives one row per piece: its document's tokens before it, its length, the
-    CRC-32 of its ids, and its place in its sequence.
+    Gives one row per piece: its document's tokens before it, its length, its
+    ids as little-endian unsigned 32-bit numbers, and its place in its sequence.
+    The ids of a sequence are those of its pieces in the order of ``offset``.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -242,19 +245,27 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
                 for piece in sequence:
                     doc_id, ids = piece.key
                     own = ids[4 * piece.start:4 * (piece.start + piece.tokens)]
-                    yield (doc_id, piece.start, piece.tokens, zlib.crc32(own), len(ids) // 4,
+                    yield (doc_id, piece.start, piece.tokens, own, len(ids) // 4,
                            number, offset, total)
                     offset += piece.tokens
                 number += 1
 
-        for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = tokenizer.ids(text or "") + separator
-                size = len(ids) // 4
-                found += rows(packer.add(Example((doc_id, ids), size, size)))
-            yield pd.DataFrame(found, columns=_PIECE_COLUMNS)
-        yield pd.DataFrame(list(rows(packer.finish())), columns=_PIECE_COLUMNS)
+        def found() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                    ids = tokenizer.ids(text or "") + separator
+                    size = len(ids) // 4
+                    yield from rows(packer.add(Example((doc_id, ids), size, size)))
+            yield from rows(packer.finish())
+
+        group, tokens = [], 0
+        for row in found():
+            group.append(row)
+            tokens += row[2]
+            if tokens >= _GROUP_TOKENS:
+                yield pd.DataFrame(group, columns=_PIECE_COLUMNS)
+                group, tokens = [], 0
+        yield pd.DataFrame(group, columns=_PIECE_COLUMNS)
 
     return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
 
