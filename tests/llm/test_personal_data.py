@@ -87,6 +87,18 @@ def test_looser_spellings_are_added(spark, training):
     assert found == {0: ["joe (at) mail.example (dot) com", "(523) 555-6688"], 1: [], 2: []}
 
 
+def test_loose_spellings_in_the_corpus_do_not_count_against_themselves(spark, training):
+    """As many invented loose spellings as strict ones."""
+    loose = [f"write to guest{i} (at) post{i % 9} (dot) com or call ({200 + i % 700}) 555-{i:04d}, "
+             f"seen 2024-10-{10 + i % 20} 12" for i in range(1500)]
+    rows = [*enumerate(loose, 10_000), *((row.doc_id, row.text) for row in training.collect())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_spans(docs).where("doc_id >= 10000").select("text", "added.found").collect()
+    for text, added in found:
+        address, number = text.removeprefix("write to ").split(", seen ")[0].split(" or call ")
+        assert added == [address, number]
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "é a@b.c, 10.0.0.1!", "x"), (2, None, "y"), (3, "", "z"), (4, "clean", None),
             (5, "+4111111111111111", "w")]

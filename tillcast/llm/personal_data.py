@@ -8,9 +8,11 @@ format and context, and it is added when its score reaches the threshold
 calibrated for its kind.
 
 The trees learn from the corpus itself.  Certain spans, also in the looser
-spellings that the strict patterns miss, are the positive examples; candidates
-that fail the checks are the negative ones.  The fitted trees become column
-expressions, so every text is judged where it lies, without a shuffle.
+spellings that the strict patterns miss, are the positive examples; dates and
+candidates that fail the checks of their kind are the negative ones.  All other
+candidates may be personal data, so the trees learn nothing from them.  The
+fitted trees become column expressions, so every text is judged where it lies,
+without a shuffle.
 
 Positions count code points; ends are exclusive.  A null text is an empty one.
 """
@@ -47,7 +49,9 @@ LOOSE_ADDRESS = (
 )
 LOOSE_NUMBER = r"(?<![A-Za-z0-9])[+(]?+[0-9](?:[\x20().-]{0,2}+[0-9]){8,}+(?![A-Za-z0-9])"
 # Dates and plain numbers are neither.
-_NO_DATA = r"\A[0-9]{1,12}\z|\A\(?(?:[0-9]{4}[-./][0-9]{1,2}[-./][0-9]{1,2}|[0-9]{1,2}[-./][0-9]{1,2}[-./][0-9]{4})(?![0-9])"
+_DATE = r"\A\(?(?:[0-9]{4}[-./][0-9]{1,2}[-./][0-9]{1,2}|[0-9]{1,2}[-./][0-9]{1,2}[-./][0-9]{4})(?![0-9])"
+_PLAIN_NUMBER = r"\A[0-9]{1,12}\z"
+_NO_DATA = f"{_PLAIN_NUMBER}|{_DATE}"
 
 CONTEXT_CHARS = 24
 CUES = r"(?i)\b(?:tel|phone|call|mobile|fax|card|visa|account|mail|contact|address|ip|host)\b"
@@ -141,11 +145,11 @@ def _shape(found: Column) -> Column:
     )
 
 
-def _candidates(text: Column, certain: list[Column]) -> Column:
+def _candidates(text: Column, certain: list[Column], excluded: str = _NO_DATA) -> Column:
     """Loose matches that overlap no certain span, with their context."""
     proposed = F.concat(_matches(text, LOOSE_ADDRESS), _matches(text, LOOSE_NUMBER))
     known = F.concat(*certain)
-    new = F.filter(proposed, lambda span: ~span["found"].rlike(_NO_DATA) & ~F.exists(
+    new = F.filter(proposed, lambda span: ~span["found"].rlike(excluded) & ~F.exists(
         known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])
     ))
     return F.transform(new, lambda span: F.struct(
@@ -154,6 +158,14 @@ def _candidates(text: Column, certain: list[Column]) -> Column:
     ))
 
 
+def _refuted(candidate: Column) -> Column:
+    """Whether a candidate is a date or fails the checks of its kind."""
+    found, shape = candidate["found"], candidate["shape"]
+    fails = reduce(lambda rest, kind: F.when(shape == kind, ~_valid(kind, found)).otherwise(rest),
+                   KINDS, F.lit(False))
+    return found.rlike(_DATE) | fails
+
+
 def _before(text: Column, span: Column) -> Column:
     length = F.least(span["start"], F.lit(CONTEXT_CHARS))
     return F.substring(text, span["start"] - length + 1, length)
@@ -192,7 +204,8 @@ def _examples(spans: DataFrame) -> DataFrame:
             span["found"].alias("found"), _before(text, span).alias("before"),
             F.lit(kind).alias("shape"), F.lit(1.0).alias("label")))
 
-    refused = F.transform(_candidates(text, [F.col(kind) for kind in KINDS]), lambda span: F.struct(
+    loose = _candidates(text, [F.col(kind) for kind in KINDS], excluded=_PLAIN_NUMBER)
+    refused = F.transform(F.filter(loose, _refuted), lambda span: F.struct(
         span["found"].alias("found"), span["before"].alias("before"),
         span["shape"].alias("shape"), F.lit(0.0).alias("label")))
     rows = (
