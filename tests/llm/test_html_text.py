@@ -27,6 +27,18 @@ def test_page_without_an_article_element():
     assert main_text(page) == f"Bridge\n{STORY}\n{STORY}"
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="content has-sidebar">{}</div>', '<div id="page" class="no-comments">{}</div>',
+    '<form action="/page.aspx">{}</form>', '<div class="widget">{}</div>',
+    '<form><div class="social">{}</div></form>',
+])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_the_article_counts_whatever_is_around_it(around, article):
+    text = article.format(f"<h1>Bridge</h1><p>{STORY}</p><p>{STORY}</p>")
+    page = f"<body>{around.format(text)}<footer>All rights reserved.</footer></body>"
+    assert main_text(page) == f"Bridge\n{STORY}\n{STORY}"
+
+
 @pytest.mark.parametrize(("page", "text"), [
     (None, ""), ("", ""), ("<p></p>", ""), ("<script>x", ""), ("plain", "plain"),
     ("<article><p>One, two. <b>Thr", "One, two. Thr"), ("<article><p>One, two.</p><p", "One, two."),

@@ -5,9 +5,9 @@ each path the text length and the punctuation per node are aggregated: article
 paragraphs have much of both, menus and notices little.  The two ratios are
 smoothed over the page's nodes, fused into one score per path, and the paths
 above a threshold are content (after Wu et al. 2013).  The element that holds
-the best path is the article; its short paragraphs and headings are kept with
-it, while elements that name themselves menus, adverts, comments and so on
-never count.
+the best path is the article; its short paragraphs and headings are kept with it.  Menus, footers and the like are left out, and text in
+elements that name themselves adverts, comments and so on needs a far higher
+score, unless such an element holds the article or most of the page's text.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by line feeds in page order.  A null, empty or
@@ -43,13 +43,15 @@ _INLINE = frozenset(
     "rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track".split())
-_BOILERPLATE_TAGS = frozenset("nav aside footer form menu dialog button head".split())
+_BOILERPLATE_TAGS = frozenset("nav aside footer menu dialog button head".split())
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies consent disclaimer footer menu nav navbar navigation "
     "newsletter notice notices pagination popup promo related replies share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# "has-sidebar" or "no-comments" says nothing about the element itself.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+")
 # A new element of these kinds ends an open one of the same kind.
 _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
@@ -66,31 +68,43 @@ MAX_DEPTH = 256
 SMOOTHING = (0.05, 0.25, 0.4, 0.25, 0.05)
 # A path is content from this share of the mean score of all text on.
 THRESHOLD = 0.2
+# Scores in an element named as boilerplate count this much.
+LABELLED = 0.1
+
+
+class Element:
+    """An element that may be boilerplate, or an article, and the length of its text."""
+
+    __slots__ = ("name", "certain", "outer", "size")
+
+    def __init__(self, name: str, certain: bool, outer: tuple[Element, ...]) -> None:
+        self.name, self.certain, self.outer, self.size = name, certain, outer, 0
 
 
 class Block:
     """The text directly inside one block element, up to the next block."""
 
-    __slots__ = ("path", "parts", "linked")
+    __slots__ = ("path", "parts", "linked", "inside", "text")
 
-    def __init__(self, path: tuple[str, ...]) -> None:
-        self.path, self.parts, self.linked = path, [], 0
+    def __init__(self, path: tuple[str, ...], inside: tuple[Element, ...]) -> None:
+        self.path, self.inside = path, inside
+        self.parts, self.linked, self.text = [], 0, ""
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
-    """(tag path, text, share of the text in links) of each block with text."""
+def _read(page: str) -> list[Block]:
+    """All blocks with text, and which possible boilerplate and articles they are in."""
     found: list[Block] = []
-    stack: list[tuple[str, bool]] = []  # open block elements: name, boilerplate or inside it
+    stack: list[tuple[str, tuple[Element, ...]]] = []  # open block elements
     paths: dict[tuple[str, ...], tuple[str, ...]] = {}  # one copy of each
     block, links, at = None, 0, 0
 
     def text(a: int, b: int) -> None:
         nonlocal block
-        if a == b or (stack and stack[-1][1]):
+        if a == b:
             return
         if block is None:
             path = tuple(name for name, _ in stack)
-            block = Block(paths.setdefault(path, path))
+            block = Block(paths.setdefault(path, path), stack[-1][1] if stack else ())
             found.append(block)
         piece = html.unescape(page[a:b])
         block.parts.append(piece)
@@ -120,26 +134,66 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             stack.pop()
         while stack and stack[-1][0] in _CLOSES.get(name, ()):
             stack.pop()
-        label = " ".join(_LABEL.findall(markup["attributes"])).lower()
-        outside = name == "header" and not any(tag in names for tag in _ARTICLE_TAGS)
-        hidden = (
-            (bool(stack) and stack[-1][1]) or outside or name in _BOILERPLATE_TAGS
-            or name not in ("html", "body", *_ARTICLE_TAGS)
-            and not _BOILERPLATE_WORDS.isdisjoint(_LABEL_WORD.findall(label))
-        )
         if len(stack) == MAX_DEPTH:
             stack.pop()
-        stack.append((name, hidden))
+        inside = stack[-1][1] if stack else ()
+        label = _MODIFIER.sub("", " ".join(_LABEL.findall(markup["attributes"])).lower())
+        outside = name == "header" and not any(tag in names for tag in _ARTICLE_TAGS)
+        certain = outside or name in _BOILERPLATE_TAGS
+        if certain or name in ("form", *_ARTICLE_TAGS) or (
+            name not in ("html", "body")
+            and not _BOILERPLATE_WORDS.isdisjoint(_LABEL_WORD.findall(label))
+        ):
+            inside = (*inside, Element(name, certain, inside))
+        stack.append((name, inside))
     text(at, len(page))
 
+    for block in found:
+        block.text = " ".join("".join(block.parts).split())
+        for element in block.inside:
+            element.size += len(block.text)
+    return [block for block in found if block.text]
+
+
+def _boilerplate(found: list[Block]) -> set[Element]:
+    """Elements that are boilerplate: they hold neither the article nor most text."""
+    total = sum(len(block.text) for block in found)
+    elements = {element for block in found for element in block.inside}
+    articles = [element for element in elements if element.name in _ARTICLE_TAGS]
+
+    def weight(article: Element) -> float:
+        around = [outer for outer in article.outer if outer.name not in _ARTICLE_TAGS]
+        return article.size * LABELLED ** (len(around) + sum(outer.certain for outer in around))
+
+    article = max(articles, key=weight, default=None)
+    holders = set(article.outer) if article else set()
+
+    def needed(element: Element) -> bool:
+        if element.certain:
+            return element.size > total * (0.5 if element in holders else 0.8)
+        return element in holders or not article and element.size > total * 0.5
+
+    return {e for e in elements if e.name not in _ARTICLE_TAGS and not needed(e)}
+
+
+def _scored_blocks(page: str) -> list[tuple[tuple[str, ...], str, float, float]]:
+    """(tag path, text, share of the text in links, factor of its score) of each block."""
+    found = _read(page)
+    boilerplate = _boilerplate(found)
     result = []
     for block in found:
-        content = " ".join("".join(block.parts).split())
-        if content:
-            result.append((block.path, content, block.linked / len(content)))
+        around = [element for element in block.inside if element in boilerplate]
+        if not any(element.certain for element in around):
+            result.append((block.path, block.text, block.linked / len(block.text),
+                           LABELLED if around else 1.0))
     return result
 
 
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
+    """(tag path, text, share of the text in links) of each block that may be content."""
+    return [block[:3] for block in _scored_blocks(page)]
+
+
 def path_scores(nodes: list[tuple[tuple[str, ...], str, float]]) -> dict[tuple[str, ...], float]:
     """Fused and smoothed text and punctuation ratio of each tag path."""
     members: dict[tuple[str, ...], list[int]] = defaultdict(list)
@@ -157,31 +211,40 @@ def path_scores(nodes: list[tuple[tuple[str, ...], str, float]]) -> dict[tuple[s
     return {path: float(fused[rows].mean()) for path, rows in members.items()}
 
 
+def _content_paths(scored: list[tuple[tuple[str, ...], str, float, float]],
+                   scores: dict[tuple[str, ...], float],
+                   share: float) -> tuple[set[tuple[str, ...]], float]:
+    """The paths from a share of the mean score on, and the lowest such score."""
+    total = sum(len(text) * factor for _, text, _, factor in scored)
+    limit = share * sum(scores[path] * len(text) * factor for path, text, _, factor in scored) / total
+    return {path for path, score in scores.items() if score >= limit}, limit
+
+
 def main_text(page: str | None) -> str:
     """The article of a page as plain text."""
-    nodes = blocks(page or "")
-    if not nodes:
+    scored = _scored_blocks(page or "")
+    if not scored:
         return ""
+    nodes = [block[:3] for block in scored]
     scores = path_scores(nodes)
-    mean = sum(scores[path] * len(text) for path, text, _ in nodes) / sum(
-        len(text) for _, text, _ in nodes
-    )
-    content = {path for path, score in scores.items() if score >= THRESHOLD * mean}
+    content, limit = _content_paths(scored, scores, THRESHOLD)
     weight: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, text, linked in nodes:
+    for path, text, linked, factor in scored:
         if path in content:
-            weight[path] += len(text) * (1 - linked)
+            weight[path] += len(text) * (1 - linked) * factor
     best = max(weight, key=weight.get)
     marked = [i for i, name in enumerate(best) if name in _ARTICLE_TAGS]
     article = best[:marked[0] + 1] if marked else best[:-1]
     kept = []
-    for path, text, linked in nodes:
+    for path, text, linked, factor in scored:
         inside = path[:len(article)] == article
-        if marked:
+        heading = path[-1:] and path[-1] in _HEADINGS
+        if factor < 1:
+            keep = linked < 0.5 and (inside or not marked) and scores[path] * factor >= limit
+        elif marked:
             keep = inside
         else:  # no element says that it is the article: lists of links there are menus
-            keep = linked < 0.5 and (path in content or inside and path[-1:] != ("li",)
-                                     or path[-1:] and path[-1] in _HEADINGS)
+            keep = linked < 0.5 and (path in content or inside and path[-1:] != ("li",) or heading)
         if keep:
             kept.append(text)
     return "\n".join(kept)
