@@ -39,6 +39,15 @@ def test_the_article_counts_whatever_is_around_it(around, article):
     assert main_text(page) == f"Bridge\n{STORY}\n{STORY}"
 
 
+def test_unlabelled_menu_and_advert_inside_the_main_element():
+    menu = "<ul>" + "<li><a href=/x>More news</a></li>" * 5 + "</ul>"
+    page = (f"<main>{menu}<h1>Bridge</h1><p>{STORY}</p><div><div>Buy now, pay later!</div></div>"
+            f"<h2>Plans</h2><p>{STORY}</p><p>Soon.</p><ul><li>one arch<li>two lanes</ul><p>{STORY}</p>"
+            f"<div><h3>Related</h3><a href=/y>Another bridge, another story</a></div></main>")
+    assert main_text(page) == "\n".join(
+        ["Bridge", STORY, "Plans", STORY, "Soon.", "one arch", "two lanes", STORY])
+
+
 @pytest.mark.parametrize(("page", "text"), [
     (None, ""), ("", ""), ("<p></p>", ""), ("<script>x", ""), ("plain", "plain"),
     ("<article><p>One, two. <b>Thr", "One, two. Thr"), ("<article><p>One, two.</p><p", "One, two."),

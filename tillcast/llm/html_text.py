@@ -5,7 +5,8 @@ each path the text length and the punctuation per node are aggregated: article
 paragraphs have much of both, menus and notices little.  The two ratios are
 smoothed over the page's nodes, fused into one score per path, and the paths
 above a threshold are content (after Wu et al. 2013).  The element that holds
-the best path is the article; its short paragraphs and headings are kept with it.  Menus, footers and the like are left out, and text in
+the best path is the article; short paragraphs, lists and headings beside its
+content are kept with it.  Menus, footers and the like are left out, and text in
 elements that name themselves adverts, comments and so on needs a far higher
 score, unless such an element holds the article or most of the page's text.
 
@@ -52,6 +53,11 @@ _BOILERPLATE_WORDS = frozenset(
 )
 # "has-sidebar" or "no-comments" says nothing about the element itself.
 _MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+")
+# Elements of running text: what they hold belongs to the section around them.
+_TEXT_TAGS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 header hgroup ul ol li dl dt dd blockquote pre figure figcaption address "
+    "table caption thead tbody tfoot tr td th".split()
+)
 # A new element of these kinds ends an open one of the same kind.
 _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
@@ -68,6 +74,8 @@ MAX_DEPTH = 256
 SMOOTHING = (0.05, 0.25, 0.4, 0.25, 0.05)
 # A path is content from this share of the mean score of all text on.
 THRESHOLD = 0.2
+# The same for a path's score without its neighbours, in an article element.
+OWN_THRESHOLD = 0.3
 # Scores in an element named as boilerplate count this much.
 LABELLED = 0.1
 
@@ -194,7 +202,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     return [block[:3] for block in _scored_blocks(page)]
 
 
-def path_scores(nodes: list[tuple[tuple[str, ...], str, float]]) -> dict[tuple[str, ...], float]:
+def path_scores(nodes: list[tuple[tuple[str, ...], str, float]],
+                smoothing: tuple[float, ...] = SMOOTHING) -> dict[tuple[str, ...], float]:
     """Fused and smoothed text and punctuation ratio of each tag path."""
     members: dict[tuple[str, ...], list[int]] = defaultdict(list)
     for i, (path, _, _) in enumerate(nodes):
@@ -205,9 +214,9 @@ def path_scores(nodes: list[tuple[tuple[str, ...], str, float]]) -> dict[tuple[s
     for rows in members.values():
         ratios[0, rows] = lengths[rows].mean()
         ratios[1, rows] = 1 + points[rows].mean()
-    reach = len(SMOOTHING) // 2
+    reach = len(smoothing) // 2
     padded = np.pad(ratios, ((0, 0), (reach, reach)), mode="edge")
-    fused = np.prod([np.convolve(row, SMOOTHING, mode="valid") for row in padded], axis=0)
+    fused = np.prod([np.convolve(row, smoothing, mode="valid") for row in padded], axis=0)
     return {path: float(fused[rows].mean()) for path, rows in members.items()}
 
 
@@ -220,6 +229,14 @@ def _content_paths(scored: list[tuple[tuple[str, ...], str, float, float]],
     return {path for path, score in scores.items() if score >= limit}, limit
 
 
+def _section(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the element around running text."""
+    end = len(path)
+    while end and path[end - 1] in _TEXT_TAGS:
+        end -= 1
+    return path[:end]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page as plain text."""
     scored = _scored_blocks(page or "")
@@ -235,6 +252,14 @@ def main_text(page: str | None) -> str:
     best = max(weight, key=weight.get)
     marked = [i for i, name in enumerate(best) if name in _ARTICLE_TAGS]
     article = best[:marked[0] + 1] if marked else best[:-1]
+    # Neighbours lift the smoothed score of an advert between paragraphs, so inside
+    # a marked article a path must also reach the threshold on its own.
+    strong = content
+    if marked:
+        strong = content & _content_paths(scored, path_scores(nodes, (1.0,)), OWN_THRESHOLD)[0]
+    sections = {_section(path) for path, _, linked, factor in scored
+                if path in strong and linked < 0.5 and factor == 1 and path[:len(article)] == article}
+    around = {section[:i] for section in sections for i in range(len(article), len(section) + 1)}
     kept = []
     for path, text, linked, factor in scored:
         inside = path[:len(article)] == article
@@ -242,7 +267,10 @@ def main_text(page: str | None) -> str:
         if factor < 1:
             keep = linked < 0.5 and (inside or not marked) and scores[path] * factor >= limit
         elif marked:
-            keep = inside
+            beside = _section(path) in around
+            keep = inside and (path[-1:] == ("h1",) or heading and beside
+                               or linked < 0.5 and (path in strong or beside)
+                               or path == best)
         else:  # no element says that it is the article: lists of links there are menus
             keep = linked < 0.5 and (path in content or inside and path[-1:] != ("li",) or heading)
         if keep:
