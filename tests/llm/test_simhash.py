@@ -101,3 +101,12 @@ def test_copies(spark):
     assert kept.columns == docs.columns
     assert sorted(row.component_id for row in kept.collect()) == ["b", "d", "f", "g"]
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_whatever_the_ids(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, text, "a"), (1, text, "a"), (None, text, "a"), (None, "lone text", "b"),
+            (None, "lone text", "b"), (2, text, "a"), (2, "its own words", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string").repartition(3)
+    kept = keep_one_of_each(docs).collect()
+    assert sorted((row.label, row.doc_id) for row in kept) == [("a", 1), ("b", None), ("c", 2)]

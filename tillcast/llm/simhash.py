@@ -221,12 +221,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` but the near copies of a document with a smaller id.
+    """One row of ``docs`` for each group of near copies: that with the smallest id.
 
-    A doc_id tells documents apart: rows that share one stay or go together, and
-    rows without one all stay.
+    Rows without an id come last, and any one of several with the same id stays.
+    Rows are told apart by a key that is written with them before the search.
     """
-    copies = near_duplicates(docs, shingle_words, max_bits).where(
-        F.col("doc_id") != F.col("component_id")
-    )
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = materialize(docs.select(
+        F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")
+    ))
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id"), F.col("key"))
+    copies = near_duplicates(
+        keyed.select(order.alias("doc_id"), F.col("row.text").alias("text")), shingle_words, max_bits
+    ).where(F.col("doc_id.key") != F.col("component_id.key"))
+    left = keyed.join(copies.select("doc_id.key"), "key", "left_anti")
+    return left.select(*(F.col("row")[name].alias(name) for name in docs.columns))
