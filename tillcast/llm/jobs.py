@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import (
     html_text,
+    infill,
     language,
     packing,
     personal_data,
@@ -85,3 +86,17 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document."""
     return language.predict_languages(_table(spark, folder, "documents"))
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document.
+
+    The new text and the one restored from it are given by their SHA-256.
+    """
+    made = infill.rearrange_documents(_table(spark, folder, "documents"))
+    restored = infill.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
