@@ -16,6 +16,7 @@ from tillcast.llm import (
     language,
     packing,
     personal_data,
+    phrases,
     pieces,
     repetition,
     simhash,
@@ -100,3 +101,16 @@ def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Benchmark items that each document repeats, by an index written to ``output``."""
+    output = output or work_folder(spark, "phrase_index")
+    phrases.index_documents(_table(spark, folder, "documents")).write.parquet(output)
+    found = phrases.contaminated_documents(
+        spark.read.parquet(output), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
