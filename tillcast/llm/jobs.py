@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import (
+    alignment,
     html_text,
     infill,
     language,
@@ -89,6 +90,26 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predict_languages(_table(spark, folder, "documents"))
 
 
+def align_tokenizers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document.
+
+    The aligned documents are written to ``output``; groups are given by their
+    SHA-256.
+    """
+    output = output or work_folder(spark, "aligned_tokens")
+    aligned = alignment.align_documents(
+        _table(spark, folder, "documents"), alignment.default_ranks(), pieces.default_model())
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256))
+    aligned.select(
+        "doc_id", "n_a", "n_b", F.size("a_links").cast("long").alias("n_groups"),
+        F.coalesce(digest, F.lit("")).alias("groups_sha256"), "a_links", "b_links",
+    ).write.parquet(output)
+    return alignment.score_links(spark.read.parquet(output)).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+        "n_best", "count_sum", "groups_sha256",
+    )
+
+
 def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Fill-in-the-middle form of every document.
 
