@@ -25,11 +25,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm import pieces
+from tillcast.llm.pieces import MARK
 
 # How byte-level vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -37,8 +38,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 
 # Values that one search takes at once.
 _STEP = 1 << 10
-# Texts leave a task so many at a time.
+# Texts leave a task so many at a time, and links are counted for so many.
 _GROUP_TEXTS = 64
+_GROUP_LINKED = 512
 _PAIR = 32
 
 
@@ -83,6 +85,17 @@ class Side:
         return self.names[ids, closes]
 
 
+def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each id of a piece vocabulary stands for; control tokens stand for nothing."""
+    ids = range(model.get_piece_size())
+    return [
+        bytes([int(piece[3:-1], 16)]) if model.is_byte(i)
+        else b"" if model.is_control(i) or model.is_unknown(i)
+        else piece.replace(MARK, " ").encode()
+        for i, piece in zip(ids, model.id_to_piece(list(ids)), strict=True)
+    ]
+
+
 class Aligner:
     """Aligns a byte-level vocabulary (ranks file) with a piece vocabulary."""
 
@@ -94,13 +107,14 @@ class Aligner:
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        self.pieces = pieces.load_vocabulary(model_path)
-        self.a, self.b = Side(tokens, "|"), Side(self.pieces.raw, ";")
+        self.model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        self.a, self.b = Side(tokens, "|"), Side(piece_bytes(self.model), ";")
 
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """n_a, n_b, groups, and the linked ids of both sides, for each text."""
         nothing = np.zeros(0, np.int64)
-        for text, b_ids in zip(texts, self.pieces.encode(texts), strict=True):
+        for text in texts:
+            b_ids = np.array(self.model.encode(text, num_threads=1), np.int64)
             a_ids = self.encoding.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
             data = b" " + text.encode()
             a_ends = self.a.ends(a_ids, data) if text else None
@@ -143,22 +157,28 @@ def align_documents(docs: DataFrame, ranks_path: str, model_path: str) -> DataFr
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(ranks_path, model_path)
-        for batch in batches:
-            for at in range(0, len(batch), _GROUP_TEXTS):
-                ids, texts = batch.slice(at, _GROUP_TEXTS).columns
-                n_a, n_b, groups, a_links, b_links = zip(
-                    *aligner.align([text or "" for text in texts.to_pylist()]), strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(n_a, "int64"), pa.array(n_b, "int64"), pa.array(groups, "string"),
-                     *(pa.array(links, pa.list_(pa.int32())) for links in (a_links, b_links))],
-                    names=["doc_id", "n_a", "n_b", "groups", "a_links", "b_links"],
-                )
+        for batch in _parts(batches, _GROUP_TEXTS):
+            ids, texts = batch.columns
+            n_a, n_b, groups, a_links, b_links = zip(
+                *aligner.align([text or "" for text in texts.to_pylist()]), strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(n_a, "int64"), pa.array(n_b, "int64"), pa.array(groups, "string"),
+                 *(pa.array(links, pa.list_(pa.int32())) for links in (a_links, b_links))],
+                names=["doc_id", "n_a", "n_b", "groups", "a_links", "b_links"],
+            )
 
     return docs.select("doc_id", "text").mapInArrow(
         aligned, f"doc_id {id_type}, n_a long, n_b long, groups string, "
                  "a_links array<int>, b_links array<int>")
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of at most so many rows, which bounds what a task holds at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _pairs(batch: pa.RecordBatch) -> np.ndarray:
     """All links of a batch as one number each."""
     a, b = (batch[name].flatten().to_numpy().astype(np.int64) for name in ("a_links", "b_links"))
@@ -170,7 +190,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[int] = Counter()
-        for batch in batches:
+        for batch in _parts(batches, _GROUP_LINKED):
             pairs, counts = np.unique(_pairs(batch), return_counts=True)
             total.update(dict(zip(pairs.tolist(), counts.tolist(), strict=True)))
         yield pa.RecordBatch.from_arrays(
@@ -205,7 +225,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = known.value
-        for batch in batches:
+        for batch in _parts(batches, _GROUP_LINKED):
             at = np.searchsorted(pairs, _pairs(batch))
             ends = np.append(0, np.cumsum(batch["a_links"].value_lengths().to_numpy()))
             sums = [np.diff(np.append(0, np.cumsum(values[at]))[ends]) for values in (best, counts)]
