@@ -24,8 +24,10 @@ from tillcast.functions import calendar_year, equals, one_of, safe_ratio, week_e
 from tillcast.operators import (
     aggregates,
     allocation,
+    breaks,
     cleaning,
     holdout,
+    intermittent,
     linear,
     metrics,
     quality,
@@ -34,12 +36,23 @@ from tillcast.operators import (
     shares,
 )
 from tillcast.operators import store_groups as grouping
-from tillcast.plans import exploration, forecast, per_series, planning, regional
+from tillcast.plans import (
+    all_levels,
+    bands,
+    exploration,
+    forecast,
+    growth,
+    per_series,
+    planning,
+    regional,
+    rolling,
+    thin_series,
+)
 from tillcast.session import materialize, work_folder
 from tillcast.sources import csv as csv_source
 from tillcast.sources import sinks, tables
 from tillcast.streaming import feed as feed_ops
-from tillcast.streaming import ingest
+from tillcast.streaming import ingest, rollups
 
 
 
@@ -195,6 +208,11 @@ def region_share(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.region_share(tables.history(spark, folder), tables.stores(spark, folder))
 
 
+def share_breaks(spark: SparkSession, folder: str, penalty: float = breaks.PENALTY) -> DataFrame:
+    """When each store's share of company turnover moved to a new level."""
+    return breaks.share_breaks(clean_sales_history(spark, folder), penalty)
+
+
 # --- rankings -------------------------------------------------------------
 
 
@@ -680,6 +698,34 @@ def forecast_regional(spark: SparkSession, folder: str, output: str | None = Non
     return spark.read.parquet(f"{out}/predictions")
 
 
+def forecast_all_levels(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Coming weeks of the company, regions, stores and departments, adding up at every level."""
+    out = output or work_folder(spark, "forecast_all_levels")
+    found = all_levels.forecast_all_levels(
+        clean_sales_history(spark, folder), tables.requests(spark, folder), tables.stores(spark, folder))
+    sinks.write_predictions(found, f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def forecast_with_bands(spark: SparkSession, folder: str, width: float = bands.WIDTH,
+                        output: str | None = None) -> DataFrame:
+    """The batch forecast with bounds that hold ``width`` of such predictions' actual amounts."""
+    out = output or work_folder(spark, "forecast_with_bands")
+    history = clean_sales_history(spark, folder)
+    result = forecast.forecast(history, tables.requests(spark, folder))
+    found = bands.with_bands(result.predictions, bands.held_out_errors(history), width)
+    sinks.write_predictions(found, f"{out}/predictions")
+    result.release()
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def rolling_backtest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Accuracy of the batch forecast by weeks ahead, from many past dates."""
+    out = output or work_folder(spark, "rolling_backtest")
+    sinks.write_table(rolling.rolling_backtest(clean_sales_history(spark, folder)), f"{out}/performance")
+    return spark.read.parquet(f"{out}/performance")
+
+
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     """The coming weeks per company, region and department, beside a year earlier."""
     return planning.forecast_report(
@@ -688,6 +734,11 @@ def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def growth_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of the company and each region, with openings and closures told apart."""
+    return growth.growth_report(clean_sales_history(spark, folder), tables.stores(spark, folder))
+
+
 def compare_forecast_methods(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of four forecasts per department on held-out weeks."""
     return planning.compare_methods(clean_sales_history(spark, folder),
@@ -754,6 +805,23 @@ def forecast_per_series_linear(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def forecast_thin_series(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Requests forecast from their own sales and their department's common pattern."""
+    out = output or work_folder(spark, "forecast_thin_series")
+    history = clean_sales_history(spark, folder)
+    cutoff = history.select(F.date_sub(F.max(schemas.DAY), holdout.HOLDOUT_DAYS)).scalar()
+    model = thin_series.fit_pooled(history, cutoff)
+    sinks.write_predictions(
+        thin_series.predict_pooled(model, tables.requests(spark, folder)), f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def slow_seller_forecast(spark: SparkSession, folder: str,
+                         smoothing: float = intermittent.SMOOTHING) -> DataFrame:
+    """Expected weekly turnover of stores and departments that sell only in some weeks."""
+    return intermittent.slow_seller_forecast(clean_sales_history(spark, folder), smoothing)
+
+
 def per_series_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of per-series seasonal models."""
     return per_series.per_series_backtest(tables.history(spark, folder))
@@ -820,3 +888,13 @@ def feed_weekly_totals_stream(spark: SparkSession, folder: str,
     return ingest.feed_weekly_totals(
         spark, source, output or work_folder(spark, "feed_weekly_totals"), file_glob=name,
     )
+
+
+def refresh_sales_rollups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Sales totals and shares kept up to date while the feed streams in."""
+    source, name = _feed_source(spark, folder)
+    return rollups.refresh_rollups(
+        tables.history(spark, folder), tables.stores(spark, folder),
+        ingest.read_feed_stream(spark, source, name),
+        output or work_folder(spark, "refresh_sales_rollups"),
+    )

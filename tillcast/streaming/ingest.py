@@ -73,7 +73,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -91,7 +91,7 @@ def totals_path(work_dir: str) -> str:
     return f"{work_dir}/weekly_totals"
 
 
-def _log_batch(spark: SparkSession, batch: DataFrame, work_dir: str) -> DataFrame:
+def log_batch(spark: SparkSession, batch: DataFrame, work_dir: str) -> DataFrame:
     """Append a batch's winners and quarantined lines; return its winners."""
     won = feed_ops.winners(feed_ops.valid_lines(batch)).select(*WINNER_SCHEMA.fieldNames())
     won = won.persist()
@@ -111,7 +111,7 @@ def _refresh_totals(spark: SparkSession, touched: DataFrame, work_dir: str) -> N
     """
     days = touched.select(DAY).distinct()
     first = touched.select(F.min(DAY)).scalar()
-    log = _read_log(spark, winners_path(work_dir), WINNER_SCHEMA)
+    log = read_log(spark, winners_path(work_dir), WINNER_SCHEMA)
     current = feed_ops.winners(
         log.where(F.col(DAY) >= first).join(F.broadcast(days), DAY, "left_semi")
     )
@@ -128,7 +128,7 @@ def _refresh_totals(spark: SparkSession, touched: DataFrame, work_dir: str) -> N
 def _feed_batch(work_dir: str, with_totals: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        won = _log_batch(spark, batch, work_dir)
+        won = log_batch(spark, batch, work_dir)
         if with_totals:
             _refresh_totals(spark, won, work_dir)
         won.unpersist()
@@ -153,18 +153,18 @@ def start_feed_stream(stream: DataFrame, work_dir: str, with_totals: bool = Fals
 
 def ingested_winners(spark: SparkSession, work_dir: str) -> DataFrame:
     """The winning line per key over every batch ingested so far."""
-    return feed_ops.winners(_read_log(spark, winners_path(work_dir), WINNER_SCHEMA))
+    return feed_ops.winners(read_log(spark, winners_path(work_dir), WINNER_SCHEMA))
 
 
 def ingested_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every quarantined line once per feed_id, over every batch so far."""
-    lines = _read_log(spark, quarantine_path(work_dir), QUARANTINE_SCHEMA)
+    lines = read_log(spark, quarantine_path(work_dir), QUARANTINE_SCHEMA)
     return lines.dropDuplicates(["feed_id"])
 
 
 def current_weekly_totals(spark: SparkSession, work_dir: str) -> DataFrame:
     """Running totals per week date as of the last processed batch."""
-    return _read_log(spark, totals_path(work_dir), TOTALS_SCHEMA).select(DAY, "n_keys", TURNOVER)
+    return read_log(spark, totals_path(work_dir), TOTALS_SCHEMA).select(DAY, "n_keys", TURNOVER)
 
 
 def ingest_feed(spark: SparkSession, history: DataFrame, source: str, work_dir: str,
