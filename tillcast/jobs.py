@@ -36,6 +36,7 @@ from tillcast.operators import (
     shares,
 )
 from tillcast.operators import store_groups as grouping
+from tillcast.operators import twins
 from tillcast.plans import (
     all_levels,
     bands,
@@ -294,6 +295,12 @@ def store_groups(spark: SparkSession, folder: str, k: int = grouping.GROUPS,
     return grouping.store_groups(tables.history(spark, folder), k, seed)
 
 
+def store_twins(spark: SparkSession, folder: str, k: int = twins.TWINS,
+                warp_weeks: int = twins.WARP_WEEKS) -> DataFrame:
+    """The ``k`` stores whose year runs most like each store's."""
+    return twins.store_twins(clean_sales_history(spark, folder), k, warp_weeks)
+
+
 # --- data quality ---------------------------------------------------------
 
 
