@@ -57,7 +57,25 @@ def test_broken_and_empty_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("extra", [
+    '<svg class="i"/>', "<svg><svg><text>no</text></svg><title>no</title><path d='m'/></svg>", "<select><option>no",
+    "<select><option>no</option></select>", "<object data='x'>", "<object><object>no</object><p>no</p></object>",
+    "<noscript><p>no</p></noscript>", "<math><mi>n</mi></math>", "<SVG>no</SVG >", "<canvas>", "</svg>",
+])
+def test_hidden_elements_take_no_article_text_with_them(extra):
+    page = f"<article><h1>Bridge</h1>{extra}<p>{STORY} {extra}</p><title-bar>{STORY}</title-bar><p>{STORY}</p></article>"
+    assert main_text(page).split("\n") == ["Bridge", STORY, STORY, STORY]
+
+
+def test_an_icon_inside_a_sentence_does_not_split_it():
+    icon = "<svg viewBox='0 0 1 1'><path d='m'/></svg>"
+    assert main_text(f"<article><p>{STORY} Follow {icon} the river, then turn.</p></article>") == (
+        f"{STORY} Follow the river, then turn.")
+
+
 def test_long_and_hostile_markup_ends():
+    for name in ("svg", "object", "select"):
+        assert main_text("<p>One, two.</p>" + f"<{name}>" * 20_000 + f"</{name}>") == "One, two."
     assert main_text("<p>" + "<div " * 20_000) == ""
     assert len(main_text("<article>" + "<p>Word, word.</p>" * 20_000).split("\n")) == 20_000
     assert len(main_text("<article>" + "<div>Word, word." * 20_000).split("\n")) == 20_000

@@ -27,15 +27,25 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text of the page.
-_SILENT = "script|style|title|template|noscript|textarea|select|iframe|object|svg|math|canvas"
+# Elements whose content is no markup, up to their end tag, and never text of the page.
+_RAW = "script|style|title|textarea|iframe"
+# Elements that hold other elements whose text isn't shown; the last two may close themselves.
+_SILENT = ("template", "noscript", "object", "canvas", "svg", "math")
+_FOREIGN = _SILENT[-2:]
+_TAGS = {
+    name: re.compile(rf"<(/?){name}(?=[\s/>])[^>]*+>", re.IGNORECASE) for name in _SILENT
+}
+# A list of options ends with its end tag, or where other content begins.
+_OPTIONS = re.compile(r"(?:[^<]++|</?(?:option|optgroup|hr)(?=[\s/>])[^>]*+>)*+(?:</select[^>]*+>)?",
+                      re.IGNORECASE)
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<silent>{_SILENT})\b[^>]*+(?:>.*?(?:</(?P=silent)\b[^>]*+(?:>|\Z)|\Z)|\Z)"
+    rf"|<(?P<raw>{_RAW})(?=[\s/>])[^>]*+(?:>.*?(?:</(?P=raw)(?=[\s/>]|\Z)[^>]*+(?:>|\Z)|\Z)|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[/!?a-z][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
+_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"[a-z]+")
 
@@ -99,6 +109,24 @@ class Block:
         self.parts, self.linked, self.text = [], 0, ""
 
 
+def _silent_end(page: str, name: str, start: int, unclosed: set[str]) -> int:
+    """Where a silent element ends that begins before ``start``; ``start`` if it never does.
+
+    Elements of the same name may lie inside.  Once one of them turned out to
+    be unclosed, the others end with the next end tag.
+    """
+    depth = 1
+    for tag in _TAGS[name].finditer(page, start):
+        if tag[1]:
+            depth -= 1
+        elif name not in unclosed and not (name in _FOREIGN and tag[0].endswith("/>")):
+            depth += 1
+        if not depth:
+            return tag.end()
+    unclosed.add(name)
+    return start
+
+
 def _read(page: str) -> list[Block]:
     """All blocks with text, and which possible boilerplate and articles they are in."""
     found: list[Block] = []
@@ -118,10 +146,23 @@ def _read(page: str) -> list[Block]:
         block.parts.append(piece)
         block.linked += len(piece.strip()) if links else 0
 
+    unclosed: set[str] = set()
+    lower = page.lower() if page.isascii() else page.translate(_LOWER)
+    last_end = {name: lower.rfind(f"</{name}") for name in _SILENT}
     for markup in _MARKUP.finditer(page):
+        if markup.start() < at:
+            continue
         text(at, markup.start())
         at = markup.end()
         name = (markup["name"] or "").lower()
+        if name == "select":
+            at = at if markup["end"] else _OPTIONS.match(page, at).end()
+            continue
+        if name in _SILENT:
+            closes_itself = name in _FOREIGN and markup[0].endswith("/>")
+            if not markup["end"] and not closes_itself and last_end[name] >= at:
+                at = _silent_end(page, name, at, unclosed)
+            continue
         if name in _INLINE:
             if name == "a":
                 links = 0 if markup["end"] else 1
