@@ -40,6 +40,18 @@ def test_round_trip_with_revisits(spark, scratch_dir):
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("response", None, payload)
 
 
+def test_large_and_missing_ids_stay_exact(spark, scratch_dir):
+    pages = [(2**60 + 1, "a", LARGE), (2**60 + 3, "b", LARGE), (None, "c", LARGE), (None, "d", "x"),
+             (5, "e", "x"), (5, "e", "x")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    folder = f"{scratch_dir}/large_ids"
+    found = read_archives(write_archives(plan_records(df), folder), folder, payloads=False).collect()
+    assert sorted((r.url, r.page_id, r.record_type, r.refers_to) for r in found) == [
+        ("a", 2**60 + 1, "revisit", 2**60 + 3), ("b", 2**60 + 3, "response", None),
+        ("c", None, "response", None), ("d", None, "response", None),
+        ("e", 5, "response", None), ("e", 5, "response", None)]
+
+
 def test_empty_table(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     folder = f"{scratch_dir}/no_archives"

@@ -60,7 +60,8 @@ def plan_records(pages: DataFrame) -> DataFrame:
     """Record type of each page (page_id, url, html) and what it refers to.
 
     Of pages with equal payloads the one with the largest page_id is the
-    response.  A null html is an empty payload.
+    response.  A null html is an empty payload.  A page without an id is always
+    a response, and repeated rows of a page give equal records.
     """
     payloads = pages.select(
         "page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
@@ -81,14 +82,14 @@ def plan_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def _record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, kind: str,
-                  refers_to: int | None) -> bytes:
+def _record_bytes(page_id: str | None, url: str | None, payload: bytes, digest: str, kind: str,
+                  refers_to: str | None) -> bytes:
     block = _HTTP % len(payload)
     if kind == "response":
         block += payload
     target = "".join(c if c.isprintable() and c != " " else "%%%02X" % ord(c) for c in url or "")
     headers = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{_ID}{page_id}>",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{_ID}{page_id or ''}>",
         "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {target}",
         "Content-Type: application/http; msgtype=response",
         f"WARC-Payload-Digest: sha1:{digest}", f"Content-Length: {len(block)}",
@@ -143,9 +144,7 @@ def write_archives(records: DataFrame, folder: str, max_bytes: int = ARCHIVE_BYT
         system, root = FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
         rows = (
-            _record_bytes(row.page_id, row.url, row.payload, row.payload_digest, row.record_type,
-                          None if pd.isna(row.refers_to) else int(row.refers_to))
-            for batch in batches for row in batch.itertuples(index=False)
+            _record_bytes(*row) for batch in batches for row in batch.itertuples(index=False)
         )
         task, number = TaskContext.get().partitionId(), 0
         for record in rows:
@@ -156,7 +155,11 @@ def write_archives(records: DataFrame, folder: str, max_bytes: int = ARCHIVE_BYT
             number += 1
 
     table = f"{folder}/archives"
-    written = records.mapInPandas(write, "archive string, records long, bytes long")
+    # As text, ids stay exact beside nulls.
+    texts = {name: F.col(name).cast("string") for name in ("page_id", "refers_to")}
+    written = records.select(
+        "page_id", "url", "payload", "payload_digest", "record_type", "refers_to"
+    ).withColumns(texts).mapInPandas(write, "archive string, records long, bytes long")
     written.write.parquet(table)
     return records.sparkSession.read.parquet(table)
 
@@ -227,7 +230,8 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
     """
 
     def number(uri: str | None) -> int | None:
-        return int(uri.strip("<>").removeprefix(_ID)) if uri else None
+        digits = (uri or "").strip("<>").removeprefix(_ID)
+        return int(digits) if digits else None
 
     def rows(file: BinaryIO) -> Iterator[tuple]:
         for frame in frames(file):
@@ -259,4 +263,6 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+    # Numbers stay exact only if they aren't read as floats first.
+    return pd.DataFrame(rows, columns=columns, dtype=object).astype(
+        {"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"})
