@@ -43,6 +43,7 @@ from tillcast.plans import (
     exploration,
     forecast,
     growth,
+    openings,
     per_series,
     planning,
     regional,
@@ -746,6 +747,13 @@ def growth_report(spark: SparkSession, folder: str) -> DataFrame:
     return growth.growth_report(clean_sales_history(spark, folder), tables.stores(spark, folder))
 
 
+def opening_impact(spark: SparkSession, folder: str,
+                   radius_km: float = openings.RADIUS_KM) -> DataFrame:
+    """Turnover of a new store's neighbours before and after it opened, against other stores."""
+    return openings.opening_impact(
+        clean_sales_history(spark, folder), tables.stores(spark, folder), radius_km)
+
+
 def compare_forecast_methods(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of four forecasts per department on held-out weeks."""
     return planning.compare_methods(clean_sales_history(spark, folder),
