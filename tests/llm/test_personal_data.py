@@ -99,6 +99,42 @@ def test_loose_spellings_in_the_corpus_do_not_count_against_themselves(spark, tr
         assert added == [address, number]
 
 
+def with_check_digit(digits):
+    """The number with the last digit that the Luhn checksum asks for."""
+    total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(digits[::-1]))
+    return digits + str(-total % 10)
+
+
+def test_numbers_in_a_row_are_told_apart(spark, training):
+    """Invented cards and phones with dates, years and other numbers beside them."""
+    rows, wanted = [], []
+    for i in range(400):
+        card = with_check_digit(f"4{i * 7919 % 10 ** 7:07d}{i * 104729 % 10 ** 7:07d}")
+        spaced = " ".join(card[j:j + 4] for j in range(0, 16, 4))
+        first, second = f"415 555 {i:04d}", f"212 555 {9999 - i}"
+        for text, own in [
+            (f"card {card} 2027", [card]), (f"pay {spaced} 12/27 now", [spaced]),
+            (f"call {first} {second} now", [first, second]),
+            (f"seen 2024-10-06 2025 {i} 2024-11-{10 + i % 20}", []),
+        ]:
+            rows.append(text)
+            wanted.append(own)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    model = fit_spans(certain_spans(training.union(docs)))
+    spans = find_spans(docs, model).select(
+        "doc_id", "card", "phone", "added").collect()
+    hit = total = extra = 0
+    for row in spans:
+        text, own = rows[row.doc_id], wanted[row.doc_id]
+        covered = {i for span in [*row.card, *row.phone, *row.added] for i in range(span.start, span.end)}
+        places = [set(range(text.index(item), text.index(item) + len(item))) for item in own]
+        hit += sum(place <= covered for place in places)
+        total += len(places)
+        extra += bool(covered) and not own
+    assert hit >= 0.98 * total
+    assert extra <= 8
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "é a@b.c, 10.0.0.1!", "x"), (2, None, "y"), (3, "", "z"), (4, "clean", None),
             (5, "+4111111111111111", "w")]

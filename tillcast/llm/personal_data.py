@@ -3,7 +3,9 @@
 Strict patterns with checks (number ranges, digit counts, the Luhn checksum)
 give the certain spans, which always count.  Generators with high recall then
 propose further spans: addresses spelled with "(at)" and "(dot)", numbers
-without a country code, and so on.  Boosted trees judge each candidate by its
+without a country code, and so on.  Where several numbers stand in a row, such as
+a card and a date, each part of a card's or phone's shape is proposed as well, so
+candidates may overlap.  Boosted trees judge each candidate by its
 format and context, and it is added when its score reaches the threshold
 calibrated for its kind.
 
@@ -48,6 +50,17 @@ LOOSE_ADDRESS = (
     r"[A-Za-z0-9-]++(?:(?:\.|\x20?+[(\[](?i:dot)[)\]]\x20?+)[A-Za-z0-9-]++)++"
 )
 LOOSE_NUMBER = r"(?<![A-Za-z0-9])[+(]?+[0-9](?:[\x20().-]{0,2}+[0-9]){8,}+(?![A-Za-z0-9])"
+# Parts of a longer run of numbers that are written as a card or phone: one is tried at
+# the start of each group of digits, and ends with a group.
+_CARD = (r"[0-9]{13,19}|[0-9]{4}([\x20-])[0-9]{4}\2[0-9]{4}\2[0-9]{4}"
+         r"|[0-9]{4}([\x20-])[0-9]{6}\3[0-9]{5}")
+_PHONE = (r"\([0-9]{3}\)\x20?[0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}([\x20.-])[0-9]{3}\4[0-9]{4}"
+          r"|\+[0-9](?:[\x20().-]{0,2}[0-9]){8,14}")
+_BETWEEN = r"[\x20().-]{1,2}"
+NUMBER_PART = (
+    rf"(?<![A-Za-z0-9])(?=({_CARD}|{_PHONE})(?![A-Za-z0-9]))"
+    rf"(?:(?<=[0-9]{_BETWEEN})|(?=\1{_BETWEEN}[0-9]))[+(]?[0-9]++"
+)
 # Dates and plain numbers are neither.
 _DATE = r"\A\(?(?:[0-9]{4}[-./][0-9]{1,2}[-./][0-9]{1,2}|[0-9]{1,2}[-./][0-9]{1,2}[-./][0-9]{4})(?![0-9])"
 _PLAIN_NUMBER = r"\A[0-9]{1,12}\z"
@@ -75,21 +88,24 @@ def _given(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str, ahead: bool = False) -> Column:
     """Array of (start, end, found) of a pattern's matches in a text.
 
+    With ``ahead``, a span is what the pattern's first group sees from the start of
+    the match; it may go on after the match's end, so spans may overlap.
     Appending copies an array, so matches are walked in chunks, which are joined
     at the end: texts with very many matches take time in proportion.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    seen = F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) if ahead else found
     between = F.split(text, pattern, -1)
     empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
     def step(state: Column, item: Column) -> Column:
         start = state["at"] + F.length(item["between"])
-        end = start + F.length(item["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), item["found"].alias("found"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        span = F.struct(start.alias("start"), (start + F.length(item["seen"])).alias("end"),
+                        item["seen"].alias("found"))
+        return F.struct((start + F.length(item["found"])).alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
     def chunk_step(state: Column, chunk: Column) -> Column:
         walked = F.aggregate(chunk, F.struct(state["at"].alias("at"), empty.alias("spans")), step)
@@ -103,7 +119,7 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.flatten(F.aggregate(
             chunks, F.struct(F.lit(0).alias("at"), none.alias("chunks")), chunk_step)["chunks"])
 
-    items = F.filter(F.arrays_zip(found.alias("found"), between.alias("between")),
+    items = F.filter(F.arrays_zip(found.alias("found"), seen.alias("seen"), between.alias("between")),
                      lambda item: item["found"].isNotNull())
     return F.when(F.size(found) > 0, _given(items, walk)).otherwise(empty)
 
@@ -147,7 +163,8 @@ def _shape(found: Column) -> Column:
 
 def _candidates(text: Column, certain: list[Column], excluded: str = _NO_DATA) -> Column:
     """Loose matches that overlap no certain span, with their context."""
-    proposed = F.concat(_matches(text, LOOSE_ADDRESS), _matches(text, LOOSE_NUMBER))
+    proposed = F.concat(_matches(text, LOOSE_ADDRESS), _matches(text, LOOSE_NUMBER),
+                        _matches(text, NUMBER_PART, ahead=True))
     known = F.concat(*certain)
     new = F.filter(proposed, lambda span: ~span["found"].rlike(excluded) & ~F.exists(
         known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])
@@ -314,7 +331,8 @@ def find_spans(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """``docs`` with array columns of certain spans per kind and of ``added`` ones.
 
     Without a model, one is fitted on ``docs``.  The columns are named for the
-    kinds, so ``docs`` must have none of these names.
+    kinds, so ``docs`` must have none of these names.  Added spans may overlap
+    each other, but no certain one.
     """
     spans = certain_spans(docs)
     model = model or fit_spans(spans)
