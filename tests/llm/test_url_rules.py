@@ -1,6 +1,8 @@
 """URL verdicts by curated and mined rules; all hosts are invented."""
 
+import random
 import re
+from itertools import combinations
 
 from tillcast.llm.url_rules import CURATED, judge_urls, mine_rules
 
@@ -47,7 +49,32 @@ def test_mined_rules_catch_what_looks_blocked(spark):
 
 
 def test_longer_rules_need_more_confidence(spark):
-    rows = [(["a", "b"], "block")] * 9 + [(["a"], "allow"), (["c"], None)]
+    rows = [(["folder:a", "b"], "block")] * 9 + [(["folder:a"], "allow"), (["c"], None), (["b"], None)]
     rules = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.1, 0.8)
     assert {tuple(row.tokens): round(row.confidence, 2) for row in rules.collect()} == {
-        ("a",): 0.9, ("b",): 1.0}
+        ("folder:a",): 0.9, ("b", "folder:a"): 1.0}
+
+
+def test_rules_equal_those_of_all_combinations(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(400):
+        folder, top = rng.choice("abcd"), rng.choice("xyz")
+        tokens = [f"folder:{folder}", f"top:{top}", f"depth:{rng.randint(1, 2)}"][rng.random() < 0.1:]
+        blocked = (folder == "a") or (folder == "b" and top == "x") or rng.random() < 0.1
+        rows.append((tokens, rng.choice([None, "block" if blocked else "allow"])))
+    known = [(set(tokens), verdict) for tokens, verdict in rows if verdict]
+    every = {part for tokens, _ in known for n in (1, 2, 3) for part in combinations(sorted(tokens), n)}
+    confident = {}
+    for part in every:
+        verdicts = [verdict for tokens, verdict in known if tokens.issuperset(part)]
+        blocks = verdicts.count("block")
+        if (blocks >= 0.02 * len(known) and blocks >= 0.8 * len(verdicts)
+                and any(token.startswith("folder:") for token in part)):
+            confident[part] = blocks / len(verdicts)
+    expected = {part: value for part, value in confident.items() if not any(
+        set(other) < set(part) and known_value >= value for other, known_value in confident.items())}
+    rules = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.02, 0.8)
+    found = {tuple(row.tokens): row.confidence for row in rules.collect()}
+    assert found.keys() == expected.keys() and len(found) > 1
+    assert all(abs(found[part] - expected[part]) < 1e-9 for part in found)

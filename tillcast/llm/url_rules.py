@@ -3,10 +3,10 @@
 A curated rule names a host and the start of a path, and allows or blocks what
 it fits.  Its verdicts are the labels: FP-growth finds the combinations of URL
 tokens that go with a block, and those with enough support and confidence become
-rules for the URLs that no curated rule fits.  Those URLs count as not blocked
-when confidence is measured, so a combination is mined only where nearly all
-URLs that have it are blocked: curated rules pick their URLs by host, and their
-verdicts alone would condemn whole hosts.
+rules for the URLs that no curated rule fits.  Support and confidence are
+measured among the URLs that a curated rule decides, as nothing is known of the
+others.  Curated rules pick their URLs by host, and their verdicts alone would
+condemn whole hosts, so a mined rule must name a folder of the path.
 
 A token is a part of the URL in its role: the top-level domain, the site, the
 first word of the host, the first part of the path and so on.  A URL has at most
@@ -30,6 +30,7 @@ MIN_CONFIDENCE = 0.9
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BLOCKED = "=block"
+_FOLDER = "folder:"
 
 
 @dataclass(frozen=True)
@@ -98,16 +99,18 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations (tokens, confidence, support) that go with a block.
 
-    Takes (tokens, verdict), a null verdict where none is known.  A rule that holds another rule's tokens and is
+    Takes (tokens, verdict) and leaves out rows without a verdict.  A combination
+    without a folder is no rule.  A rule that holds another rule's tokens and is
     no more confident adds nothing and is dropped.
     """
-    baskets = labelled.select(
+    baskets = labelled.where(F.col("verdict").isNotNull()).select(
         F.when(F.col("verdict") == BLOCK, F.array_append("tokens", F.lit(_BLOCKED)))
         .otherwise(F.col("tokens")).alias("items")
     ).where(F.size("items") > 0)
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
     rules = model.fit(baskets).associationRules.where(
-        F.col("consequent") == F.array(F.lit(_BLOCKED))
+        (F.col("consequent") == F.array(F.lit(_BLOCKED)))
+        & F.exists("antecedent", lambda token: token.startswith(_FOLDER))
     ).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
     shorter = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("known"))
     # Each rule looks up its own parts by any one of their tokens.
