@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tillcast.llm.topk import Shard, quantised, search_embeddings, top_k
 
@@ -53,3 +54,23 @@ def test_low_blocks_are_never_scored():
     shard.vectors[16:] = 10 ** 6  # would win if it were looked at
     ids, scores = shard.best(0, np.array([1, 0]), 4)
     assert ids.tolist() == [1, 2, 3, 4] and set(scores) == {100}
+
+
+def test_a_first_bound_leaves_out_lower_scores():
+    shard = Shard(np.arange(1, 101), np.arange(1, 101).reshape(-1, 1), block_rows=8)
+    ids, scores = shard.best(0, np.array([1]), 4, floor=99)
+    assert ids.tolist() == [100, 99] and scores.tolist() == [100, 99]
+
+
+def test_ids_stay_exact_beside_missing_ones(spark):
+    big = 2 ** 60
+    rows = [(big + 1, [1.0]), (big + 3, [2.0]), (None, [9.0]), (None, None)]
+    vectors = quantised(spark.createDataFrame(rows, SCHEMA).coalesce(1))
+    assert collected(top_k(vectors, vectors)) == {
+        big + 1: [(big + 3, 2 * 1024 ** 2)], big + 3: [(big + 1, 2 * 1024 ** 2)]}
+
+
+def test_scores_beyond_64_bits_are_an_error(spark):
+    vectors = quantised(spark.createDataFrame([(1, [1e9, 0.0]), (2, [1e9, 1.0])], SCHEMA))
+    with pytest.raises(Exception, match="64 bits"):
+        top_k(vectors, vectors).collect()

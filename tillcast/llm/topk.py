@@ -8,8 +8,9 @@ k-th best score so far: nothing further can enter the result (after Mallia et
 al. 2024).  Blocks hold vectors with the same leading dimension where
 possible, which makes their bounds tight.
 
-Queries meet the shards in blocks too; each pair of a query block and a shard
-gives at most k rows per query, from which the k best are taken.
+Queries meet the shards in blocks too.  They first search one shard's worth of
+vectors: the k-th best score there is a bound that every shard starts with, so
+a shard gives only rows that may still be among the k best, and at most k.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BLOCK_ROWS = 64
 QUERY_ROWS = 1024
 
 _PACKED = "ids binary, vectors binary, dimensions int"
+_ASKED = "query_ids binary, queries binary, query_dimensions int, floors binary"
+_NO_FLOOR = np.iinfo(np.int64).min
 
 
 def quantised(embeddings: DataFrame) -> DataFrame:
@@ -50,7 +53,8 @@ def quantised(embeddings: DataFrame) -> DataFrame:
 def _packed(vectors: DataFrame, rows: int) -> DataFrame:
     """Rows (vec_id, vector) as numpy matrices of up to ``rows`` rows.
 
-    Vectors shorter than others are filled up with zeros.
+    Vectors shorter than others are filled up with zeros; rows without an id
+    are left out.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,7 +80,7 @@ def _packed(vectors: DataFrame, rows: int) -> DataFrame:
         if ids:
             yield matrix(len(ids))
 
-    return vectors.mapInPandas(pack, _PACKED)
+    return vectors.where(F.col("vec_id").isNotNull()).mapInPandas(pack, _PACKED)
 
 
 def _unpacked(ids: bytes, vectors: bytes, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,18 +98,22 @@ class Shard:
         self.high = np.maximum.reduceat(vectors, self.starts)
         self.low = np.minimum.reduceat(vectors, self.starts)
 
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors other than the query's own."""
+    def best(self, query_id: int, query: np.ndarray, k: int,
+             floor: int = _NO_FLOOR) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best vectors other than the query's own.
+
+        Vectors that score below ``floor`` are left out.
+        """
         bounds = self.high @ np.maximum(query, 0) + self.low @ np.minimum(query, 0)
         ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
         for block in np.argsort(-bounds, kind="stable"):
-            if len(scores) == k and bounds[block] < scores[-1]:
+            if len(scores) == k:
+                floor = max(floor, scores[-1])
+            if bounds[block] < floor:
                 break
             own = self.ids[self.starts[block]:self.ends[block]]
             found = self.vectors[self.starts[block]:self.ends[block]] @ query
-            wanted = own != query_id
-            if len(scores) == k:
-                wanted &= found >= scores[-1]
+            wanted = (own != query_id) & (found >= floor)
             if wanted.any():
                 ids = np.concatenate([ids, own[wanted]])
                 scores = np.concatenate([scores, found[wanted]])
@@ -114,36 +122,62 @@ class Shard:
         return ids, scores
 
 
+def _meet(row) -> tuple[np.ndarray, Shard, np.ndarray]:
+    """Query ids, shard and queries of a row that pairs a query block with a shard."""
+    ids, own = _unpacked(row.ids, row.vectors, row.dimensions)
+    query_ids, wanted = _unpacked(row.query_ids, row.queries, row.query_dimensions)
+    longest = np.prod([np.linalg.norm(part.astype(float), axis=1).max() for part in (own, wanted)])
+    # A block's bound is at most sqrt(BLOCK_ROWS) times the largest possible score.
+    if longest * BLOCK_ROWS ** 0.5 >= 2.0 ** 63:
+        raise OverflowError("scores of these vectors may not fit in 64 bits")
+    shared = min(own.shape[1], wanted.shape[1])
+    return query_ids, Shard(ids, own[:, :shared]), wanted[:, :shared]
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     """The k best vectors for each query, both given as (vec_id, vector).
 
-    Equal scores are ranked by the smaller vec_id.  Scores must fit in 64
-    bits.  A query with fewer other vectors than k gets them all.
+    Equal scores are ranked by the smaller vec_id.  Vectors so large that a
+    score may not fit in 64 bits end the search with an error.  A query with
+    fewer other vectors than k gets them all.  Rows without a vec_id take no part.
     """
+    vectors = vectors.select("vec_id", "vector")
     leading = F.array_position("vector", F.array_max("vector"))
     shards = materialize(_packed(
         vectors.withColumn("leading", leading).sortWithinPartitions("leading", "vec_id")
         .select("vec_id", "vector"), SHARD_ROWS,
     ))
-    asked = materialize(_packed(queries.select("vec_id", "vector"), QUERY_ROWS)).select(
+    asked = _packed(queries.select("vec_id", "vector"), QUERY_ROWS).select(
         F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
         F.col("dimensions").alias("query_dimensions"),
     )
 
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            floors = []
+            for row in batch.itertuples(index=False):
+                query_ids, shard, wanted = _meet(row)
+                scores = [shard.best(i, query, k)[1] for i, query in zip(query_ids, wanted, strict=True)]
+                floors.append(np.array(
+                    [own[-1] if len(own) == k else _NO_FLOOR for own in scores], np.int64).tobytes())
+            yield batch[["query_ids", "queries", "query_dimensions"]].assign(floors=floors)
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                ids, own = _unpacked(row.ids, row.vectors, row.dimensions)
-                query_ids, wanted = _unpacked(row.query_ids, row.queries, row.query_dimensions)
-                shared = min(own.shape[1], wanted.shape[1])
-                shard = Shard(ids, own[:, :shared])
-                found = [shard.best(i, query, k) for i, query in zip(query_ids, wanted[:, :shared])]
+                query_ids, shard, wanted = _meet(row)
+                floors = np.frombuffer(row.floors, np.int64)
+                found = [shard.best(i, query, k, floor)
+                         for i, query, floor in zip(query_ids, wanted, floors, strict=True)]
                 yield pd.DataFrame({
                     "query_id": np.repeat(query_ids, [len(scores) for _, scores in found]),
                     "vec_id": np.concatenate([best for best, _ in found]),
                     "score": np.concatenate([scores for _, scores in found]),
                 })
 
+    # Any vectors give a valid first bound, so one matrix of them is enough.
+    some = _packed(vectors.where(F.col("vec_id").isNotNull()).limit(SHARD_ROWS), SHARD_ROWS)
+    asked = materialize(asked.crossJoin(some).mapInPandas(start, _ASKED))
     # Every query block against every shard: a few rows of whole matrices.
     found = shards.crossJoin(asked).mapInPandas(search, "query_id long, vec_id long, score long")
     ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
