@@ -230,6 +230,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
     Gives one row per piece: its document's tokens before it, its length, its
     ids as little-endian unsigned 32-bit numbers, and its place in its sequence.
     The ids of a sequence are those of its pieces in the order of ``offset``.
+    A document without a doc_id is packed too, and its pieces have none either.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -267,7 +268,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
                 group, tokens = [], 0
         yield pd.DataFrame(group, columns=_PIECE_COLUMNS)
 
-    return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
+    # As text, document ids stay exact beside nulls.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        pack, PIECES.replace("doc_id long", "doc_id string")
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 PLACES = "example_id long, sequence_id long, position long"
@@ -278,7 +282,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     Gives each example's sequence and its position there.  An example beyond
     a limit on its own fits no sequence: it keeps its row, with nulls.  Null
-    sizes count as 0.
+    sizes count as 0, and an example without an id is packed like any other.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -293,7 +297,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
         def frame(found: list[tuple]) -> pd.DataFrame:
             return pd.DataFrame(found, columns=["example_id", "sequence_id", "position"],
-                                dtype="Int64")
+                                dtype=object).astype({"sequence_id": "Int64", "position": "Int64"})
 
         for batch in batches:
             found = []
@@ -305,10 +309,12 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
             yield frame(found)
         yield frame(list(rows(packer.finish())))
 
-    sizes = examples.select("example_id", *(
+    # As text, example ids stay exact beside nulls.
+    sizes = examples.select(F.col("example_id").cast("string"), *(
         F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("tokens", "loss_tokens")
     ))
-    return sizes.mapInPandas(pack, PLACES)
+    return sizes.mapInPandas(pack, PLACES.replace("example_id long", "example_id string")).withColumn(
+        "example_id", F.col("example_id").cast("long"))
 
 
 def default_tokenizer() -> str:

@@ -193,7 +193,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Ids of every row (doc_id, text), decoded again to check them.
 
     ``restored`` says whether the decoded text equals the original; a null
-    text counts as an empty one.  Ids leave a task a few texts at a time.
+    text counts as an empty one, and a null doc_id stays null.  Ids leave a task
+    a few texts at a time.
     """
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,9 +211,10 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
                                  for own, text in zip(ids, group["text"], strict=True)],
                 })
 
-    return docs.select("doc_id", "text").mapInPandas(
-        encoded, "doc_id long, n_tokens long, ids array<int>, restored boolean"
-    )
+    # As text, document ids stay exact beside nulls.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        encoded, "doc_id string, n_tokens long, ids array<int>, restored boolean"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def default_model() -> str:
