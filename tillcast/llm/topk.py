@@ -175,9 +175,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
                     "score": np.concatenate([scores for _, scores in found]),
                 })
 
-    # Any vectors give a valid first bound, so one matrix of them is enough.
+    # Any vectors give a valid first bound, so one matrix of them is enough; its size is fixed.
     some = _packed(vectors.where(F.col("vec_id").isNotNull()).limit(SHARD_ROWS), SHARD_ROWS)
-    asked = materialize(asked.crossJoin(some).mapInPandas(start, _ASKED))
+    asked = materialize(asked.crossJoin(F.broadcast(some)).mapInPandas(start, _ASKED))
     # Every query block against every shard: a few rows of whole matrices.
     found = shards.crossJoin(asked).mapInPandas(search, "query_id long, vec_id long, score long")
     ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
