@@ -41,7 +41,7 @@ def test_cleaning_refuses_for_the_first_reason(spark, scratch_dir):
     assert clean == {(week(n), 1, 1, 10.0 + n) for n in range(6)} | {
         (week(6), 1, 1, 20.0), (week(7), 1, 1, 0.0), (week(8), 1, 1, -4.0), (week(9), 1, 1, 30.0),
         (week(0), 2, 1, -900.0), (week(1), 2, 1, 0.0)}
-    refused = spark.read.parquet(f"{folder}/out/refused").groupBy("reason").count().collect()
+    refused = spark.read.parquet(f"{folder}/out/history").where("refused = 'true'").groupBy("reason").count().collect()
     assert dict(map(tuple, refused)) == {"missing_value": 4, "outlier": 1, "conflict": 2}
 
 
@@ -162,7 +162,7 @@ def test_weekly_run_ignores_what_arrives_later(spark, odd_dir, scratch_dir):
     assert {d.weekday() for d in found.day_id} == {6}
     assert spark.read.option("header", True).csv(f"{folder}/out/performance").columns == [
         "r2_train", "r2_test", "mae_train", "mae_test"]
-    assert spark.read.parquet(f"{folder}/out/refused").count() > 0
+    assert spark.read.parquet(f"{folder}/out/history").where("refused = 'true'").count() > 0
 
 
 def test_evaluation_report_laws(spark, odd_dir):

@@ -90,6 +90,9 @@ def test_filling_gaps_reads_the_history_once_and_joins_nothing(spark, small_dir)
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
 
 
-def test_input_checks_shuffle_each_input_once(spark, small_dir):
+def test_input_checks_count_before_they_shuffle(spark, small_dir):
     plan = formatted(jobs.validate_inputs(spark, small_dir))
-    assert len(re.findall(r"^Arguments: hashpartitioning", plan, re.M)) == 2
+    tree = [line.split("(")[0].strip(" +-:*|") for line in plan.split("\n\n")[0].splitlines()]
+    below = [tree[i + 1] for i, node in enumerate(tree) if node == "Exchange"]
+    assert below and set(below) == {"HashAggregate"}
+    assert len(re.findall(r"^Arguments: hashpartitioning", plan, re.M)) == 3

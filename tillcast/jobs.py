@@ -360,12 +360,12 @@ def unknown_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_clean_history(spark: SparkSession, history: DataFrame, output: str) -> DataFrame:
-    """Write ``output/history`` and ``output/refused``; return the clean history."""
-    rows = cleaning.classify_history(history).persist()
-    sinks.write_table(cleaning.accepted(rows), f"{output}/history")
-    sinks.write_table(cleaning.refused(rows), f"{output}/refused")
-    rows.unpersist()
-    return spark.read.parquet(f"{output}/history")
+    """Write all rows to ``output/history``, apart by ``refused``; return the clean history."""
+    rows = cleaning.classify_history(history).withColumn("refused", F.col("reason").isNotNull())
+    sinks.write_table(rows, f"{output}/history", partitions=["refused"])
+    # The schema is given, as an empty history leaves no file to read it from.
+    written = spark.read.schema(rows.schema).parquet(f"{output}/history")
+    return cleaning.accepted(written.where(~F.col("refused")).drop("refused"))
 
 
 def clean_sales_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

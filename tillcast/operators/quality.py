@@ -50,9 +50,9 @@ def _input_report(df: DataFrame, name: str, expected: list[str]) -> DataFrame:
     missing, extra = column_contract(df.columns, expected)
     cols = df.columns
     present_keys = [c for c in KEY if c in cols]
-    # Partitioned by key once, rows and then keys are counted without another shuffle.
-    per_row = df.repartition(*(present_keys or cols)).groupBy(*cols).agg(
-        F.count(F.lit(1)).alias("_c"))
+    # Both counts start before their shuffle, so a key that fills much of the table
+    # reaches no task as single rows.
+    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     per_key = per_row.groupBy(*present_keys).agg(
         F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_distinct"))
     null_key = _any_null(present_keys)

@@ -26,10 +26,14 @@ FIT_PARTITIONS = 16
 
 def store_mixes(history: DataFrame) -> DataFrame:
     """One row per store: ``mix``, its percentage of every department in order of number."""
-    mix = department_mix(history).where(F.col("percentage").isNotNull())
-    wide = mix.groupBy(STORE).pivot(DEPT).agg(F.first("percentage")).na.fill(0.0)
-    columns = [F.col(f"`{c}`") for c in wide.columns if c != STORE]
-    return wide.select(STORE, F.array(*columns).cast("array<double>").alias("mix"))
+    # A map's key can't be null, but a struct that holds a missing department can be one.
+    mix = materialize(department_mix(history).where(F.col("percentage").isNotNull())
+                      .select(STORE, F.struct(DEPT).alias("department"), "percentage"))
+    departments = mix.agg(F.sort_array(F.collect_set("department"))).scalar()
+    own = F.map_from_entries(F.collect_list(F.struct("department", "percentage")))
+    return mix.groupBy(STORE).agg(own.alias("own")).withColumn("departments", departments).select(
+        STORE, F.transform("departments", lambda department: F.coalesce(
+            F.try_element_at("own", department), F.lit(0.0))).alias("mix"))
 
 
 def store_groups(history: DataFrame, k: int = GROUPS, seed: int = 0) -> DataFrame:

@@ -7,12 +7,18 @@ because Spark commits a folder only when every task has finished.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path`` as parquet or as CSV with a header."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, fmt: str = "parquet",
+                partitions: Sequence[str] = ()) -> None:
+    """Write ``df`` to ``path`` as parquet or as CSV with a header.
+
+    With ``partitions``, rows lie in one folder for each value of these columns.
+    """
+    writer = df.write.mode("overwrite").partitionBy(*partitions)
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
