@@ -141,7 +141,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     score may not fit in 64 bits end the search with an error.  A query with
     fewer other vectors than k gets them all.  Rows without a vec_id take no part.
     """
-    vectors = vectors.select("vec_id", "vector")
+    vectors = vectors.select("vec_id", "vector").where(F.col("vec_id").isNotNull())
     leading = F.array_position("vector", F.array_max("vector"))
     shards = materialize(_packed(
         vectors.withColumn("leading", leading).sortWithinPartitions("leading", "vec_id")
@@ -176,7 +176,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
                 })
 
     # Any vectors give a valid first bound, so one matrix of them is enough; its size is fixed.
-    some = _packed(vectors.where(F.col("vec_id").isNotNull()).limit(SHARD_ROWS), SHARD_ROWS)
+    # Small tables may keep several partitions, each with a matrix: a second one would
+    # repeat the queries.
+    some = _packed(vectors.limit(SHARD_ROWS), SHARD_ROWS).limit(1)
     asked = materialize(asked.crossJoin(F.broadcast(some)).mapInPandas(start, _ASKED))
     # Every query block against every shard: a few rows of whole matrices.
     found = shards.crossJoin(asked).mapInPandas(search, "query_id long, vec_id long, score long")
