@@ -13,7 +13,7 @@ import re
 import pytest
 
 from tillcast import jobs
-from tillcast.operators import aggregates
+from tillcast.operators import aggregates, cleaning
 from tillcast.plans import forecast
 from tillcast.sources import tables
 
@@ -96,3 +96,11 @@ def test_input_checks_count_before_they_shuffle(spark, small_dir):
     below = [tree[i + 1] for i, node in enumerate(tree) if node == "Exchange"]
     assert below and set(below) == {"HashAggregate"}
     assert len(re.findall(r"^Arguments: hashpartitioning", plan, re.M)) == 3
+
+
+def test_cleaning_shuffles_and_sorts_the_history_once(spark, small_dir):
+    plan = formatted(cleaning.classify_history(tables.history(spark, small_dir)))
+    nodes = [line.split("(")[0].strip(" +-:*|") for line in plan.split("\n\n")[0].splitlines()]
+    above = nodes[:nodes.index("Exchange")]
+    assert above.count("Window") == 2 and above.count("Sort") == 1
+    assert len(re.findall(r"^Arguments: hashpartitioning\(but_num", plan, re.M)) == 1

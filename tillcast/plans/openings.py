@@ -55,7 +55,8 @@ def opening_impact(history: DataFrame, stores: DataFrame, radius_km: float = RAD
     A store opens on its first date.  It is compared with stores that trade
     from half a year before until half a year after, split at ``radius_km``.
     """
-    by_date = materialize(history.groupBy(STORE, DAY).agg(money_sum().alias(TURNOVER)))
+    # A store's dates lie together, so its sums around the openings are complete before a shuffle.
+    by_date = materialize(history.groupBy(STORE, DAY).agg(money_sum().alias(TURNOVER)).repartition(STORE))
     ends = by_date.groupBy(STORE).agg(F.min(DAY).alias("first"), F.max(DAY).alias("last"))
     placed = materialize(ends.join(store_places(stores), STORE))
     first, last = (by_date.select(f(DAY)).scalar() for f in (F.min, F.max))
