@@ -188,3 +188,15 @@ def test_gap_filled_series_models(spark):
     filled = per_series.fit_series_models(h, fill_gaps=True).first()
     assert plain.n_obs < filled.n_obs
     assert filled.n_obs == (filled.last_train_date - filled.first_train_date).days // 7 + 1
+
+
+def test_series_solved_side_by_side_have_the_models_of_each_alone():
+    draw = np.random.default_rng(5)
+    days = np.arange(18000.0, 19400.0, 7.0)
+    parts = [(days[:n], 100 + draw.normal(size=n).cumsum()) for n in (200, 1, 3, 90, 40)]
+    together = seasonal.fit_many(parts)
+    assert together[1] is None
+    for one, found in zip(parts, together):
+        alone = seasonal.fit_series(*one)
+        if alone is not None:
+            assert np.allclose(seasonal.predict_series(found, days), seasonal.predict_series(alone, days))

@@ -52,6 +52,8 @@ SIGMA_FLOOR = 1e-4
 # Steps in which a model keeps the spread of its training residuals.
 RESIDUAL_STEPS = 20
 MAX_ITER = 100
+# Series solved side by side; more don't fit a processor's cache.
+TOGETHER = 8
 # Convergence: the largest change of a fitted value, in units of max |y|.
 TOLERANCE = 1e-5
 
@@ -95,8 +97,8 @@ def changepoint_positions(t: np.ndarray, most: int = N_CHANGEPOINTS,
     return last * np.arange(1, count + 1) / max(count, 1)
 
 
-def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
-    """Posterior-mode fit of one series; None when it has under two dates."""
+def _start(days: np.ndarray, y: np.ndarray) -> dict | None:
+    """Design matrix and scaled values of one series; None when it has under two dates."""
     order = np.argsort(days)
     days, y = days[order].astype(float), y[order].astype(float)
     if len(days) < 2 or days[-1] == days[0]:
@@ -106,48 +108,92 @@ def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
     scale = float(np.max(np.abs(y)))
     if not np.isfinite(scale) or scale == 0.0:
         scale = 1.0
-    ys = y / scale
     cps = changepoint_positions(t)
     hinge = np.clip(t[:, None] - cps[None, :], 0.0, None)
-    seasonal = fourier_features(days)
-    x = np.column_stack([np.ones_like(t), t, hinge, seasonal])
-    n_cp, n_season = len(cps), seasonal.shape[1]
-    base_prec = np.concatenate(
-        [
-            np.full(2, 1.0 / TREND_PRIOR_SD**2),
-            np.zeros(n_cp),
-            np.full(n_season, 1.0 / SEASONAL_PRIOR_SD**2),
-        ]
-    )
-    xtx, xty = x.T @ x, x.T @ ys
-    sigma2 = max(float(np.var(ys)), SIGMA_FLOOR**2)
-    delta_abs = np.full(n_cp, CHANGEPOINT_PRIOR_SCALE)
-    theta = np.zeros(x.shape[1])
-    for _ in range(MAX_ITER):
-        prec = base_prec.copy()
-        prec[2:2 + n_cp] = 1.0 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(delta_abs, 1e-6))
-        new = np.linalg.solve(xtx + sigma2 * np.diag(prec), xty)
-        resid = ys - x @ new
-        sigma2 = max(float(np.mean(resid**2)), SIGMA_FLOOR**2)
-        delta_abs = np.abs(new[2:2 + n_cp])
-        done = np.max(np.abs(x @ (new - theta))) < TOLERANCE
-        theta = new
-        if done:
+    return {"start_day": start, "span_days": span, "scale": scale, "changepoints": cps, "y": y / scale,
+            "x": np.column_stack([np.ones_like(t), t, fourier_features(days), hinge])}
+
+
+def fit_many(series: list[tuple[np.ndarray, np.ndarray]]) -> list[dict | None]:
+    """Posterior-mode fit of several series (days, y), each on its own; None below two dates.
+
+    Their equations are solved side by side, as a single one is too small to
+    keep NumPy busy.  Shorter series are filled up with zeros, which change nothing.
+    """
+    started = [_start(days, y) for days, y in series]
+    found: list[dict | None] = [None] * len(series)
+    live = np.array([i for i, one in enumerate(started) if one is not None], int)
+    if not len(live):
+        return found
+    first_cp = 2 + 2 * FOURIER_ORDER
+    n_obs = np.array([len(started[i]["y"]) for i in live])
+    n_cp = np.array([len(started[i]["changepoints"]) for i in live])
+    x = np.zeros((len(live), n_obs.max(), first_cp + n_cp.max()))
+    ys = np.zeros(x.shape[:2])
+    for row, i in enumerate(live):
+        x[row, :n_obs[row], :first_cp + n_cp[row]] = started[i]["x"]
+        ys[row, :n_obs[row]] = started[i]["y"]
+    xt = x.transpose(0, 2, 1)
+    xtx, xty = xt @ x, (xt @ ys[..., None])[..., 0]
+    prec = np.full(xty.shape, 1.0 / SEASONAL_PRIOR_SD**2)
+    prec[:, :2] = 1.0 / TREND_PRIOR_SD**2
+    mean = ys.sum(axis=1) / n_obs
+    spread = np.where(np.arange(ys.shape[1]) < n_obs[:, None], ys - mean[:, None], 0.0)
+    sigma2 = np.maximum((spread**2).sum(axis=1) / n_obs, SIGMA_FLOOR**2)
+    delta_abs = np.full((len(live), n_cp.max()), CHANGEPOINT_PRIOR_SCALE)
+    fitted = np.zeros_like(ys)
+    diagonal = np.arange(x.shape[2])
+    for step in range(1, MAX_ITER + 1):
+        prec[:, first_cp:] = 1.0 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(delta_abs, 1e-6))
+        left = xtx.copy()
+        left[:, diagonal, diagonal] += sigma2[:, None] * prec
+        theta = np.linalg.solve(left, xty[..., None])
+        now = (x @ theta)[..., 0]
+        resid = ys - now
+        sigma2 = np.maximum((resid**2).sum(axis=1) / n_obs, SIGMA_FLOOR**2)
+        delta_abs = np.abs(theta[:, first_cp:, 0])
+        done = np.abs(now - fitted).max(axis=1) < TOLERANCE
+        fitted = now
+        ended = done if step < MAX_ITER else np.ones_like(done)
+        if not ended.any():
+            continue
+        for row in np.flatnonzero(ended):
+            one, coefficients = started[live[row]], theta[row, :, 0]
+            misses = np.sort(np.abs(resid[row, :n_obs[row]]))
+            steps = np.ceil(np.linspace(0, 1, RESIDUAL_STEPS + 1) * (len(misses) - 1)).astype(int)
+            found[live[row]] = {
+                "start_day": one["start_day"],
+                "span_days": one["span_days"],
+                "scale": one["scale"],
+                "m": float(coefficients[0]),
+                "k": float(coefficients[1]),
+                "changepoints": one["changepoints"].tolist(),
+                "deltas": coefficients[first_cp:first_cp + n_cp[row]].tolist(),
+                "betas": coefficients[2:first_cp].tolist(),
+                "sigma": math.sqrt(sigma2[row]),
+                "residuals": misses[steps].tolist(),
+                "converged": bool(done[row]),
+            }
+        if ended.all():
             break
-    return {
-        "start_day": start,
-        "span_days": span,
-        "scale": scale,
-        "m": float(theta[0]),
-        "k": float(theta[1]),
-        "changepoints": [float(v) for v in cps],
-        "deltas": [float(v) for v in theta[2:2 + n_cp]],
-        "betas": [float(v) for v in theta[2 + n_cp:]],
-        "sigma": math.sqrt(sigma2),
-        "residuals": np.quantile(
-            np.abs(resid), np.linspace(0, 1, RESIDUAL_STEPS + 1), method="higher").tolist(),
-        "converged": bool(done),
-    }
+        live, n_obs, n_cp, x, ys, xtx, xty, prec, sigma2, delta_abs, fitted = (
+            kept[~ended] for kept in (live, n_obs, n_cp, x, ys, xtx, xty, prec, sigma2, delta_abs, fitted))
+    return found
+
+
+def fit_series(days: np.ndarray, y: np.ndarray) -> dict | None:
+    """Posterior-mode fit of one series; None when it has under two dates."""
+    return fit_many([(days, y)])[0]
+
+
+def _fit_each(series: list[tuple[np.ndarray, np.ndarray]]) -> list[dict | None]:
+    """``fit_many``, where a series whose solve fails has no model and changes no other."""
+    if len(series) > TOGETHER:
+        return [m for at in range(0, len(series), TOGETHER) for m in _fit_each(series[at:at + TOGETHER])]
+    try:
+        return fit_many(series)
+    except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+        return [None] if len(series) == 1 else [_fit_each([one])[0] for one in series]
 
 
 PY_FIELDS = [
@@ -242,29 +288,23 @@ def backtest_series(series: DataFrame, cutoff_date: Column, keys: list[str],
     return data.groupBy(*group_keys).applyInPandas(_backtest_group(keys, group_keys), schema)
 
 
-def _fit_one(keys: list[str], pdf: pd.DataFrame) -> dict:
-    row = {k: pdf[k].iloc[0] for k in keys}
-    days = pdf["d"].to_numpy(float)
-    row["n_obs"] = len(days)
-    row["first_day"] = int(days.min())
-    row["last_day"] = int(days.max())
-    try:
-        model = fit_series(days, pdf["y"].to_numpy(float))
-    except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-        model = None
-    for field in PY_FIELDS[3:]:
-        row[field.name] = None if model is None else model[field.name]
-    return row
-
-
 def _fit_group(keys: list[str], batch_keys: list[str]):
     series_keys = [k for k in keys if k not in batch_keys]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        if not series_keys:
-            return pd.DataFrame([_fit_one(keys, pdf)])
-        rows = [_fit_one(keys, part) for _, part in pdf.groupby(series_keys, sort=False)]
-        return pd.DataFrame(rows)
+        number = pdf.groupby(series_keys, sort=False).ngroup().to_numpy() if series_keys else np.zeros(len(pdf), int)
+        order = np.argsort(number, kind="stable")
+        starts = np.flatnonzero(np.diff(number[order], prepend=-1))
+        days, y = pdf["d"].to_numpy(float)[order], pdf["y"].to_numpy(float)[order]
+        parts = list(zip(np.split(days, starts[1:]), np.split(y, starts[1:])))
+        found = pdf[keys].iloc[order[starts]].reset_index(drop=True)
+        found["n_obs"] = [len(d) for d, _ in parts]
+        found["first_day"] = [int(d.min()) for d, _ in parts]
+        found["last_day"] = [int(d.max()) for d, _ in parts]
+        models = _fit_each(parts)
+        for field in PY_FIELDS[3:]:
+            found[field.name] = pd.Series([None if m is None else m[field.name] for m in models], dtype=object)
+        return found
 
     return fit
 
