@@ -25,6 +25,8 @@ WEEK = "week_end"
 # Nodes of each level are told apart by these columns; ``area`` names the region.
 LEVELS = {"store": [WEEK, "area", STORE], "region": [WEEK, "area"], "company": [WEEK]}
 UNKNOWN = "unknown"
+# Facts of the history for each batch of nodes.
+BATCH_ROWS = 100_000
 
 
 def reconcile(leaves: DataFrame, bases: DataFrame) -> DataFrame:
@@ -71,10 +73,14 @@ def node_forecasts(history: DataFrame, areas: DataFrame, weeks: DataFrame) -> Da
 
     nodes = F.array(node("store", F.col(STORE).cast("string")),
                     node("region", F.coalesce("area", F.lit(UNKNOWN))), node("company", F.lit("")))
+    # Nodes are fitted in batches, as every group that goes to Python costs a wait.
+    batches = max(4 * history.sparkSession.sparkContext.defaultParallelism, history.count() // BATCH_ROWS + 1)
+    batch = F.pmod(F.xxhash64("level", "node"), F.lit(batches)).alias("batch")
     series = by_store.select(F.col(DAY).alias("ds"), TURNOVER, F.inline(nodes)).groupBy(
-        "level", "node", "ds").agg(money_sum().alias("y"))
+        batch, "level", "node", "ds").agg(money_sum().alias("y"))
     after = history.select(F.date_add(F.max(DAY), 1)).scalar()
-    models = seasonal.fit_seasonal(series, after, ["level", "node"])
+    models = materialize(
+        seasonal.fit_seasonal(series, after, ["batch", "level", "node"], batch_keys=["batch"]).drop("batch"))
     # A forecast has a few weeks, whatever the number of nodes.
     dates = models.select("level", "node").crossJoin(F.broadcast(weeks.select(F.col(WEEK).alias("ds"))))
     return seasonal.score_seasonal(dates, models, ["level", "node"]).select(
