@@ -14,7 +14,7 @@ import pytest
 
 from tillcast import jobs
 from tillcast.operators import aggregates, cleaning
-from tillcast.plans import forecast
+from tillcast.plans import all_levels, forecast, per_series
 from tillcast.sources import tables
 
 # Jobs that execute while they are built (they write outputs or run streams).
@@ -104,3 +104,18 @@ def test_cleaning_shuffles_and_sorts_the_history_once(spark, small_dir):
     above = nodes[:nodes.index("Exchange")]
     assert above.count("Window") == 2 and above.count("Sort") == 1
     assert len(re.findall(r"^Arguments: hashpartitioning\(but_num", plan, re.M)) == 1
+
+
+def test_series_are_summed_after_their_only_shuffle(spark, small_dir):
+    plan = formatted(per_series.store_department_series(tables.history(spark, small_dir)))
+    nodes = [line.split("(")[0].strip(" +-:*|") for line in plan.split("\n\n")[0].splitlines()]
+    assert nodes.count("Exchange") == 1
+    assert "HashAggregate" in nodes and "HashAggregate" not in nodes[nodes.index("Exchange"):]
+
+
+def test_every_node_is_fitted_once(spark, small_dir):
+    history = tables.history(spark, small_dir)
+    areas = aggregates.store_regions(tables.stores(spark, small_dir)).selectExpr(
+        "but_num_business_unit", "cast(but_region_idr_region as string) as area")
+    weeks = spark.sql("select date'2024-11-03' as week_end")
+    assert "InPandas" not in formatted(all_levels.node_forecasts(history, areas, weeks))

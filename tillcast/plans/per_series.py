@@ -1,34 +1,45 @@
 """Per-series forecasting: one model per store and department.
 
-The facts are first reduced to one row per (store, department, date) with a
-map-side partial aggregate, so a store holding a large share of the rows is
-pre-summed everywhere before the shuffle and each series is then bounded
-by the calendar.  Straight lines fit as one grouped aggregate in the JVM;
-seasonal models fit with ``applyInPandas``, one small solve per series
-spread over all executors; the series of one store travel to Python
-together (a group bounded by departments x calendar weeks), so the
-per-group transfer cost is paid once per store.  A thin or failing series gets
+The facts are shuffled once, by store, and summed there to one row per (store,
+department, date).  Nearly every fact has a date of its own, so sums before the
+shuffle would hold as many rows as each task reads.  Straight lines fit as one
+grouped aggregate in the JVM;
+seasonal models fit with ``applyInPandas``, spread over all executors;
+the series of a batch of stores travel to Python together, as every group
+costs a wait, and are solved side by side.  A thin or failing series gets
 a null model and never affects another series.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import money_sum, week_end_sunday
 from tillcast.operators import holdout, linear, seasonal
-from tillcast.schemas import DAY, DEPT, STORE
+from tillcast.schemas import DAY, DEPT, STORE, TURNOVER
 from tillcast.session import materialize
 
 SERIES_KEYS = [STORE, DEPT]
+# So many facts take a task about 200 MB, however long the history is.
+TASK_ROWS = 300_000
+# Stores are handed to Python in batches of about so many facts.
+BATCH_ROWS = 30_000
+BATCH = "batch"
 
 
 def store_department_series(history: DataFrame) -> DataFrame:
-    """y per (store, department, distinct date); missing weeks are not filled."""
+    """y per (store, department, distinct date); missing weeks are not filled.
+
+    ``batch`` numbers the batch that a store belongs to.
+    """
+    cores, rows = history.sparkSession.sparkContext.defaultParallelism, history.count()
+    batches = max(8 * cores, rows // BATCH_ROWS + 1)
     return (
         history.where(F.col(STORE).isNotNull() & F.col(DEPT).isNotNull())
-        .groupBy(STORE, DEPT, F.col(DAY).alias("ds"))
+        .select(F.pmod(F.xxhash64(STORE), F.lit(batches)).alias(BATCH), STORE, DEPT, F.col(DAY).alias("ds"), TURNOVER)
+        .repartition(max(4 * cores, rows // TASK_ROWS + 1), BATCH)
+        .groupBy(BATCH, STORE, DEPT, "ds")
         .agg(money_sum().alias("y"))
     )
 
@@ -112,10 +123,14 @@ def fit_series_models(history: DataFrame, holdout_days: int = holdout.HOLDOUT_DA
     ``fill_gaps`` it is the regular weekly series in which weeks without a
     row count as zero sales (``series_gap_fill``).
     """
-    series = gap_filled_series(history) if fill_gaps else store_department_series(history)
-    return seasonal.fit_seasonal(
-        series, common_cutoff(history, holdout_days), SERIES_KEYS, batch_keys=[STORE],
-    )
+    cut = common_cutoff(history, holdout_days)
+    if fill_gaps:
+        return seasonal.fit_seasonal(gap_filled_series(history), cut, SERIES_KEYS, batch_keys=[STORE])
+    return _fit(store_department_series(history), cut)
+
+
+def _fit(series: DataFrame, cut: Column) -> DataFrame:
+    return seasonal.fit_seasonal(series, cut, [BATCH, *SERIES_KEYS], batch_keys=[BATCH]).drop(BATCH)
 
 
 def forecast_per_series_linear(history: DataFrame, requests: DataFrame,
@@ -138,8 +153,7 @@ def forecast_per_series(history: DataFrame, requests: DataFrame,
         F.col(STORE).isNotNull() & F.col(DEPT).isNotNull()
     ).distinct()
     series = store_department_series(history).join(wanted, SERIES_KEYS, "left_semi")
-    models = seasonal.fit_seasonal(series, common_cutoff(history, holdout_days), SERIES_KEYS,
-                                   batch_keys=[STORE])
+    models = _fit(series, common_cutoff(history, holdout_days))
     return seasonal.score_seasonal(
         requests.select(DAY, STORE, DEPT), models, SERIES_KEYS, ds=DAY
     ).select(DAY, STORE, DEPT, "yhat")
