@@ -14,7 +14,7 @@ import pytest
 
 from tillcast import jobs
 from tillcast.operators import aggregates, cleaning
-from tillcast.plans import all_levels, forecast, per_series
+from tillcast.plans import all_levels, forecast, per_series, rolling
 from tillcast.sources import tables
 
 # Jobs that execute while they are built (they write outputs or run streams).
@@ -119,3 +119,20 @@ def test_every_node_is_fitted_once(spark, small_dir):
         "but_num_business_unit", "cast(but_region_idr_region as string) as area")
     weeks = spark.sql("select date'2024-11-03' as week_end")
     assert "InPandas" not in formatted(all_levels.node_forecasts(history, areas, weeks))
+
+
+def test_cleaning_tasks_stay_small_on_a_long_history(spark, small_dir, monkeypatch):
+    history = tables.history(spark, small_dir)
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 100)
+    tasks = cleaning.classify_history(history).rdd.getNumPartitions()
+    assert tasks > history.count() // 100
+
+
+def test_totals_meet_before_they_are_summed_per_origin(spark, small_dir):
+    plan = formatted(rolling.rolling_backtest(cleaning.accepted(
+        cleaning.classify_history(tables.history(spark, small_dir)))))
+    nodes = [line.split("(")[0].strip(" +-:*|") for line in plan.split("\n\n")[0].splitlines()]
+    repeated = [n for n, node in enumerate(nodes) if node == "Generate"]
+    assert repeated
+    for n in repeated:
+        assert "Exchange" in nodes[n:nodes.index("Scan ExistingRDD", n)]

@@ -46,9 +46,13 @@ def rolling_backtest(history: DataFrame, horizon_days: int = HORIZON_DAYS,
 
     def from_each_origin(level: str, held_by: str, keys: dict[str, Column],
                          value: str = TURNOVER) -> DataFrame:
-        """A level's totals as each origin knows them."""
+        """A level's totals as each origin knows them.
+
+        Cells meet first, so each task sums them per origin before anything
+        else is shuffled.
+        """
         until = F.least(F.col(f"{held_by}.number"), origins)
-        expanded = rollup_level(cells, level).where(until >= 1).select(
+        expanded = rollup_level(cells, level).where(until >= 1).repartition(F.col(f"{held_by}.key")).select(
             "*", F.explode(F.sequence(F.lit(1).cast("long"), until)).alias("number"))
         return expanded.groupBy(*[column.alias(name) for name, column in keys.items()]).agg(
             money_sum(value).alias(value))
