slow_seller_forecast adds up weighted sales instead of gathering each series

Symptom: slow_seller_forecast spilled while it gathered the sales of each store and department into one list, and the more so the longer the history.
Evidence: on 117 million history rows (6 cores) the step that gathers the lists spilled 959 MB to disk. Beyond 128 series a task can't keep lists in its hash table, so it sorted all its rows, about 9 million.
Fix: both averages are weighted sums over the sales, so the sales are shuffled as plain rows, numbered from the newest back, and summed. Tasks sort about a million sales however long the history is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1052 -> 924 s, shuffle 3.37 -> 3.30 GB, spill 1.31 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4781 -> 3895 s, shuffle 20.17 -> 19.73 GB, spill 7.51 -> 0.00 GB, read 10.08 -> 10.08 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 470 -> 772 MB; with hot keys, at 1 GB of input CPU 1069 -> 899 s, shuffle 3.04 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 122 -> 105 s, peak JVM execution memory of a task 6375 -> 6375 MB.

@@ -3,20 +3,24 @@
 Two running averages follow each store and department: how likely a week has a
 sale, and how much a week with a sale brings (after Teunter, Syntetos and Babai
 2011).  The first is updated every week, so a department that no longer sells
-fades out.  Weeks without a sale only shrink it by a constant factor, so the
-recursion runs over the sales alone: one ordered fold per series, whose length
-the calendar bounds.
+fades out.  Every later week or sale shrinks what a sale has added by a constant
+factor, so both averages are weighted sums over the sales.  Tasks sort about as
+many sales however long the history is, and never gather a series in one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import CLEAN_HISTORY_CTES
 from tillcast.schemas import DAY, DEPT, STORE, TURNOVER
 
 SMOOTHING = 0.1
+# So many sales take a task about 120 MB.
+TASK_ROWS = 1_000_000
 
 
 def slow_seller_forecast(history: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -25,34 +29,28 @@ def slow_seller_forecast(history: DataFrame, smoothing: float = SMOOTHING) -> Da
     ``history`` must be clean.  Weeks run from a series' first positive amount
     to the latest date of the whole history; only positive amounts are sales.
     """
-    last_day = history.select(F.max(DAY)).scalar()
+    last_day, rows = history.agg(F.max(DAY), F.count(F.lit(1))).first()
+    tasks = max(history.sparkSession.sparkContext.defaultParallelism, rows // TASK_ROWS + 1)
     keep = F.lit(1.0 - smoothing)
-
-    def idle(chance: Column, since: Column, day: Column, sales: int) -> Column:
-        """The chance after the weeks without a sale between two days."""
-        return chance * F.pow(keep, F.floor(F.date_diff(day, since) / 7) - sales)
-
-    def sale(state: Column, week: Column) -> Column:
-        chance = idle(state["chance"], state["day"], week["day"], 1)
-        return F.struct(
-            (chance + smoothing * (1 - chance)).alias("chance"),
-            (state["amount"] + smoothing * (week["amount"] - state["amount"])).alias("amount"),
-            week["day"].alias("day"))
-
-    weeks = F.array_sort(F.collect_list(F.struct(F.col(DAY).alias("day"),
-                                                 F.col(TURNOVER).alias("amount"))))
-    first = F.get("weeks", F.lit(0))
-    start = F.struct(F.lit(1.0).alias("chance"), first["amount"].alias("amount"), first["day"].alias("day"))
-    end = F.aggregate(F.slice("weeks", 2, F.size("weeks")), start, sale)
-    return (
-        history.where(F.col(TURNOVER) > 0).groupBy(STORE, DEPT).agg(weeks.alias("weeks"))
-        .select(STORE, DEPT, F.size("weeks").cast("long").alias("n_sales"),
-                first["day"].alias("first"), end.alias("end"), last_day.alias("last_day"))
+    newest_first = Window.partitionBy(STORE, DEPT).orderBy(F.col(DAY).desc())
+    sales = (
+        history.where(F.col(TURNOVER) > 0).repartition(tasks, STORE, DEPT)
         .select(
-            STORE, DEPT,
-            (F.floor(F.date_diff("last_day", "first") / 7) + 1).alias("n_weeks"), "n_sales",
-            idle(F.col("end.chance"), F.col("end.day"), F.col("last_day"), 0).alias("sale_probability"),
-            F.col("end.amount").alias("sale_amount"))
+            STORE, DEPT, TURNOVER,
+            F.floor(F.date_diff(F.lit(last_day).cast("date"), DAY) / 7).alias("weeks_since"),
+            (F.row_number().over(newest_first) - 1).alias("sales_since"),
+            # Both averages start from the first sale.
+            F.when(F.lead(DAY).over(newest_first).isNull(), 1.0).otherwise(smoothing).alias("weight"))
+    )
+    # An average that has met an infinite amount is undefined from the next sale on.
+    amount = F.when((F.col("sales_since") > 0) & (F.col(TURNOVER) == math.inf), math.nan).otherwise(F.col(TURNOVER))
+    return (
+        sales.groupBy(STORE, DEPT)
+        .agg(
+            (F.max("weeks_since") + 1).alias("n_weeks"),
+            F.count(F.lit(1)).alias("n_sales"),
+            F.sum(F.col("weight") * F.pow(keep, "weeks_since")).alias("sale_probability"),
+            F.sum(F.col("weight") * F.pow(keep, "sales_since") * amount).alias("sale_amount"))
         .withColumn("expected_turnover", F.col("sale_probability") * F.col("sale_amount"))
     )
 
