@@ -90,6 +90,14 @@ def test_filling_gaps_reads_the_history_once_and_joins_nothing(spark, small_dir)
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
 
 
+def test_filling_gaps_shuffles_the_history_once_in_small_tasks(spark, small_dir, monkeypatch):
+    history = tables.history(spark, small_dir)
+    monkeypatch.setattr(per_series, "GAP_TASK_ROWS", 50)
+    filled = per_series.series_gap_fill(history)
+    assert len(re.findall(r"^Arguments: hashpartitioning", formatted(filled), re.M)) == 1
+    assert filled.rdd.getNumPartitions() > history.count() // 50
+
+
 def test_input_checks_count_before_they_shuffle(spark, small_dir):
     plan = formatted(jobs.validate_inputs(spark, small_dir))
     tree = [line.split("(")[0].strip(" +-:*|") for line in plan.split("\n\n")[0].splitlines()]

series_gap_fill shuffles the history once instead of twice

Symptom: series_gap_fill shuffled about five times what it read: weekly sums were shuffled by week, then again by store and department to find the next week.
Evidence: on 117 million history rows (6 cores) the sums before the first shuffle kept 99% of the rows, held up to 956 MB a task and spilled 1854 MB to disk.
Fix: rows are shuffled once, by store and department, and summed there, where the next week lies in the same task. Tasks take about as many rows however long the history is. The number of rows comes from one count, which reads no column but shows as a second scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1008 -> 680 s, shuffle 4.20 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 705 -> 252 MB; at 6 GB of input CPU 4702 -> 3046 s, shuffle 25.82 -> 10.31 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 5.24 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 891 -> 673 s, shuffle 3.50 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 638 -> 218 MB.

@@ -23,6 +23,8 @@ from tillcast.session import materialize
 SERIES_KEYS = [STORE, DEPT]
 # So many facts take a task about 200 MB, however long the history is.
 TASK_ROWS = 300_000
+# Weekly sums are smaller: so many facts take a task about 230 MB.
+GAP_TASK_ROWS = 600_000
 # Stores are handed to Python in batches of about so many facts.
 BATCH_ROWS = 30_000
 BATCH = "batch"
@@ -53,11 +55,16 @@ def series_gap_fill(history: DataFrame) -> DataFrame:
     """Regular weekly series with missing weeks filled as zero sales.
 
     Each row moves to the Sunday ending its ISO week.  Every week is repeated
-    up to the next one with sales, so no calendar has to be joined.
+    up to the next one with sales, so no calendar has to be joined.  The rows
+    of a series meet in one task before they are summed: the weeks are then in
+    place for their successors, and few rows share a week.
     """
+    cores, rows = history.sparkSession.sparkContext.defaultParallelism, history.count()
     weekly = (
         history.where(F.col(STORE).isNotNull() & F.col(DEPT).isNotNull())
-        .groupBy(STORE, DEPT, week_end_sunday(DAY).alias("sold"))
+        .select(STORE, DEPT, week_end_sunday(DAY).alias("sold"), TURNOVER)
+        .repartition(max(8 * cores, rows // GAP_TASK_ROWS + 1), STORE, DEPT)
+        .groupBy(STORE, DEPT, "sold")
         .agg(money_sum().alias("turnover"))
     )
     following = F.lead("sold").over(Window.partitionBy(STORE, DEPT).orderBy("sold"))
