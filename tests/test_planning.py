@@ -177,3 +177,16 @@ def test_evaluation_report_laws(spark, odd_dir):
 def test_chart_tables_match_their_sql(spark, odd_dir):
     found = exploration.chart_tables(tables.history(spark, odd_dir), tables.stores(spark, odd_dir))
     assert_same(found.toPandas(), duck(odd_dir, exploration.CHART_TABLES_SQL))
+
+
+def test_charts_of_rows_without_keys_or_amounts_and_of_no_rows(spark):
+    day = dt.date(2024, 2, 4)
+    rows = [(day, 1, 7, 2.5), (day, 1, 7, 2.5), (day, None, 7, 1.0), (day, 1, None, 4.0), (day, 2, 8, None),
+            (dt.date(2023, 12, 31), 9, 8, 3.0)]
+    history = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    stores = spark.createDataFrame([(1, 5, 0), (1, 5, 0), (2, None, 0), (None, 6, 0)], "but_num_business_unit long,"
+                                   "but_region_idr_region long, zod_idr_zone_dgr long")
+    assert {tuple(r) for r in exploration.chart_tables(history, stores).collect()} == {
+        ("company", "all", "2024-02", 10.0), ("company", "all", "2023-12", 3.0), ("department", "7", "2024-02", 6.0),
+        ("department", "8", "2024-02", 0.0), ("department", "8", "2023-12", 3.0), ("region", "5", "2024", 9.0)}
+    assert exploration.chart_tables(history.limit(0), stores).collect() == []

@@ -14,7 +14,7 @@ import pytest
 
 from tillcast import jobs
 from tillcast.operators import aggregates, cleaning
-from tillcast.plans import all_levels, forecast, per_series, rolling
+from tillcast.plans import all_levels, exploration, forecast, per_series, rolling
 from tillcast.sources import tables
 
 # Jobs that execute while they are built (they write outputs or run streams).
@@ -58,6 +58,12 @@ def test_forecast_reads_the_history_once(spark, small_dir):
     assert "Expand" in plan
 
 
+def test_charts_read_the_history_once_beside_the_rollup(spark, small_dir):
+    history, stores = tables.history(spark, small_dir), tables.stores(spark, small_dir)
+    charts = exploration.chart_tables(history, stores)
+    assert formatted(charts).count("weekly_turnover.parquet") == 1
+
+
 def test_predictions_join_requests_to_shares_only(spark, small_dir):
     result = forecast.forecast(tables.history(spark, small_dir),
                                tables.requests(spark, small_dir), forecast.LINEAR)

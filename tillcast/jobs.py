@@ -286,8 +286,9 @@ def explore_sales_folder(spark: SparkSession, folder: str, output: str | None =
     stores = csv_source.read_stores_csv(spark, f"{folder.rstrip('/')}/{schemas.STORES_CSV}")
     history = materialize(loaded.history)
     sinks.write_table(quality.input_years(history, loaded.requests), f"{out}/input_years")
-    sinks.write_table(exploration.exploration_report(history, stores), f"{out}/yearly_answers")
-    return exploration.chart_tables(history, stores)
+    rollup = materialize(aggregates.history_rollup(history))
+    sinks.write_table(exploration.exploration_report(history, stores, rollup=rollup), f"{out}/yearly_answers")
+    return exploration.chart_tables(history, stores, rollup)
 
 
 def store_groups(spark: SparkSession, folder: str, k: int = grouping.GROUPS,

@@ -22,7 +22,7 @@ from tillcast.operators.aggregates import (
     region_totals_from_store_years,
     rollup_level,
 )
-from tillcast.schemas import DEPT, REGION, STORE, TURNOVER
+from tillcast.schemas import DAY, DEPT, REGION, STORE, TURNOVER
 from tillcast.session import materialize
 
 
@@ -37,17 +37,23 @@ def busiest_department(department_weeks: DataFrame) -> DataFrame:
     )
 
 
-def chart_tables(history: DataFrame, stores: DataFrame) -> DataFrame:
+def chart_tables(history: DataFrame, stores: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Turnover behind the seasonal and regional charts, one row per point.
 
     Months of the company and of each department, and years of each region.
+    ``rollup`` is the history's roll-up where the caller has it; its days and
+    store years stand for the history rows they sum.
     """
+    rollup = materialize(history_rollup(history)) if rollup is None else rollup
+    days = rollup.where(F.col("level") == "day")
+    store_years = rollup.where(F.col("level") == "store_year").withColumn(
+        DAY, F.make_date("year", F.lit(1), F.lit(1)))
     month = F.format_string("%04d-%02d", "year", "month")
     levels = [
-        ("company", F.lit("all"), month, month_totals(history)),
+        ("company", F.lit("all"), month, month_totals(days)),
         ("department", F.col(DEPT).cast("string"), month, department_month_profile(history)),
         ("region", F.col(REGION).cast("string"), F.format_string("%04d", "year"),
-         region_totals(history, stores)),
+         region_totals(store_years, stores)),
     ]
     company, department, region = (
         totals.select(F.lit(level).alias("level"), entity.alias("entity"),
@@ -58,8 +64,11 @@ def chart_tables(history: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def exploration_report(history: DataFrame, stores: DataFrame, department: int | None = None,
-                       k: int = 5) -> DataFrame:
-    """Yearly answers: top department, top store, top weeks, region extremes."""
+                       k: int = 5, rollup: DataFrame | None = None) -> DataFrame:
+    """Yearly answers: top department, top store, top weeks, region extremes.
+
+    ``rollup`` is the history's roll-up where the caller has it.
+    """
 
     def shape(df: DataFrame, question: str, entity: str, position=F.lit(1)) -> DataFrame:
         return df.select(
@@ -72,7 +81,7 @@ def exploration_report(history: DataFrame, stores: DataFrame, department: int |
 
     # Materialised once: each answer prunes different columns, so Spark could
     # not reuse one aggregate across them and would rescan the history.
-    rollup = materialize(history_rollup(history))
+    rollup = materialize(history_rollup(history)) if rollup is None else rollup
     dept_weeks = rollup_level(rollup, "department_week")
     week_totals = dept_weeks.select(DEPT, "year", "week", F.col("week_turnover").alias(TURNOVER))
     dept_years = week_totals.groupBy("year", DEPT).agg(money_sum().alias(TURNOVER))
